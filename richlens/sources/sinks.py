@@ -27,26 +27,37 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def key_value_lines(df: DataFrame, key: Column | str = "key", value: Column | str = "value") -> DataFrame:
-    """One text column ``value``: key, tab, value, unquoted; a null slot is written empty."""
+def key_value_line(key: Column | str = "key", value: Column | str = "value") -> Column:
+    """Key, tab, value as one unquoted text; a null slot is written empty."""
     k = F.coalesce(_col(key).cast("string"), F.lit(""))
     v = F.coalesce(_col(value).cast("string"), F.lit(""))
-    return df.select(F.concat(k, F.lit("\t"), v).alias("value"))
+    return F.concat(k, F.lit("\t"), v)
+
+
+def key_value_lines(df: DataFrame, key: Column | str = "key", value: Column | str = "value") -> DataFrame:
+    """One text column ``value`` holding ``key<TAB>value``."""
+    return df.select(key_value_line(key, value).alias("value"))
 
 
 def write_key_value(df: DataFrame, path: str, key: Column | str = "key", value: Column | str = "value",
-                    order: Sequence[Column] | None = None) -> None:
+                    order: Sequence[Column] | None = None, group: str | None = None) -> None:
     """Writes ``key<TAB>value`` lines without header or quoting; fails if ``path`` exists.
 
-    The write stays parallel (one part file per partition).  With ``order`` the
-    report is written as one ordered part file instead; use that only for
-    small results such as one line per sector.
+    The write stays parallel (one part file per partition).  With ``group``
+    each value of that column gets its own sub-folder (one report per run).
+    With ``order`` the report is written as one ordered part file instead; use
+    that only for small results such as one line per sector.
     """
+    line = key_value_line(key, value).alias("value")
+    if group is not None:
+        df.select(F.col(group), line).write.partitionBy(group).text(path)
+        return
     if order is None:
-        key_value_lines(df, key, value).write.text(path)
+        df.select(line).write.text(path)
         return
-    ordered = df.select(key_value_lines(df, key, value)["value"].alias("value"), *[o.alias(f"_s{i}") for i, o in enumerate(order)])
-    ordered.repartition(1).sortWithinPartitions(*[f"_s{i}" for i in range(len(order))]).select("value").write.text(path)
+    sort_cols = [o.alias(f"_s{i}") for i, o in enumerate(order)]
+    ordered = df.select(line, *sort_cols).repartition(1).sortWithinPartitions(*[f"_s{i}" for i in range(len(order))])
+    ordered.select("value").write.text(path)
 
 
 def number_text(c: Column) -> Column:
@@ -75,8 +86,11 @@ def format_sector_summary_report(summary: DataFrame) -> DataFrame:
     return summary.select(encode_spaces(F.col("category")).alias("key"), value.alias("value"))
 
 
-def format_sector_share_report(shares: DataFrame) -> DataFrame:
-    """The share format: key = idx; value = sector, ``pct%``, n, total, mean and name."""
+def format_sector_share_report(shares: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The share format: key = idx; value = sector, ``pct%``, n, total, mean and name.
+
+    ``keep`` names columns passed through (such as the run a row belongs to).
+    """
     pct = F.when(F.col("pct").isNotNull(), F.concat(number_text(F.col("pct")), F.lit("%")))
     value = sector_value(F.col("category"), pct, F.col("n"), F.col("total_worth"), F.col("avg_worth"), F.col("top_person"))
-    return shares.select(F.col("idx").cast("string").alias("key"), value.alias("value"), F.col("idx").alias("_idx"))
+    return shares.select(*keep, F.col("idx").cast("string").alias("key"), value.alias("value"), F.col("idx").alias("_idx"))
