@@ -1,43 +1,59 @@
 """Set-similarity search with MinHash and locality-sensitive hashing.
 
-Each set gets ``bands * rows`` MinHash values, computed inside the JVM with
-seeded 64-bit hashes.  Sets that agree on all values of at least one band are
-candidates; for a true Jaccard similarity s the chance of becoming a candidate
-is 1 - (1 - s^rows)^bands, which is above 0.999 for s >= 0.9 with the default
-16 bands of 8 rows.  Every candidate is then verified with its exact Jaccard
-similarity, so no reported pair is below the threshold and the reported
-similarity is exact.
-
-Candidates are found by a join on (band, bucket) -- a shuffle keyed by the
-bucket -- instead of comparing every pair of sets.
+Each item gets one 64-bit hash, folded to 31 bits; ``bands * rows`` MinHash
+functions are then affine maps ``(a * h + b) mod (2^31 - 1)`` of it, with
+fixed coefficients drawn from a seeded generator.  The maps are plain column
+arithmetic (well inside 64 bits) and the per-set minimum is an ordinary
+aggregate, so the whole signature runs in generated code and combines
+partially in each task.
+
+Sets that agree on all values of at least one band are candidates; for a true
+Jaccard similarity s the chance of becoming a candidate is
+1 - (1 - s^rows)^bands, above 0.999 for s >= 0.9 with the default 16 bands of
+8 rows.  Each candidate pair is verified with its exact Jaccard similarity, so
+no reported pair is below the threshold and the reported similarity is exact.
+Candidates come from a join on (band, bucket) -- a shuffle by bucket -- rather
+than from comparing every pair of sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import random
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BANDS = 16
 DEFAULT_ROWS = 8
+MERSENNE_31 = (1 << 31) - 1
+
+
+def hash_coefficients(size: int, seed: int = 20240607) -> list[tuple[int, int]]:
+    """``size`` pairs (a, b) with 1 <= a < p and 0 <= b < p, p = 2^31 - 1."""
+    rng = random.Random(seed)
+    return [(rng.randrange(1, MERSENNE_31), rng.randrange(0, MERSENNE_31)) for _ in range(size)]
+
+
+def item_hash(item: Column) -> Column:
+    """A 31-bit hash of an item."""
+    return F.xxhash64(item).bitwiseAND(F.lit(MERSENNE_31))
 
 
-def minhash_signature(items: str, size: int) -> F.Column:
-    """``size`` MinHash values of an array column: the least seeded hash of its items."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda seed: F.array_min(F.transform(F.col(items), lambda item: F.xxhash64(seed, item))),
-    )
+def minhash_signatures(items: DataFrame, id_col: str, item_col: str, size: int) -> DataFrame:
+    """(id, sig) with ``sig`` an array of ``size`` MinHash values per id, from
+    one row per (id, item)."""
+    hashed = items.select(F.col(id_col).alias("id"), item_hash(F.col(item_col)).alias("h"))
+    mins = [F.min((F.col("h") * a + b) % MERSENNE_31).alias(f"m{i}") for i, (a, b) in enumerate(hash_coefficients(size))]
+    per_set = hashed.groupBy("id").agg(*mins)
+    return per_set.select("id", F.array(*[F.col(f"m{i}") for i in range(size)]).alias("sig"))
 
 
-def band_buckets(signature: str, bands: int, rows: int) -> F.Column:
+def band_buckets(signature: Column, bands: int, rows: int) -> Column:
     """One hash per band of ``rows`` consecutive signature values."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice(F.col(signature), b * rows + 1, rows)),
-    )
+    return F.array(*[F.xxhash64(*[signature[b * rows + r] for r in range(rows)]) for b in range(bands)])
 
 
-def jaccard(a: str, b: str) -> F.Column:
+def jaccard(a: str, b: str) -> Column:
     inter = F.size(F.array_intersect(F.col(a), F.col(b)))
     union = F.size(F.array_union(F.col(a), F.col(b)))
     return inter / union
@@ -50,15 +66,16 @@ def near_duplicate_pairs(sets: DataFrame, id_col: str, items: str, threshold: fl
 
     ``sets`` has one row per id with an array of distinct items.
     """
-    signed = sets.select(F.col(id_col).alias("id"), F.col(items).alias("items")) \
-        .withColumn("sig", minhash_signature("items", bands * rows))
-    buckets = signed.select("id", F.posexplode(band_buckets("sig", bands, rows)).alias("band", "bucket"))
+    members = sets.select(F.col(id_col).alias("id"), F.explode(F.col(items)).alias("item"))
+    signed = minhash_signatures(members, "id", "item", bands * rows)
+    buckets = signed.select("id", F.posexplode(band_buckets(F.col("sig"), bands, rows)).alias("band", "bucket"))
     left = buckets.select(F.col("id").alias("id_a"), "band", "bucket")
     right = buckets.select(F.col("id").alias("id_b"), "band", "bucket")
     candidates = left.join(right, on=["band", "bucket"]).where(F.col("id_a") < F.col("id_b")) \
         .select("id_a", "id_b").distinct()
-    items_a = signed.select(F.col("id").alias("id_a"), F.col("items").alias("items_a"))
-    items_b = signed.select(F.col("id").alias("id_b"), F.col("items").alias("items_b"))
+    whole = sets.select(F.col(id_col).alias("id"), F.col(items).alias("items"))
+    items_a = whole.select(F.col("id").alias("id_a"), F.col("items").alias("items_a"))
+    items_b = whole.select(F.col("id").alias("id_b"), F.col("items").alias("items_b"))
     scored = candidates.join(items_a, on="id_a").join(items_b, on="id_b") \
         .select("id_a", "id_b", jaccard("items_a", "items_b").alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)

@@ -76,12 +76,12 @@ WHERE len(s) >= 5 AND regexp_full_match(s[5], '[0-9]+') GROUP BY 1
 def ingest_list_lines(lines: DataFrame, out_dir: str) -> str:
     """Classifies every line and writes one Parquet table partitioned by outcome.
 
-    One pass over the input writes both the typed people rows
-    (``outcome=accepted``) and the quarantine (``outcome=rejected``); blank
-    and header lines are not written.  Returns ``out_dir``.
+    One pass over the input writes the typed people rows
+    (``outcome=accepted``), the quarantine (``outcome=rejected``) and the
+    skipped blank and header lines; readers pick a partition, so the parse is
+    never repeated to filter rows.  Returns ``out_dir``.
     """
-    classified = classify_list_lines(lines).where(F.col("outcome").isin("accepted", "rejected"))
-    classified.write.partitionBy("outcome").parquet(out_dir)
+    classify_list_lines(lines).write.partitionBy("outcome").parquet(out_dir)
     return out_dir
 
 

@@ -157,8 +157,7 @@ def stream_ingest_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
     (``outcome=accepted``) and a quarantine (``outcome=rejected``)."""
     def body(out: str) -> DataFrame:
         lines = table_stream(spark, tables_dir, RICH_LIST_LINES, max_files_per_trigger)
-        classified = classify_list_lines(lines).where(F.col("outcome").isin("accepted", "rejected"))
-        run_append(classified, out, partition_by=["outcome"])
+        run_append(classify_list_lines(lines), out, partition_by=["outcome"])
         table = spark.read.parquet(f"{out}/table")
         return table.where(F.col("outcome") == "accepted").select(*PEOPLE_LINE_COLUMNS)
     return _run(spark, "stream_ingest_lines", out_dir, body)
