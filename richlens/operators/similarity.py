@@ -9,8 +9,8 @@ partially in each task.
 
 Sets that agree on all values of at least one band are candidates; for a true
 Jaccard similarity s the chance of becoming a candidate is
-1 - (1 - s^rows)^bands, above 0.999 for s >= 0.9 with the default 16 bands of
-8 rows.  Each candidate pair is verified with its exact Jaccard similarity, so
+1 - (1 - s^rows)^bands, above 0.999 for s >= 0.9 with the default 10 bands of
+6 rows.  Each candidate pair is verified with its exact Jaccard similarity, so
 no reported pair is below the threshold and the reported similarity is exact.
 Candidates come from a join on (band, bucket) -- a shuffle by bucket -- rather
 than from comparing every pair of sets.
@@ -23,8 +23,10 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BANDS = 16
-DEFAULT_ROWS = 8
+# 10 bands of 6 rows: 60 MinHash columns, which keeps the signature aggregate
+# under Spark's field limit for generated code (100).
+DEFAULT_BANDS = 10
+DEFAULT_ROWS = 6
 MERSENNE_31 = (1 << 31) - 1
 
 

@@ -143,6 +143,12 @@ def worth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return worth_forecast_of(read_table(spark, tables_dir, WORTH_UPDATES))
 
 
+def worth_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the next-day forecast does: its mean absolute error on each
+    person's final close against that of repeating the previous close."""
+    return forecast_backtest(read_table(spark, tables_dir, WORTH_UPDATES))
+
+
 def forecast_backtest(feed: DataFrame, window_days: int = 14) -> DataFrame:
     """Mean absolute error of the trend forecast and of the last close as a forecast,
     judged on each person's final close using only the closes before it."""
