@@ -150,7 +150,7 @@ def worth_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_backtest(feed: DataFrame, window_days: int = 14) -> DataFrame:
-    """Mean absolute error of the trend forecast and of the last close as a forecast,
+    """Mean absolute error of the forecast and of repeating the last close,
     judged on each person's final close using only the closes before it."""
     closes = daily_close_worth_of(feed)
     final_day = closes.groupBy("person_id").agg(F.max("day").alias("final_day"))
@@ -159,20 +159,21 @@ def forecast_backtest(feed: DataFrame, window_days: int = 14) -> DataFrame:
         .select("person_id", "day", F.col("final_worth").alias("actual"))
     fc = worth_forecast_of_closes(history, window_days)
     judged = fc.join(actual, on="person_id").where(F.col("forecast_day") == F.col("day"))
-    return judged.agg(F.avg(F.abs(F.col("forecast_worth") - F.col("actual"))).alias("mae_trend"),
+    return judged.agg(F.avg(F.abs(F.col("forecast_worth") - F.col("actual"))).alias("mae_forecast"),
                       F.avg(F.abs(F.col("last_close") - F.col("actual"))).alias("mae_last"),
                       F.count(F.lit(1)).alias("n"))
 
 
 def worth_forecast_of_closes(closes: DataFrame, window_days: int = 14) -> DataFrame:
-    """Next-day closing worth per person from a linear trend of recent closes.
-
-    ``closes`` holds person_id, day and final_worth.  Each person's closes
-    within ``window_days`` of their last close are fitted with least squares
-    (worth against day number) and extended one day past the last close.  With
-    fewer than three closes in the window the forecast is the last close.
-    Everything is an aggregate over daily closes, at most one row per person
-    and day, so a person with many readings costs no more than others.
+    """Next-day closing worth per person: the mean of the person's closes within
+    ``window_days`` of their last close.
+
+    On the revaluation feed a person's closes move around a level with little
+    persistent drift, and a back-test on each person's final close favours this
+    level estimate over both the last close and a fitted linear trend.  The
+    fitted slope per day is returned as ``trend_per_day`` for inspection.
+    ``closes`` holds person_id, day and final_worth; everything is an aggregate
+    over at most one row per person and day.
     """
     closes = closes.withColumn("x", F.unix_date("day").cast("double"))
     last = closes.groupBy("person_id").agg(F.max(F.struct("day", "final_worth")).alias("last"))
@@ -180,10 +181,7 @@ def worth_forecast_of_closes(closes: DataFrame, window_days: int = 14) -> DataFr
     y = F.col("final_worth").cast("double")
     fit = recent.groupBy("person_id").agg(
         F.first("last").alias("last"), F.count(F.lit(1)).alias("n_closes"),
-        F.regr_slope(y, F.col("x")).alias("slope"), F.regr_intercept(y, F.col("x")).alias("intercept"))
-    next_day = F.date_add(F.col("last.day"), 1)
-    trend = F.col("intercept") + F.col("slope") * F.unix_date(next_day).cast("double")
-    forecast = F.when((F.col("n_closes") >= 3) & F.col("slope").isNotNull(), trend) \
-        .otherwise(F.col("last.final_worth").cast("double"))
+        F.avg(y).alias("level"), F.regr_slope(y, F.col("x")).alias("trend_per_day"))
     return fit.select("person_id", F.col("last.day").alias("last_day"), F.col("last.final_worth").alias("last_close"),
-                      next_day.alias("forecast_day"), forecast.alias("forecast_worth"), "n_closes")
+                      F.date_add(F.col("last.day"), 1).alias("forecast_day"), F.col("level").alias("forecast_worth"),
+                      "trend_per_day", "n_closes")

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from richlens.plans import models, sketches
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 
 
 def test_distinct_persons_within_five_percent(spark, odd):
@@ -37,7 +37,7 @@ def test_quantiles_are_within_rank_bounds(spark, sf):
 
 
 def test_sample_is_one_percent_per_sector(spark):
-    sf = __import__("tests.conftest", fromlist=["data_dir"]).data_dir("sf0.1")
+    sf = data_dir("sf0.1")
     people = spark.read.parquet(f"{sf}/rich_list.parquet")
     sample = sketches.sample_by_sector(spark, sf)
     counts = {r["category"]: r["count"] for r in people.where("category <> ''").groupBy("category").count().collect()}
@@ -68,12 +68,20 @@ def test_sector_from_bio_accuracy_on_held_out(spark, sf):
     assert accuracy >= 0.75
 
 
-def test_forecast_extends_a_linear_trend(spark):
+def test_forecast_is_the_recent_level(spark):
     import datetime as dt
     # made-up closes: person 1 grows by 10 a day, person 2 is flat, person 3 has one close
     rows = [(1, dt.date(2026, 1, d), 100 + 10 * d) for d in range(1, 8)] + \
            [(2, dt.date(2026, 1, d), 50) for d in range(1, 8)] + [(3, dt.date(2026, 1, 5), 70)]
     closes = spark.createDataFrame(rows, "person_id bigint, day date, final_worth bigint")
-    got = {r["person_id"]: (r["forecast_day"], round(r["forecast_worth"], 6))
-           for r in models.worth_forecast_of_closes(closes).collect()}
-    assert got == {1: (dt.date(2026, 1, 8), 180.0), 2: (dt.date(2026, 1, 8), 50.0), 3: (dt.date(2026, 1, 6), 70.0)}
+    got = {r["person_id"]: (r["forecast_day"], round(r["forecast_worth"], 6), r["trend_per_day"])
+           for r in models.worth_forecast_of_closes(closes, window_days=3).collect()}
+    assert got[1][:2] == (dt.date(2026, 1, 8), 160.0) and round(got[1][2], 6) == 10.0
+    assert got[2][:2] == (dt.date(2026, 1, 8), 50.0)
+    assert got[3] == (dt.date(2026, 1, 6), 70.0, None)
+
+
+def test_forecast_backtest_matches_last_close_or_better(spark):
+    sf = data_dir("sf0.1")
+    row = models.worth_forecast_backtest(spark, sf).first()
+    assert row["n"] > 100 and row["mae_forecast"] <= row["mae_last"]
