@@ -256,8 +256,8 @@ def daily_close_worth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DAILY_CLOSE_WORTH_SQL = """
-SELECT person_id, CAST(observed_at AS DATE) AS day, arg_max(final_worth, (observed_at, update_id)) AS final_worth
-FROM worth_updates WHERE final_worth IS NOT NULL GROUP BY person_id, CAST(observed_at AS DATE)
+SELECT person_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, arg_max(final_worth, (observed_at, update_id)) AS final_worth
+FROM worth_updates WHERE final_worth IS NOT NULL GROUP BY person_id, CAST(timezone('UTC', observed_at) AS DATE)
 """
 
 
