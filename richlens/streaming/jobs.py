@@ -164,15 +164,22 @@ def stream_ingest_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def stream_dedupe_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, within: str | None = None) -> DataFrame:
     """Passes each feed message on once, dropping redeliveries in any later batch.
 
-    The seen update_ids are streaming state, so copies are caught however far
-    apart they arrive; use the RocksDB state store for large feeds.
+    By default the seen update_ids are kept as streaming state, so copies are
+    caught however far apart they arrive (use the RocksDB state store for large
+    feeds).  With ``within`` (for example ``"1 hour"``) the state is bounded:
+    ids are forgotten once the arrival-time watermark has passed them by that
+    much, which is exact as long as copies arrive within that delay.
     """
     def body(out: str) -> DataFrame:
         feed = table_stream(spark, tables_dir, WORTH_UPDATES, max_files_per_trigger)
-        run_append(feed.dropDuplicates(["update_id"]), out)
+        if within:
+            once = feed.withWatermark("ingested_at", within).dropDuplicatesWithinWatermark(["update_id"])
+        else:
+            once = feed.dropDuplicates(["update_id"])
+        run_append(once, out)
         return spark.read.parquet(f"{out}/table").select(*FEED_COLUMNS)
     return _run(spark, "stream_dedupe_updates", out_dir, body)
 

@@ -70,3 +70,11 @@ def test_hourly_counts_are_final_hours(spark, odd):
     matching = sum(1 for r in rows if batch.get(r["hour"]) == (r["n_updates"], r["n_persons"]))
     assert matching >= 0.95 * len(rows)
     assert all(r["hour"] in batch for r in rows)
+
+
+def test_bounded_dedupe_state_keeps_each_message_once(spark, odd):
+    got = jobs.stream_dedupe_updates(spark, odd, within="1 day")
+    ids = [r["update_id"] for r in got.select("update_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r["update_id"] for r in feed.dedupe_worth_updates_of(
+        spark.read.parquet(f"{odd}/worth_updates.parquet")).select("update_id").collect()}
