@@ -367,3 +367,46 @@ SELECT date_trunc('hour', observed_at) AS hour, count(DISTINCT update_id)::BIGIN
        count(DISTINCT person_id)::BIGINT AS n_persons
 FROM worth_updates GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- change since publication
+
+
+def sector_worth_change_of(people: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per sector: total worth as published, total after the feed's newest
+    readings are applied, the change and the change in percent of the
+    published total (null when that is 0).
+
+    Both totals come from one pass over the list joined to one feed row per
+    person; the sector rule (sector, worth and name present) applies to the
+    published and the current row alike.
+    """
+    current = apply_worth_updates_of(people.withColumn("published_worth", F.col("final_worth")), feed)
+    rows = current.where(F.col("category").isNotNull() & (F.col("category") != "")
+                         & F.col("person_name").isNotNull() & (F.col("person_name") != ""))
+    agg = rows.groupBy("category").agg(
+        F.coalesce(F.sum("published_worth"), F.lit(0)).cast("bigint").alias("published_total"),
+        F.coalesce(F.sum("final_worth"), F.lit(0)).cast("bigint").alias("current_total"))
+    change = F.col("current_total") - F.col("published_total")
+    pct = F.when(F.col("published_total") != 0, change.cast("double") * 100 / F.col("published_total").cast("double"))
+    return agg.select("category", "published_total", "current_total", change.alias("change"), pct.alias("pct_change"))
+
+
+def sector_worth_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sector's total worth moved between publication and the feed's newest readings."""
+    return sector_worth_change_of(read_table(spark, tables_dir, RICH_LIST), _feed(spark, tables_dir))
+
+
+SECTOR_WORTH_CHANGE_SQL = f"""
+WITH l AS ({LATEST_WORTH_SQL}),
+a AS (SELECT r.category, r.final_worth AS published_worth,
+             CASE WHEN l.observed_at > r.recorded_at THEN l.final_worth ELSE r.final_worth END AS final_worth
+      FROM rich_list r LEFT JOIN l ON r.person_id = l.person_id
+      WHERE r.category <> '' AND r.person_name <> ''),
+s AS (SELECT category, coalesce(sum(published_worth), 0)::BIGINT AS published_total,
+             coalesce(sum(final_worth), 0)::BIGINT AS current_total FROM a GROUP BY category)
+SELECT category, published_total, current_total, current_total - published_total AS change,
+       CASE WHEN published_total <> 0 THEN (current_total - published_total)::DOUBLE * 100 / published_total::DOUBLE END
+         AS pct_change
+FROM s
+"""

@@ -21,6 +21,7 @@ CASES = [
     (feed.late_updates, feed.LATE_UPDATES_SQL),
     (feed.feed_lag_summary, feed.FEED_LAG_SUMMARY_SQL),
     (feed.hourly_update_counts, feed.HOURLY_UPDATE_COUNTS_SQL),
+    (feed.sector_worth_change, feed.SECTOR_WORTH_CHANGE_SQL),
 ]
 
 
