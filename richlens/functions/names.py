@@ -23,5 +23,5 @@ def name_key(name: Column | str) -> Column:
     """
     c = F.col(name) if isinstance(name, str) else name
     lowered = F.lower(_nfc(c))
-    collapsed = F.regexp_replace(lowered, "[\\s\\u00a0\\u2000-\\u200a\\u202f\\u205f\\u3000\\u1680\\u0085\\u2028\\u2029]+", " ")
+    collapsed = F.regexp_replace(lowered, "[\\s\\u001c-\\u001f\\u00a0\\u2000-\\u200a\\u202f\\u205f\\u3000\\u1680\\u0085\\u2028\\u2029]+", " ")
     return F.regexp_replace(collapsed, "\\A \\z|\\A | \\z", "")

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 INTEGER = r"[+-]?[0-9]+"
 # A decimal number: optional sign, digits, optional fraction.
 DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
-# A double as printed by the legacy reports, which may use an exponent (1.22068E7).
-PRINTED_DOUBLE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # The age bands: 15-24, 25-34, ..., 95-104; every other age is Unknown.
 BAND_START = 15
@@ -53,11 +51,6 @@ def parse_decimal(text: Column | str, spaces: bool = False) -> Column:
     return F.when(is_decimal(c, spaces), F.trim(c).try_cast("double"))
 
 
-def parse_printed_double(text: Column | str) -> Column:
-    c = _col(text)
-    return F.when(c.rlike(f"\\A{PRINTED_DOUBLE}\\z"), c.try_cast("double"))
-
-
 def parse_number(text: Column | str, to: str, on_error: str = "fail") -> Column:
     """Casts text to a number type; ``on_error="null"`` turns bad text into null.
 
@@ -79,7 +72,7 @@ def age_band(age: Column | str, start: int = BAND_START, width: int = BAND_WIDTH
     or above ``start + width * bands`` are ``Unknown``.  A null age stays null.
     """
     a = _col(age)
-    low = F.lit(start) + F.floor((a - start) / F.lit(width)).cast("int") * width
+    low = F.lit(start) + F.floor((a.cast("bigint") - start) / F.lit(width)).cast("bigint") * width
     label = F.concat(low.cast("string"), F.lit("-"), (low + (width - 1)).cast("string"))
     inside = (a >= start) & (a <= start + width * bands - 1)
     return F.when(a.isNull(), F.lit(None).cast("string")).when(inside, label).otherwise(F.lit(UNKNOWN_BAND))

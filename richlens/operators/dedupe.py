@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 
 def desc_key(col: Column, nulls_lowest: bool = True) -> list[Column]:
-    """Ordering columns that make ``min`` pick the greatest value.
+    """Ordering columns that make ``min`` pick the greatest value of an integral column.
 
-    Numbers are negated; with ``nulls_lowest`` a null sorts after every value.
+    The bitwise complement reverses the order of every 64-bit value without the
+    overflow that negating the least value would raise; with ``nulls_lowest``
+    a null sorts after every value.
     """
     if nulls_lowest:
-        return [col.isNull(), -col]
-    return [col.isNotNull(), -col]
+        return [col.isNull(), F.bitwise_not(col)]
+    return [col.isNotNull(), F.bitwise_not(col)]
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

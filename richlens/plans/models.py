@@ -30,7 +30,7 @@ def held_out(id_col: str) -> F.Column:
 
 def latest_row_per_person(people: DataFrame) -> DataFrame:
     """Each person's row with the latest recorded_at; ties to the greatest worth."""
-    return first_row_per_key(people, ["person_id"], [-F.unix_micros("recorded_at"), *desc_key(F.col("final_worth"))])
+    return first_row_per_key(people, ["person_id"], [*desc_key(F.unix_micros("recorded_at")), *desc_key(F.col("final_worth"))])
 
 
 # ---------------------------------------------------------------- self-made classifier

@@ -488,7 +488,7 @@ def best_worth_per_person(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` (which include person_id): greatest worth, and the smallest
     non-null name among rows with that worth."""
     best = F.min(F.struct(
-        (-F.col("final_worth")).alias("k"), F.col("person_name").isNull().alias("no_name"),
+        F.bitwise_not(F.col("final_worth")).alias("k"), F.col("person_name").isNull().alias("no_name"),
         F.col("person_name").alias("person_name"), F.col("final_worth").alias("final_worth")))
     agg = rows.groupBy(*keys).agg(best.alias("b"))
     return agg.select(*keys, "b.person_name", "b.final_worth")

@@ -56,7 +56,7 @@ def dedupe_rich_list_of(people: DataFrame) -> DataFrame:
     then the least row by the remaining columns (nulls first, text by code points)."""
     rest = ["category", "person_name", "age", "country", "city", "source", "self_made", "gender",
             "birth_date", "cpi_country", "population_country"]
-    order = [-F.unix_micros("recorded_at"), *desc_key(F.col("final_worth")), *[F.col(c) for c in rest]]
+    order = [*desc_key(F.unix_micros("recorded_at")), *desc_key(F.col("final_worth")), *[F.col(c) for c in rest]]
     return first_row_per_key(people, ["person_id"], order)
 
 

@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: file_name, value.  Lines split across tasks at any size.
     """
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
 def read_people_csv(spark: SparkSession, path: str, width: int = 28) -> DataFrame:
