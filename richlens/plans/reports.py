@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from richlens.functions.csv import field
 from richlens.functions.numbers import age_band, parse_decimal, parse_integer
-from richlens.operators.aggregates import count_by, regroup_counts, top_label, truncated_mean
+from richlens.operators.aggregates import regroup_counts, top_label, truncated_mean
 from richlens.operators.windows import percent_of
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
@@ -37,6 +37,19 @@ def csv_records(lines: DataFrame) -> DataFrame:
     return parse_list_lines(lines).where(F.col("line") != "")
 
 
+def group_valid(df: DataFrame, key: Column, valid: Column, name: str, *aggs: Column) -> DataFrame:
+    """Aggregates per ``key`` the lines that pass ``valid``.
+
+    Lines that fail fall into one group with a null key, dropped after the
+    aggregate.  Filtering first would be the obvious plan, but Spark copies a
+    filter on parsed fields into the scan, below the parse, and so parses every
+    line twice; grouping first parses once and costs one extra group.
+    """
+    ok = F.coalesce(valid, F.lit(False))
+    grouped = df.groupBy(F.when(ok, key).alias(name)).agg(F.max(ok).alias("_valid"), *aggs)
+    return grouped.where(F.col("_valid")).drop("_valid")
+
+
 def _write_and_read(spark: SparkSession, report: DataFrame, out: str, order: list[Column] | None = None) -> DataFrame:
     write_key_value(report, out, order=order)
     return read_key_value_report(spark, out)
@@ -62,13 +75,16 @@ def _ages(lines: DataFrame) -> DataFrame:
     """Data lines with their age field: text, and integer (null when not numeric)."""
     records = csv_records(lines)
     age_text = field(F.col("fields"), 4)
-    rows = records.where(~age_text.eqNullSafe("age")).select("file_name", "line_no", "value", age_text.alias("age_text"))
+    rows = records.select("file_name", "line_no", "value", age_text.alias("age_text"))
     return rows.withColumn("age", parse_integer("age_text", to="int", spaces=True))
 
 
 def age_counts_from_lines(lines: DataFrame) -> DataFrame:
-    """Lines per integer age (``07`` is 7) from quote-aware CSV lines."""
-    return count_by(_ages(lines).where(F.col("age").isNotNull()), "age")
+    """Lines per integer age (``07`` is 7) from quote-aware CSV lines; header lines
+    (``age`` in the age field) and lines without a numeric age are skipped."""
+    ages = _ages(lines)
+    valid = ~F.col("age_text").eqNullSafe("age") & F.col("age").isNotNull()
+    return group_valid(ages, F.col("age"), valid, "age", F.count(F.lit(1)).alias("n"))
 
 
 def age_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,9 +96,9 @@ def age_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     lines = _lines(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "age_count_report")
     ages = _ages(lines)
-    ages.where(F.col("age_text").isNotNull() & F.col("age").isNull()) \
+    ages.where(F.col("age_text").isNotNull() & (F.col("age_text") != "age") & F.col("age").isNull()) \
         .select("file_name", "line_no", "value").write.parquet(f"{out}/rejects")
-    counts = count_by(ages.where(F.col("age").isNotNull()), "age")
+    counts = age_counts_from_lines(lines)
     return _write_and_read(spark, counts.select(F.col("age").alias("key"), F.col("n").alias("value")), f"{out}/report")
 
 
@@ -119,8 +135,8 @@ def category_count_report(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Counts people per sector text from the raw CSV files and writes a sector, tab, count report."""
     records = csv_records(_lines(spark, tables_dir))
     category = field(F.col("fields"), 2)
-    rows = records.where(category.isNotNull() & (category != "category")).select(category.alias("key"))
-    counts = count_by(rows, "key", name="value")
+    valid = category.isNotNull() & (category != "category")
+    counts = group_valid(records, category, valid, "key", F.count(F.lit(1)).alias("value"))
     out = out_dir or new_output_dir(spark, "category_count_report")
     return _write_and_read(spark, counts, out)
 
@@ -131,16 +147,17 @@ def country_summary_from_lines(lines: DataFrame) -> DataFrame:
     records = csv_records(lines)
     f = F.col("fields")
     country = field(f, 5)
-    rows = records.where(country.isNotNull() & (country != "country")).select(
+    rows = records.select(
         country.alias("country"),
         parse_integer(field(f, 1), spaces=True).alias("final_worth"),
         parse_decimal(field(f, 24), spaces=True).alias("cpi_country"),
         "file_name", "line_no")
+    valid = F.col("country").isNotNull() & (F.col("country") != "country")
     first = F.min(F.struct("file_name", "line_no", F.coalesce("cpi_country", F.lit(0.0)).alias("cpi")))
-    agg = rows.groupBy("country").agg(
-        first["cpi"].alias("cpi"),
-        F.coalesce(F.sum("final_worth"), F.lit(0)).cast("bigint").alias("total_worth"),
-        F.count(F.lit(1)).alias("n"))
+    agg = group_valid(rows, F.col("country"), valid, "country",
+                      first["cpi"].alias("cpi"),
+                      F.coalesce(F.sum("final_worth"), F.lit(0)).cast("bigint").alias("total_worth"),
+                      F.count(F.lit(1)).alias("n"))
     return agg.select("country", "cpi", "total_worth", "n")
 
 
@@ -161,13 +178,14 @@ def sector_summary_from_lines(lines: DataFrame) -> DataFrame:
     f = F.col("fields")
     worth, category, name = field(f, 1), field(f, 2), field(f, 3)
     header = worth.eqNullSafe("finalWorth") | category.eqNullSafe("category") | name.eqNullSafe("personName")
-    rows = records.where(~header).select(
-        parse_integer(worth, spaces=True).alias("final_worth"), category.alias("category"), name.alias("person_name"))
-    rows = rows.where(F.col("final_worth").isNotNull() & F.col("category").isNotNull() & F.col("person_name").isNotNull())
-    agg = rows.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("final_worth").cast("bigint").alias("total_worth"),
-        top_label("person_name", "final_worth").alias("top_person"))
+    rows = records.select(header.alias("header"), parse_integer(worth, spaces=True).alias("final_worth"),
+                          category.alias("category"), name.alias("person_name"))
+    valid = ~F.col("header") & F.col("final_worth").isNotNull() & F.col("category").isNotNull() \
+        & F.col("person_name").isNotNull()
+    agg = group_valid(rows, F.col("category"), valid, "category",
+                      F.count(F.lit(1)).alias("n"),
+                      F.sum("final_worth").cast("bigint").alias("total_worth"),
+                      top_label("person_name", "final_worth").alias("top_person"))
     return agg.select("category", "n", "total_worth", truncated_mean("total_worth", "n").alias("avg_worth"), "top_person")
 
 
