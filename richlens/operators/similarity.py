@@ -41,12 +41,13 @@ def item_hash(item: Column) -> Column:
     return F.xxhash64(item).bitwiseAND(F.lit(MERSENNE_31))
 
 
-def minhash_signatures(items: DataFrame, id_col: str, item_col: str, size: int) -> DataFrame:
+def minhash_signatures(items: DataFrame, id_col: str, item_col: str, size: int, min_items: int = 1) -> DataFrame:
     """(id, sig) with ``sig`` an array of ``size`` MinHash values per id, from
-    one row per (id, item)."""
+    one row per distinct (id, item); ids with fewer than ``min_items`` items are
+    left out."""
     hashed = items.select(F.col(id_col).alias("id"), item_hash(F.col(item_col)).alias("h"))
     mins = [F.min((F.col("h") * a + b) % MERSENNE_31).alias(f"m{i}") for i, (a, b) in enumerate(hash_coefficients(size))]
-    per_set = hashed.groupBy("id").agg(*mins)
+    per_set = hashed.groupBy("id").agg(F.count(F.lit(1)).alias("_items"), *mins).where(F.col("_items") >= min_items)
     return per_set.select("id", F.array(*[F.col(f"m{i}") for i in range(size)]).alias("sig"))
 
 
@@ -62,14 +63,16 @@ def jaccard(a: str, b: str) -> Column:
 
 
 def near_duplicate_pairs(sets: DataFrame, id_col: str, items: str, threshold: float,
-                         bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
+                         bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS, min_items: int = 1) -> DataFrame:
     """(id_a, id_b, similarity) with id_a < id_b for sets whose exact Jaccard
     similarity is at least ``threshold``, found through LSH candidates.
 
-    ``sets`` has one row per id with an array of distinct items.
+    ``sets`` has one row per id with an array of distinct items; sets with
+    fewer than ``min_items`` items take no part.  The size rule is applied on
+    the signature aggregate, so the item arrays are never built twice to filter.
     """
     members = sets.select(F.col(id_col).alias("id"), F.explode(F.col(items)).alias("item"))
-    signed = minhash_signatures(members, "id", "item", bands * rows)
+    signed = minhash_signatures(members, "id", "item", bands * rows, min_items)
     buckets = signed.select("id", F.posexplode(band_buckets(F.col("sig"), bands, rows)).alias("band", "bucket"))
     left = buckets.select(F.col("id").alias("id_a"), "band", "bucket")
     right = buckets.select(F.col("id").alias("id_b"), "band", "bucket")

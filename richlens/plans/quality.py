@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from richlens.functions.names import name_key
 from richlens.operators.components import connected_components
 from richlens.operators.dedupe import desc_key, first_row_per_key
-from richlens.session import new_output_dir
+from richlens.session import new_output_dir, work_dir
 from richlens.sources.sinks import write_table
 from richlens.sources.tables import RICH_LIST, read_table
 
@@ -169,8 +169,14 @@ def person_identity_clusters_of(people: DataFrame) -> DataFrame:
     group's least id -- a star, never all pairs -- and the components of those
     links are the clusters.  Persons without links are clusters of one.
     """
-    keyed = people.select("person_id", name_key("person_name").alias("k"), "birth_date") \
-        .where(F.col("k").isNotNull() & (F.col("k") != "") & F.col("birth_date").isNotNull())
+    # The name keys are saved once as a checkpoint in the shared folder: the
+    # Unicode step runs in Python, and without the cut Spark would copy the
+    # filter below (and the join's null checks) into the projection and run it
+    # twice.
+    work_dir(people.sparkSession)
+    all_keys = people.where(F.col("birth_date").isNotNull()) \
+        .select("person_id", name_key("person_name").alias("k"), "birth_date").checkpoint()
+    keyed = all_keys.where(F.col("k").isNotNull() & (F.col("k") != ""))
     groups = keyed.groupBy("k", "birth_date").agg(F.min("person_id").alias("root"))
     edges = keyed.join(groups, on=["k", "birth_date"]).where(F.col("person_id") != F.col("root")) \
         .select(F.col("person_id").alias("src"), F.col("root").alias("dst"))

@@ -94,9 +94,8 @@ def near_duplicate_notes_of(notes: DataFrame, threshold: float = 0.8) -> DataFra
     distinct words take no part.
     """
     one_per_note = notes.where(F.col("body").isNotNull()).dropDuplicates(["note_id"])
-    sets = one_per_note.select("note_id", F.array_distinct(words("body")).alias("words")) \
-        .where(F.size("words") >= 5)
-    pairs = near_duplicate_pairs(sets, "note_id", "words", threshold)
+    sets = one_per_note.select("note_id", F.array_distinct(words("body")).alias("words"))
+    pairs = near_duplicate_pairs(sets, "note_id", "words", threshold, min_items=5)
     return pairs.select(F.col("id_a").alias("note_id_a"), F.col("id_b").alias("note_id_b"), "similarity")
 
 
