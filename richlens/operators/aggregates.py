@@ -94,3 +94,17 @@ def first_by_key(df: DataFrame, keys: str | Sequence[str], col: str, order: str
 def grand_total(df: DataFrame, col: str, name: str = "total") -> DataFrame:
     """One row: the 64-bit total of ``col`` over the whole input."""
     return df.agg(F.sum(col).cast("bigint").alias(name))
+
+
+def group_valid(df: DataFrame, key: Column, valid: Column, name: str, *aggs: Column) -> DataFrame:
+    """Aggregates per ``key`` the rows that pass ``valid``.
+
+    Rows that fail fall into one group with a null key, dropped after the
+    aggregate.  Filtering first would be the obvious plan, but Spark copies a
+    filter on computed columns below the projection that computes them (a parse,
+    a split) and so computes them twice; grouping first computes them once and
+    costs one extra group.
+    """
+    ok = F.coalesce(valid, F.lit(False))
+    grouped = df.groupBy(F.when(ok, key).alias(name)).agg(F.max(ok).alias("_valid"), *aggs)
+    return grouped.where(F.col("_valid")).drop("_valid")

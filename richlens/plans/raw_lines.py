@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from richlens.functions.csv import plain_fields
 from richlens.functions.text import drop_final_cr
 from richlens.functions.text import strip_quoted_commas as without_quoted_commas
-from richlens.operators.aggregates import count_by
+from richlens.operators.aggregates import group_valid
 from richlens.session import new_output_dir
 from richlens.sources.lines import LIST_FIELDS, classify_list_lines
 from richlens.sources.tables import RICH_LIST_LINES, read_table
@@ -51,14 +51,15 @@ FROM rich_list_lines
 
 
 def strict_age_texts(lines: DataFrame) -> DataFrame:
-    """Field 4 of a plain comma split, kept only when it is wholly ASCII digits."""
+    """Field 4 of a plain comma split, and whether it is wholly ASCII digits."""
     age = F.get(plain_fields(drop_final_cr(F.col("value"))), 4)
-    return lines.select(age.alias("age")).where(F.col("age").rlike("\\A[0-9]+\\z"))
+    return lines.select(age.alias("age")).withColumn("digits", F.col("age").rlike("\\A[0-9]+\\z"))
 
 
 def age_counts_strict_of(lines: DataFrame) -> DataFrame:
     """Lines per all-digit age text (``07`` and ``7`` are different)."""
-    return count_by(strict_age_texts(lines), "age")
+    ages = strict_age_texts(lines)
+    return group_valid(ages, F.col("age"), F.col("digits"), "age", F.count(F.lit(1)).alias("n"))
 
 
 def age_counts_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from richlens.functions.csv import field
 from richlens.functions.numbers import age_band, parse_decimal, parse_integer
-from richlens.operators.aggregates import regroup_counts, top_label, truncated_mean
+from richlens.operators.aggregates import group_valid, regroup_counts, top_label, truncated_mean
 from richlens.operators.windows import percent_of
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
@@ -37,19 +37,6 @@ def csv_records(lines: DataFrame) -> DataFrame:
     return parse_list_lines(lines).where(F.col("line") != "")
 
 
-def group_valid(df: DataFrame, key: Column, valid: Column, name: str, *aggs: Column) -> DataFrame:
-    """Aggregates per ``key`` the lines that pass ``valid``.
-
-    Lines that fail fall into one group with a null key, dropped after the
-    aggregate.  Filtering first would be the obvious plan, but Spark copies a
-    filter on parsed fields into the scan, below the parse, and so parses every
-    line twice; grouping first parses once and costs one extra group.
-    """
-    ok = F.coalesce(valid, F.lit(False))
-    grouped = df.groupBy(F.when(ok, key).alias(name)).agg(F.max(ok).alias("_valid"), *aggs)
-    return grouped.where(F.col("_valid")).drop("_valid")
-
-
 def _write_and_read(spark: SparkSession, report: DataFrame, out: str, order: list[Column] | None = None) -> DataFrame:
     write_key_value(report, out, order=order)
     return read_key_value_report(spark, out)
