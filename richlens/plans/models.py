@@ -3,12 +3,14 @@ next-day worth forecasts.
 
 Training and scoring are Spark ML pipelines (distributed feature
 transformers and estimators); the feature columns are built with DataFrame
-expressions.  Persons (or notes) whose id is divisible by five are held out of
+expressions.  A fit passes over its training rows several times, so they are
+persisted (memory, spilling to disk) for the fit and released after it.  Persons (or notes) whose id is divisible by five are held out of
 training so the model can be judged on them.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
@@ -67,8 +69,9 @@ def self_made_pipeline() -> Pipeline:
 def self_made_classifier_of(people: DataFrame) -> DataFrame:
     """Trains on persons not held out that have a label, scores every person."""
     features = self_made_features(latest_row_per_person(people))
-    training = features.where(~held_out("person_id") & F.col("label").isNotNull())
+    training = features.where(~held_out("person_id") & F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = self_made_pipeline().fit(training)
+    training.unpersist()
     scored = fitted.transform(features)
     return scored.select("person_id", vector_to_array("probability")[1].alias("p_self_made"))
 
@@ -117,8 +120,9 @@ def sector_text_pipeline(top_words: int = 300) -> Pipeline:
 def sector_from_bio_of(notes: DataFrame, people: DataFrame) -> DataFrame:
     """Trains on labelled notes not held out; predicts a sector for every note with a body."""
     labelled = note_labels(notes, people).where(F.col("body").isNotNull() & (F.trim(F.col("body")) != ""))
-    training = labelled.where(~held_out("note_id") & F.col("label_text").isNotNull())
+    training = labelled.where(~held_out("note_id") & F.col("label_text").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = sector_text_pipeline().fit(training)
+    training.unpersist()
     tokens, tf, labels, select, model = fitted.stages
     scoring = PipelineModel(stages=[tokens, tf, select, model])
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
