@@ -1,6 +1,6 @@
-"""Report formats checked byte for byte against sector reports saved by an
-earlier deployment: rows rebuilt to give the same per-sector figures must give
-exactly the same lines."""
+"""Report formats checked byte for byte against reports saved by an earlier
+deployment: rows rebuilt to give the same figures must give exactly the same
+lines."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from richlens.operators.aggregates import truncated_mean
-from richlens.plans import people
+from richlens.plans import people, raw_lines, text
+from richlens.sources.lines import read_lines
 from richlens.plans.reports import shares_of_summary
 from richlens.sources.reports import read_sector_summary
 from richlens.sources.sinks import format_sector_share_report, format_sector_summary_report, write_key_value
@@ -110,3 +111,71 @@ def test_saved_means_follow_from_saved_totals(spark):
             for v in (line.split("\t")[1] for line in SAVED_SUMMARY)]
     df = spark.createDataFrame(rows, "n bigint, t bigint, mean double")
     assert df.where(truncated_mean("t", "n") != F.col("mean")).count() == 0
+
+
+# Saved word count report: word, tab, occurrences.
+SAVED_WORD_COUNTS = [
+    'dwedwe\t2', 'sgybqwuysqwgyusgqw,sqwyugqwuy\t1', 'swqgsqwtsg\t1',
+]
+
+# Saved sector count report: sector, tab, people counted.
+SAVED_SECTOR_COUNTS = [
+    'Automotive\t73', 'Construction & Engineering\t45', 'Diversified\t187',
+    'Energy\t100', 'Fashion & Retail\t266', 'Finance & Investments\t372',
+    'Food & Beverage\t212', 'Gambling & Casinos\t25', 'Healthcare\t201',
+    'Logistics\t40', 'Manufacturing\t324', 'Media & Entertainment\t91',
+    'Metals & Mining\t74', 'Real Estate\t193', 'Service\t53',
+    'Sports\t39', 'Technology\t314', 'Telecom\t31',
+]
+
+# Saved strict age report, one ordered file: age text, tab, people counted.
+SAVED_AGE_TEAM = [
+    '101\t1', '18\t1', '19\t1', '20\t1', '21\t2', '26\t2', '27\t2', '28\t1',
+    '29\t1', '30\t4', '31\t1', '32\t2', '33\t3', '34\t4', '35\t6', '36\t8',
+    '37\t9', '38\t9', '39\t10', '40\t18', '41\t19', '42\t12', '43\t22', '44\t14',
+    '45\t22', '46\t26', '47\t26', '48\t20', '49\t36', '50\t41', '51\t37', '52\t59',
+    '53\t62', '54\t56', '55\t71', '56\t63', '57\t75', '58\t82', '59\t81', '60\t87',
+    '61\t71', '62\t54', '63\t59', '64\t54', '65\t68', '66\t74', '67\t72', '68\t72',
+    '69\t61', '70\t65', '71\t63', '72\t63', '73\t69', '74\t58', '75\t55', '76\t52',
+    '77\t63', '78\t53', '79\t45', '80\t41', '81\t42', '82\t46', '83\t29', '84\t17',
+    '85\t34', '86\t18', '87\t29', '88\t23', '89\t12', '90\t18', '91\t11', '92\t7',
+    '93\t9', '94\t11', '95\t8', '96\t3', '97\t4', '98\t2', '99\t4',
+]
+
+
+def _write_lines(lines, name):
+    d = tempfile.mkdtemp(prefix="richlens-saved-")
+    with open(os.path.join(d, name), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    return d
+
+
+def test_word_count_report_lines(spark):
+    text_lines = [line.split("\t")[0] for line in SAVED_WORD_COUNTS for _ in range(int(line.split("\t")[1]))]
+    notes = spark.createDataFrame([(i, t) for i, t in enumerate(text_lines)], "note_id bigint, body string")
+    out = os.path.join(tempfile.mkdtemp(prefix="richlens-saved-"), "words")
+    write_key_value(text.word_count_of(notes), out, key="word", value="n")
+    assert sorted(_lines(out)) == sorted(SAVED_WORD_COUNTS)
+
+
+def test_sector_count_report_lines(spark):
+    rows = []
+    for line in SAVED_SECTOR_COUNTS:
+        sector, n = line.split("\t")
+        rows += [(len(rows) + k, sector) for k in range(int(n))]
+    listed = spark.createDataFrame(rows, "person_id bigint, category string")
+    out = os.path.join(tempfile.mkdtemp(prefix="richlens-saved-"), "sectors")
+    write_key_value(people.category_counts_of(listed), out, key="category", value="n")
+    assert sorted(_lines(out)) == sorted(SAVED_SECTOR_COUNTS)
+
+
+def test_age_team_report_lines_in_order(spark):
+    csv = []
+    for line in SAVED_AGE_TEAM:
+        age, n = line.split("\t")
+        csv += [f"{len(csv)},1000,Sector,Person {len(csv)},{age},Land" for _ in range(int(n))]
+    lines = read_lines(spark, _write_lines(csv, "people.csv"))
+    out = os.path.join(tempfile.mkdtemp(prefix="richlens-saved-"), "ages")
+    counts = raw_lines.age_counts_strict_of(lines)
+    write_key_value(counts, out, key="age", value="n", order=[F.col("age")])
+    assert _lines(out) == SAVED_AGE_TEAM
