@@ -119,7 +119,7 @@ def sector_text_pipeline(top_words: int = 300) -> Pipeline:
 
 def sector_from_bio_of(notes: DataFrame, people: DataFrame) -> DataFrame:
     """Trains on labelled notes not held out; predicts a sector for every note with a body."""
-    labelled = note_labels(notes, people).where(F.col("body").isNotNull() & (F.trim(F.col("body")) != ""))
+    labelled = note_labels(notes, people).where(F.col("body").isNotNull() & (F.col("body") != ""))
     training = labelled.where(~held_out("note_id") & F.col("label_text").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = sector_text_pipeline().fit(training)
     training.unpersist()

@@ -62,7 +62,7 @@ def test_sector_from_bio_accuracy_on_held_out(spark, sf):
     people = spark.read.parquet(f"{sf}/rich_list.parquet")
     predicted = models.sector_from_bio(spark, sf)
     labels = models.note_labels(notes, people).where(
-        models.held_out("note_id") & F.col("label_text").isNotNull() & (F.trim("body") != ""))
+        models.held_out("note_id") & F.col("label_text").isNotNull() & (F.col("body") != ""))
     judged = predicted.join(labels, "note_id")
     accuracy = judged.where(F.col("predicted_category") == F.col("label_text")).count() / judged.count()
     assert accuracy >= 0.75
