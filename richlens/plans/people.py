@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from richlens.functions.numbers import age_band
 from richlens.operators.aggregates import count_by, first_by, top_label, top_measure, truncated_mean
 from richlens.operators.cleaning import require_non_empty
-from richlens.operators.windows import percent_of, share_of_total, with_row_index
+from richlens.operators.windows import share_of_total, with_row_index
 from richlens.sources.tables import RICH_LIST, read_table
 
 SECTOR_COLUMNS = ["category", "n", "total_worth", "avg_worth", "top_person"]

@@ -7,7 +7,6 @@ import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from richlens.functions.csv import csv_fields, plain_fields
@@ -241,4 +240,3 @@ def test_share_windows_only_see_summaries(spark, sf):
     plan = _plan(df)
     assert "Window" not in plan
     assert df.count() == spark.read.parquet(f"{sf}/rich_list.parquet").where("final_worth is not null").count()
-    assert Window is not None
