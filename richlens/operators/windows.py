@@ -19,22 +19,22 @@ def share_of_total(df: DataFrame, col: str, name: str = "pct", partition_by: Seq
                    small: bool = False) -> DataFrame:
     """Adds each row's percentage of the total of ``col`` (over ``partition_by`` groups).
 
-    For a whole-table total the total is computed as one aggregate row and
-    joined back with a broadcast, which is exact in size (one row), so the
-    rows keep their partitioning and never meet in one task.  ``small=True``
-    uses a window instead, for inputs known to be small such as one row per
-    sector.  With ``partition_by`` the totals per group are aggregated and
-    joined back on the group keys.
+    For a whole-table total the total is a scalar subquery: one aggregate
+    (combined map-side) whose single value is inlined into the projection, so
+    the rows keep their partitioning and never meet in one task.
+    ``small=True`` uses a window instead, for inputs known to be small such as
+    one row per sector.  With ``partition_by`` the totals per group are
+    aggregated and joined back on the group keys.
     """
     keys = list(partition_by)
     if small:
         w = Window.partitionBy(*keys) if keys else Window.partitionBy()
         return df.withColumn(name, percent_of(F.col(col), F.sum(col).over(w)))
+    if not keys:
+        total = df.agg(F.sum(col).cast("double")).scalar()
+        return df.withColumn(name, F.try_divide(F.col(col).cast("double") * 100, total))
     totals = df.groupBy(*keys).agg(F.sum(col).alias("_total"))
-    if keys:
-        joined = df.join(totals, on=keys, how="left")
-    else:
-        joined = df.crossJoin(F.broadcast(totals))
+    joined = df.join(totals, on=keys, how="left")
     return joined.withColumn(name, percent_of(F.col(col), F.col("_total"))).drop("_total")
 
 
