@@ -13,7 +13,8 @@ Jaccard similarity s the chance of becoming a candidate is
 6 rows.  Each candidate pair is verified with its exact Jaccard similarity, so
 no reported pair is below the threshold and the reported similarity is exact.
 Candidates come from a join on (band, bucket) -- a shuffle by bucket -- rather
-than from comparing every pair of sets.
+than from comparing every pair of sets, and exact copies are collapsed before
+the search so that a set copied many times does not flood its buckets.
 """
 
 from __future__ import annotations
@@ -62,25 +63,52 @@ def jaccard(a: str, b: str) -> Column:
     return inter / union
 
 
-def near_duplicate_pairs(sets: DataFrame, id_col: str, items: str, threshold: float,
-                         bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS, min_items: int = 1) -> DataFrame:
-    """(id_a, id_b, similarity) with id_a < id_b for sets whose exact Jaccard
-    similarity is at least ``threshold``, found through LSH candidates.
-
-    ``sets`` has one row per id with an array of distinct items; sets with
-    fewer than ``min_items`` items take no part.  The size rule is applied on
-    the signature aggregate, so the item arrays are never built twice to filter.
-    """
-    members = sets.select(F.col(id_col).alias("id"), F.explode(F.col(items)).alias("item"))
+def similar_set_pairs(sets: DataFrame, threshold: float, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS,
+                      min_items: int = 1) -> DataFrame:
+    """(id_a, id_b, similarity), id_a < id_b, for distinct sets (id, items) whose
+    exact Jaccard similarity is at least ``threshold``, found through LSH
+    candidates and verified exactly."""
+    members = sets.select("id", F.explode(F.col("items")).alias("item"))
     signed = minhash_signatures(members, "id", "item", bands * rows, min_items)
     buckets = signed.select("id", F.posexplode(band_buckets(F.col("sig"), bands, rows)).alias("band", "bucket"))
     left = buckets.select(F.col("id").alias("id_a"), "band", "bucket")
     right = buckets.select(F.col("id").alias("id_b"), "band", "bucket")
     candidates = left.join(right, on=["band", "bucket"]).where(F.col("id_a") < F.col("id_b")) \
         .select("id_a", "id_b").distinct()
-    whole = sets.select(F.col(id_col).alias("id"), F.col(items).alias("items"))
-    items_a = whole.select(F.col("id").alias("id_a"), F.col("items").alias("items_a"))
-    items_b = whole.select(F.col("id").alias("id_b"), F.col("items").alias("items_b"))
+    items_a = sets.select(F.col("id").alias("id_a"), F.col("items").alias("items_a"))
+    items_b = sets.select(F.col("id").alias("id_b"), F.col("items").alias("items_b"))
     scored = candidates.join(items_a, on="id_a").join(items_b, on="id_b") \
         .select("id_a", "id_b", jaccard("items_a", "items_b").alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
+
+
+def near_duplicate_pairs(sets: DataFrame, id_col: str, items: str, threshold: float,
+                         bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS, min_items: int = 1) -> DataFrame:
+    """(id_a, id_b, similarity) with id_a < id_b for sets whose exact Jaccard
+    similarity is at least ``threshold``.
+
+    ``sets`` has one row per id with an array of distinct items; sets with
+    fewer than ``min_items`` items take no part.  Exact copies are collapsed
+    first: ids are grouped by their sorted item array (a map-side combined
+    aggregate), and the search and verification run on one representative per
+    distinct set.  Pairs are then expanded to the ids behind each pair of
+    representatives, and ids sharing one set pair up with similarity 1.0, so
+    the work beyond the required output grows with the distinct sets, however
+    many copies one set has.
+    """
+    canon = sets.select(F.col(id_col).alias("id"),
+                        F.coalesce(F.array_sort(F.col(items)), F.array().cast("array<string>")).alias("items"))
+    groups = canon.groupBy("items").agg(F.min("id").alias("rep"), F.max(F.size("items")).alias("n_items")) \
+        .where(F.col("n_items") >= min_items)
+    copies = canon.join(groups.select("items", "rep"), on="items").select("id", "rep")
+    distinct_sets = groups.select(F.col("rep").alias("id"), "items")
+    rep_pairs = similar_set_pairs(distinct_sets, threshold, bands, rows)
+    side_a = copies.select(F.col("rep").alias("id_a"), F.col("id").alias("x"))
+    side_b = copies.select(F.col("rep").alias("id_b"), F.col("id").alias("y"))
+    across = rep_pairs.join(side_a, on="id_a").join(side_b, on="id_b") \
+        .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
+    first = copies.select("rep", F.col("id").alias("id_a"))
+    second = copies.select("rep", F.col("id").alias("id_b"))
+    within = first.join(second, on="rep").where(F.col("id_a") < F.col("id_b")) \
+        .select("id_a", "id_b", F.lit(1.0).alias("similarity"))
+    return across.unionByName(within)

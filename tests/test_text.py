@@ -72,3 +72,14 @@ def test_near_duplicates_against_all_pairs(spark, odd):
     assert sum(p in got for p in high) >= 0.95 * len(high)
     for p, s in got.items():
         assert p in truth and abs(s - truth[p]) <= 0.06 * truth[p]
+
+
+def test_near_duplicates_with_many_copies(spark):
+    # made-up notes: five copies of one text, one near copy, one unrelated and one short note
+    base = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+    rows = [(i, base) for i in range(1, 6)] + [(6, base + " nu"), (7, "one two three four five six"), (8, "too short")]
+    notes = spark.createDataFrame(rows, "note_id bigint, body string")
+    got = {(r["note_id_a"], r["note_id_b"]): round(r["similarity"], 6) for r in text.near_duplicate_notes_of(notes).collect()}
+    expected = {(a, b): 1.0 for a in range(1, 6) for b in range(a + 1, 6)}
+    expected.update({(a, 6): round(12 / 13, 6) for a in range(1, 6)})
+    assert got == expected
