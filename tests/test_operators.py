@@ -13,7 +13,7 @@ from richlens.functions.csv import csv_fields, plain_fields
 from richlens.functions.numbers import age_band, parse_number
 from richlens.functions.text import decode_spaces, encode_spaces, strip_quoted_commas, words
 from richlens.operators import aggregates, cleaning, windows
-from richlens.plans import people, raw_lines, text
+from richlens.plans import feed, people, raw_lines, text
 from richlens.sources.lines import read_lines, read_people_csv
 from richlens.sources.reports import read_counts, read_sector_summary
 from richlens.sources.sinks import format_country_report, format_sector_summary_report, write_key_value
@@ -240,3 +240,13 @@ def test_share_windows_only_see_summaries(spark, sf):
     plan = _plan(df)
     assert "Window" not in plan
     assert df.count() == spark.read.parquet(f"{sf}/rich_list.parquet").where("final_worth is not null").count()
+
+
+def test_scans_read_only_needed_columns_with_pushed_filters(spark, sf):
+    plan = _plan(people.sector_summary(spark, sf))
+    read_schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
+    assert read_schema.startswith("ReadSchema: struct<final_worth:bigint,category:string,person_name:string>")
+    assert "PushedFilters: [IsNotNull(category), Not(EqualTo(category,))" in plan
+    feed_plan = _plan(feed.latest_worth(spark, sf))
+    assert "PushedFilters: [IsNotNull(final_worth)]" in feed_plan
+    assert "ingested_at" not in feed_plan[feed_plan.index("ReadSchema: "):].split("\n")[0]
