@@ -241,3 +241,24 @@ def test_sector_share_resume(spark, odd):
             pct = None if grand == 0 else total * 100.0 / grand
             want.append((run, idx, c, pct, cnt, total, mean, top))
     assert got == sorted(want)
+
+
+def test_quote_aware_split_agrees_with_python_csv(spark, odd):
+    import csv
+
+    from pyspark.sql import functions as F
+
+    from richlens.functions.csv import csv_fields, has_unclosed_quote
+    from richlens.functions.text import drop_final_cr
+
+    lines = spark.read.parquet(f"{odd}/rich_list_lines.parquet")
+    line = drop_final_cr(F.col("value"))
+    rows = lines.select(line.alias("line"), csv_fields(line).alias("f"), has_unclosed_quote(line).alias("open")).collect()
+    checked = 0
+    for r in rows:
+        if r["open"] or r["line"] == "":
+            continue
+        expected = [x if x != "" else None for x in next(csv.reader([r["line"]]))]
+        assert list(r["f"]) == expected, r["line"]
+        checked += 1
+    assert checked > 1000
