@@ -10,7 +10,7 @@ import pytest
 
 from richlens.plans import raw_lines, reports
 from tests import brute
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, normalise
 
 
 def _lines(spark, d):
@@ -262,3 +262,17 @@ def test_quote_aware_split_agrees_with_python_csv(spark, odd):
         assert list(r["f"]) == expected, r["line"]
         checked += 1
     assert checked > 1000
+
+
+def test_csv_file_reader_agrees_with_line_ingestion(spark, odd):
+    from richlens.sources.lines import classify_list_lines, read_people_csv
+
+    lines = spark.read.parquet(f"{odd}/rich_list_lines.parquet")
+    accepted = classify_list_lines(lines).where("outcome = 'accepted'").collect()
+    folder = tempfile.mkdtemp(prefix="richlens-csv-")
+    with open(os.path.join(folder, "people.csv"), "w", encoding="utf-8") as fh:
+        fh.write("".join(r["value"].rstrip("\r") + "\n" for r in accepted))
+    cols = ["person_id", "final_worth", "category", "person_name", "age", "country", "cpi_country"]
+    from_lines = normalise([tuple(r[c] for c in cols) for r in accepted])
+    from_files = normalise([tuple(r[c] for c in cols) for r in read_people_csv(spark, folder).collect()])
+    assert from_files == from_lines
