@@ -50,3 +50,20 @@ def test_words_and_whitespace_fields(spark, lines):
         line = lines[r["i"]]
         assert list(r["w"]) == re.findall(r"[^ \t\n\r\f]+", line), repr(line)
         assert list(r["ws"]) == brute.java_split_ws(line), repr(line)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(min_value=0, max_value=10_000), batches=st.integers(min_value=1, max_value=7))
+def test_merged_batches_equal_one_pass(spark, odd, seed, batches):
+    from pyspark.sql import functions as F
+
+    from richlens.plans import people
+    from tests.conftest import normalise
+
+    rows = spark.read.parquet(f"{odd}/rich_list.parquet")
+    split = rows.withColumn("batch", F.pmod(F.xxhash64(F.lit(seed), "person_id", "final_worth", "person_name"),
+                                            F.lit(batches)))
+    sectors = people.merge_sector_summaries_of(people.sector_summary_of(split, keys=["batch", "category"], mergeable=True))
+    assert normalise(map(tuple, sectors.collect())) == normalise(map(tuple, people.sector_summary_of(rows).collect()))
+    countries = people.merge_country_summaries_of(people.country_partials_of(split, ["batch", "country"]))
+    assert normalise(map(tuple, countries.collect())) == normalise(map(tuple, people.country_summary_of(rows).collect()))
