@@ -255,3 +255,46 @@ def age_band_resume(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or new_output_dir(spark, "age_band_resume")
     write_key_value(bands, out, key="age_band", value="n", group="run")
     return bands
+
+
+SAVED_FIELDS_SQL = """
+SELECT folder, file_name, line_no,
+       regexp_replace(file_name, '/[^/]*$', '') AS run,
+       CASE WHEN v = '' THEN [''] ELSE regexp_split_to_array(v, '\\s+') END AS f
+FROM (SELECT *, regexp_replace(regexp_replace(value, '\\r$', ''), '\\s+$', '') AS v FROM report_lines)
+"""
+
+READ_SAVED_COUNTS_SQL = f"""
+SELECT file_name, line_no, TRY_CAST(f[1] AS INTEGER) AS key, TRY_CAST(f[2] AS BIGINT) AS n
+FROM ({SAVED_FIELDS_SQL}) WHERE folder = 'age_counts' AND len(f) = 2
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+  AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+"""
+
+READ_SAVED_SECTOR_SUMMARY_SQL = f"""
+SELECT file_name, line_no, replace(f[1], '_', ' ') AS category, TRY_CAST(f[3] AS BIGINT) AS n,
+       TRY_CAST(f[4] AS BIGINT) AS total_worth, CAST(f[5] AS DOUBLE) AS avg_worth, replace(f[6], '_', ' ') AS top_person
+FROM ({SAVED_FIELDS_SQL}) WHERE folder = 'sector_summary' AND len(f) = 6
+  AND regexp_full_match(f[3], '[+-]?[0-9]+') AND regexp_full_match(f[4], '[+-]?[0-9]+')
+  AND regexp_full_match(f[5], '[+-]?[0-9]+(\\.[0-9]+)?')
+  AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+"""
+
+AGE_BAND_RESUME_SQL = f"""
+WITH c AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS run, key, n FROM ({READ_SAVED_COUNTS_SQL}))
+SELECT run, CASE WHEN key BETWEEN 15 AND 104
+                 THEN CAST(15 + 10 * ((key - 15) // 10) AS VARCHAR) || '-' || CAST(24 + 10 * ((key - 15) // 10) AS VARCHAR)
+                 ELSE 'Unknown' END AS age_band, sum(n)::BIGINT AS n
+FROM c GROUP BY 1, 2
+"""
+
+SECTOR_SHARE_RESUME_SQL = f"""
+WITH s AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS run, * FROM ({READ_SAVED_SECTOR_SUMMARY_SQL}))
+SELECT run,
+       (row_number() OVER (PARTITION BY run ORDER BY category DESC, file_name, line_no) - 1)::INTEGER AS idx,
+       category,
+       CASE WHEN sum(total_worth) OVER (PARTITION BY run) <> 0
+            THEN total_worth::DOUBLE * 100 / (sum(total_worth) OVER (PARTITION BY run))::DOUBLE END AS pct,
+       n, total_worth, avg_worth, top_person
+FROM s
+"""

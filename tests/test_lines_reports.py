@@ -276,3 +276,13 @@ def test_csv_file_reader_agrees_with_line_ingestion(spark, odd):
     from_lines = normalise([tuple(r[c] for c in cols) for r in accepted])
     from_files = normalise([tuple(r[c] for c in cols) for r in read_people_csv(spark, folder).collect()])
     assert from_files == from_lines
+
+
+@pytest.mark.parametrize("job,sql", [
+    (reports.read_saved_counts, reports.READ_SAVED_COUNTS_SQL),
+    (reports.read_saved_sector_summary, reports.READ_SAVED_SECTOR_SUMMARY_SQL),
+    (reports.age_band_resume, reports.AGE_BAND_RESUME_SQL),
+    (reports.sector_share_resume, reports.SECTOR_SHARE_RESUME_SQL),
+], ids=["read_saved_counts", "read_saved_sector_summary", "age_band_resume", "sector_share_resume"])
+def test_saved_report_jobs_match_sql(spark, odd, job, sql):
+    assert_same(job(spark, odd), duck(odd), sql)

@@ -11,7 +11,7 @@ import pytest
 
 from richlens.plans import feed, people, raw_lines, text
 from richlens.streaming import jobs
-from tests.conftest import normalise
+from tests.conftest import assert_same, duck, normalise
 
 
 def _rows(df):
@@ -78,3 +78,15 @@ def test_bounded_dedupe_state_keeps_each_message_once(spark, odd):
     assert len(ids) == len(set(ids))
     assert set(ids) == {r["update_id"] for r in feed.dedupe_worth_updates_of(
         spark.read.parquet(f"{odd}/worth_updates.parquet")).select("update_id").collect()}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.stream_word_count, text.WORD_COUNT_SQL),
+    (jobs.stream_sector_summary, people.SECTOR_SUMMARY_SQL),
+    (jobs.stream_country_summary, people.COUNTRY_SUMMARY_SQL),
+    (jobs.stream_dedupe_updates, feed.DEDUPE_WORTH_UPDATES_SQL),
+    (jobs.stream_latest_worth, feed.LATEST_WORTH_SQL),
+    (jobs.stream_late_alerts, feed.LATE_UPDATES_SQL),
+], ids=["word_count", "sector_summary", "country_summary", "dedupe", "latest_worth", "late_alerts"])
+def test_final_stream_results_match_sql(spark, odd, job, sql):
+    assert_same(job(spark, odd), duck(odd), sql)
