@@ -106,3 +106,53 @@ def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """The quarantine of raw list lines that cannot be parsed, with the reason for each."""
     out = out_dir or new_output_dir(spark, "rejected_lines")
     return rejected_rows(spark, ingest_list_lines(_lines(spark, tables_dir), out))
+
+
+# The raw lines parsed in DuckDB SQL: final CR dropped, fields split at commas
+# outside double quotes (a field is a run of characters other than comma and
+# quote, or quoted spans, an unclosed one running to the line end), enclosing
+# quotes removed, doubled quotes made one, empty fields null.
+_FIELD = '(?:^|,)((?:[^,"]|"[^"]*(?:"|$))*)'
+_UNQUOTE = """NULLIF(CASE WHEN x LIKE '"%' THEN replace(CASE WHEN length(x) >= 2 AND x LIKE '%"'
+                    AND (length(x) - length(replace(x, '"', ''))) % 2 = 0 THEN x[2:length(x) - 1] ELSE x[2:] END, '""', '"')
+               ELSE x END, '')"""
+PARSED_LINES_SQL = f"""
+SELECT file_name, line_no, value, line,
+       list_transform(regexp_extract_all(line, '{_FIELD}', 1), lambda x: {_UNQUOTE}) AS f,
+       (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS open
+FROM (SELECT *, regexp_replace(value, '\\r$', '') AS line FROM rich_list_lines)
+WHERE line <> ''
+"""
+
+_INT = "regexp_full_match({x}, ' *[+-]?[0-9]+ *')"
+_DEC = "regexp_full_match({x}, ' *[+-]?[0-9]+(\\.[0-9]+)? *')"
+
+CLASSIFIED_LINES_SQL = f"""
+SELECT *,
+       CASE WHEN open THEN 'unclosed_quote' WHEN len(f) < 25 THEN 'short_line'
+            WHEN NOT ((f[1] IS NULL OR ({_INT.format(x='f[1]')} AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL))
+                  AND (f[2] IS NULL OR ({_INT.format(x='f[2]')} AND TRY_CAST(trim(f[2]) AS BIGINT) IS NOT NULL))
+                  AND (f[5] IS NULL OR ({_INT.format(x='f[5]')} AND TRY_CAST(trim(f[5]) AS INTEGER) IS NOT NULL))
+                  AND (f[25] IS NULL OR ({_DEC.format(x='f[25]')} AND TRY_CAST(trim(f[25]) AS DOUBLE) IS NOT NULL)))
+            THEN 'bad_number' END AS reason
+FROM ({PARSED_LINES_SQL})
+WHERE f[2] IS DISTINCT FROM 'finalWorth'
+"""
+
+INGEST_RICH_LIST_CSV_SQL = f"""
+SELECT file_name, line_no, TRY_CAST(trim(f[1]) AS BIGINT) AS person_id, TRY_CAST(trim(f[2]) AS BIGINT) AS final_worth,
+       f[3] AS category, f[4] AS person_name, TRY_CAST(trim(f[5]) AS INTEGER) AS age, f[6] AS country,
+       TRY_CAST(trim(f[25]) AS DOUBLE) AS cpi_country
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT file_name, line_no, value, reason FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+STRIP_QUOTED_COMMAS_SQL = """
+SELECT file_name, line_no,
+       array_to_string(list_transform(string_split(value, '"'),
+                                      lambda p, i: CASE WHEN i % 2 = 0 THEN replace(p, ',', '') ELSE p END), '"') AS cleaned
+FROM rich_list_lines
+"""

@@ -298,3 +298,51 @@ SELECT run,
        n, total_worth, avg_worth, top_person
 FROM s
 """
+
+
+CATEGORY_COUNT_REPORT_SQL = f"""
+SELECT f[3] AS key, CAST(count(*) AS VARCHAR) AS value FROM ({raw_lines.PARSED_LINES_SQL})
+WHERE f[3] IS NOT NULL AND f[3] <> 'category' GROUP BY f[3]
+"""
+
+COUNTRY_REPORT_SQL = f"""
+WITH r AS (SELECT file_name, line_no, f[6] AS country,
+                  CASE WHEN regexp_full_match(f[2], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS worth,
+                  CASE WHEN regexp_full_match(f[25], ' *[+-]?[0-9]+(\\.[0-9]+)? *') THEN TRY_CAST(trim(f[25]) AS DOUBLE) END AS cpi
+           FROM ({raw_lines.PARSED_LINES_SQL}) WHERE f[6] IS NOT NULL AND f[6] <> 'country')
+SELECT country AS key,
+       CAST(arg_min(coalesce(cpi, 0.0), (file_name, line_no)) AS VARCHAR) || ' ' ||
+       CAST(coalesce(sum(worth), 0) AS VARCHAR) || ' ' || CAST(count(*) AS VARCHAR) AS value
+FROM r GROUP BY country
+"""
+
+_AGES_SQL = f"""
+SELECT CASE WHEN regexp_full_match(f[5], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[5]) AS INTEGER) END AS age
+FROM ({raw_lines.PARSED_LINES_SQL}) WHERE f[5] IS DISTINCT FROM 'age'
+"""
+
+AGE_COUNT_REPORT_SQL = f"""
+SELECT CAST(age AS VARCHAR) AS key, CAST(count(*) AS VARCHAR) AS value FROM ({_AGES_SQL}) WHERE age IS NOT NULL GROUP BY age
+"""
+
+AGE_BAND_REPORT_SQL = f"""
+SELECT CASE WHEN age BETWEEN 15 AND 104
+            THEN CAST(15 + 10 * ((age - 15) // 10) AS VARCHAR) || '-' || CAST(24 + 10 * ((age - 15) // 10) AS VARCHAR)
+            ELSE 'Unknown' END AS key, CAST(count(*) AS VARCHAR) AS value
+FROM ({_AGES_SQL}) WHERE age IS NOT NULL GROUP BY 1
+"""
+
+SECTOR_SUMMARY_REPORT_SQL = f"""
+WITH r AS (SELECT f[3] AS category, f[4] AS person_name,
+                  CASE WHEN regexp_full_match(f[2], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS worth
+           FROM ({raw_lines.PARSED_LINES_SQL})
+           WHERE f[2] IS DISTINCT FROM 'finalWorth' AND f[3] IS DISTINCT FROM 'category' AND f[4] IS DISTINCT FROM 'personName'),
+s AS (SELECT category, count(*) AS n, sum(worth)::BIGINT AS total,
+             arg_min(person_name, (-worth, person_name)) FILTER (WHERE worth > 0) AS top
+      FROM r WHERE worth IS NOT NULL AND category IS NOT NULL AND person_name IS NOT NULL GROUP BY category)
+SELECT regexp_replace(category, '[ \\t\\n\\x0B\\f\\r]', '_', 'g') AS key,
+       '   0.0%   ' || CAST(n AS VARCHAR) || '   ' || CAST(total AS VARCHAR) || '   '
+       || CAST(CAST(total // n AS DOUBLE) AS VARCHAR) || '   '
+       || coalesce(regexp_replace(top, '[ \\t\\n\\x0B\\f\\r]', '_', 'g'), '') AS value
+FROM s
+"""

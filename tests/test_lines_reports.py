@@ -286,3 +286,18 @@ def test_csv_file_reader_agrees_with_line_ingestion(spark, odd):
 ], ids=["read_saved_counts", "read_saved_sector_summary", "age_band_resume", "sector_share_resume"])
 def test_saved_report_jobs_match_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (raw_lines.ingest_rich_list_csv, raw_lines.INGEST_RICH_LIST_CSV_SQL),
+    (raw_lines.strip_quoted_commas, raw_lines.STRIP_QUOTED_COMMAS_SQL),
+    (raw_lines.rejected_lines, raw_lines.REJECTED_LINES_SQL),
+    (reports.category_count_report, reports.CATEGORY_COUNT_REPORT_SQL),
+    (reports.country_report, reports.COUNTRY_REPORT_SQL),
+    (reports.age_count_report, reports.AGE_COUNT_REPORT_SQL),
+    (reports.age_band_report, reports.AGE_BAND_REPORT_SQL),
+    (reports.sector_summary_report, reports.SECTOR_SUMMARY_REPORT_SQL),
+], ids=["ingest", "strip_quoted_commas", "rejected", "category_report", "country_report", "age_report", "band_report", "summary_report"])
+def test_line_jobs_match_sql(spark, odd, job, sql):
+    df = job(spark, odd) if job is raw_lines.strip_quoted_commas else job(spark, odd, out_dir=_out())
+    assert_same(df, duck(odd), sql)
