@@ -191,3 +191,20 @@ def person_identity_clusters_of(people: DataFrame) -> DataFrame:
 def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolves persons listed under several ids into one identity cluster each."""
     return person_identity_clusters_of(_list(spark, tables_dir))
+
+
+PERSON_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE k AS (
+  SELECT person_id, birth_date,
+         trim(regexp_replace(lower(nfc_normalize(person_name)),
+                             '[\\s\\x{1c}-\\x{1f}\\x{a0}\\x{2000}-\\x{200a}\\x{202f}\\x{205f}\\x{3000}\\x{1680}\\x{85}\\x{2028}\\x{2029}]+',
+                             ' ', 'g')) AS k
+  FROM rich_list WHERE birth_date IS NOT NULL AND person_name IS NOT NULL),
+g AS (SELECT k, birth_date, min(person_id) AS root FROM k WHERE k <> '' GROUP BY k, birth_date),
+e AS (SELECT DISTINCT k.person_id AS a, g.root AS b FROM k JOIN g USING (k, birth_date) WHERE k.person_id <> g.root),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+walk(node, comp) AS (SELECT DISTINCT person_id, person_id FROM rich_list
+                     UNION SELECT u.b, walk.comp FROM walk JOIN u ON u.a = walk.node),
+c AS (SELECT node AS person_id, min(comp) AS cluster_id FROM walk GROUP BY node)
+SELECT person_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""

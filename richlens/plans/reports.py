@@ -346,3 +346,16 @@ SELECT regexp_replace(category, '[ \\t\\n\\x0B\\f\\r]', '_', 'g') AS key,
        || coalesce(regexp_replace(top, '[ \\t\\n\\x0B\\f\\r]', '_', 'g'), '') AS value
 FROM s
 """
+
+SECTOR_SHARE_REPORT_SQL = f"""
+WITH s AS ({SECTOR_SUMMARY_REPORT_SQL}),
+d AS (SELECT replace(key, '_', ' ') AS category, string_split(value, '   ') AS v FROM s),
+t AS (SELECT category, CAST(v[3] AS BIGINT) AS n, CAST(v[4] AS BIGINT) AS total, v[5] AS mean,
+             replace(v[6], '_', ' ') AS top FROM d),
+r AS (SELECT *, row_number() OVER (ORDER BY category DESC) - 1 AS idx,
+             CASE WHEN sum(total) OVER () <> 0 THEN total::DOUBLE * 100 / (sum(total) OVER ())::DOUBLE END AS pct FROM t)
+SELECT CAST(idx AS VARCHAR) AS key,
+       category || '   ' || coalesce(CAST(pct AS VARCHAR) || '%', '') || '   ' || CAST(n AS VARCHAR) || '   '
+       || CAST(total AS VARCHAR) || '   ' || mean || '   ' || top AS value
+FROM r
+"""

@@ -297,7 +297,9 @@ def test_saved_report_jobs_match_sql(spark, odd, job, sql):
     (reports.age_count_report, reports.AGE_COUNT_REPORT_SQL),
     (reports.age_band_report, reports.AGE_BAND_REPORT_SQL),
     (reports.sector_summary_report, reports.SECTOR_SUMMARY_REPORT_SQL),
-], ids=["ingest", "strip_quoted_commas", "rejected", "category_report", "country_report", "age_report", "band_report", "summary_report"])
+    (reports.sector_share_report, reports.SECTOR_SHARE_REPORT_SQL),
+], ids=["ingest", "strip_quoted_commas", "rejected", "category_report", "country_report", "age_report", "band_report",
+        "summary_report", "share_report"])
 def test_line_jobs_match_sql(spark, odd, job, sql):
     df = job(spark, odd) if job is raw_lines.strip_quoted_commas else job(spark, odd, out_dir=_out())
     assert_same(df, duck(odd), sql)

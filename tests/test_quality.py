@@ -16,6 +16,7 @@ CASES = [
     (quality.country_cpi_conflicts, quality.COUNTRY_CPI_CONFLICTS_SQL),
     (quality.missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
     (quality.category_spelling_variants, quality.CATEGORY_SPELLING_VARIANTS_SQL),
+    (quality.person_identity_clusters, quality.PERSON_IDENTITY_CLUSTERS_SQL),
 ]
 
 
