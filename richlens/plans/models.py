@@ -189,3 +189,18 @@ def worth_forecast_of_closes(closes: DataFrame, window_days: int = 14) -> DataFr
     return fit.select("person_id", F.col("last.day").alias("last_day"), F.col("last.final_worth").alias("last_close"),
                       F.date_add(F.col("last.day"), 1).alias("forecast_day"), F.col("level").alias("forecast_worth"),
                       "trend_per_day", "n_closes")
+
+
+WORTH_FORECAST_SQL = """
+WITH c AS (SELECT person_id, CAST(timezone('UTC', observed_at) AS DATE) AS day,
+                  arg_max(final_worth, (observed_at, update_id)) AS final_worth
+           FROM worth_updates WHERE final_worth IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT person_id, max(day) AS last_day, arg_max(final_worth, day) AS last_close FROM c GROUP BY person_id),
+r AS (SELECT c.*, l.last_day, l.last_close FROM c JOIN l USING (person_id) WHERE c.day > l.last_day - INTERVAL 14 DAY)
+SELECT person_id, any_value(last_day) AS last_day, any_value(last_close) AS last_close,
+       CAST(any_value(last_day) + INTERVAL 1 DAY AS DATE) AS forecast_day, avg(final_worth) AS forecast_worth,
+       CASE WHEN count(*) >= 2
+            THEN regr_slope(final_worth::DOUBLE, date_diff('day', DATE '1970-01-01', day)::DOUBLE) END AS trend_per_day,
+       count(*)::BIGINT AS n_closes
+FROM r GROUP BY person_id
+"""

@@ -85,3 +85,8 @@ def test_forecast_backtest_matches_last_close_or_better(spark):
     sf = data_dir("sf0.1")
     row = models.worth_forecast_backtest(spark, sf).first()
     assert row["n"] > 100 and row["mae_forecast"] <= row["mae_last"]
+
+
+def test_forecast_matches_sql(spark, odd):
+    from tests.conftest import assert_same
+    assert_same(models.worth_forecast(spark, odd), duck(odd), models.WORTH_FORECAST_SQL, digits=6)
