@@ -100,19 +100,20 @@ def apply_worth_updates_of(people: DataFrame, feed: DataFrame) -> DataFrame:
     return updated.drop("_w", "_at")
 
 
-def apply_worth_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upserts the feed's newest worth into a stored copy of the list and returns that table.
-
-    The stored table holds person_id, recorded_at, final_worth and worth_as_of;
-    each application writes a new version of it.
+def apply_worth_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        stored_list: str | None = None) -> DataFrame:
+    """Upserts the feed's newest worth into the stored list and writes the new version.
+
+    The stored list is the Parquet table at ``stored_list`` (a version written
+    by an earlier run, with worth_as_of) or, by default, the published list.
+    The merged version holds person_id, recorded_at, final_worth and
+    worth_as_of and is written to a new folder; the stored table is only read.
     """
     out = out_dir or new_output_dir(spark, "apply_worth_updates")
-    people = read_table(spark, tables_dir, RICH_LIST).select("person_id", "recorded_at", "final_worth")
-    stored = f"{out}/list-v0"
-    write_table(people.withColumn("worth_as_of", F.col("recorded_at")), stored)
-    merged = apply_worth_updates_of(spark.read.parquet(stored), _feed(spark, tables_dir))
-    write_table(merged.select("person_id", "recorded_at", "final_worth", "worth_as_of"), f"{out}/list-v1")
-    return spark.read.parquet(f"{out}/list-v1")
+    stored = spark.read.parquet(stored_list) if stored_list else read_table(spark, tables_dir, RICH_LIST)
+    merged = apply_worth_updates_of(stored, _feed(spark, tables_dir))
+    write_table(merged.select("person_id", "recorded_at", "final_worth", "worth_as_of"), out)
+    return spark.read.parquet(out)
 
 
 APPLY_WORTH_UPDATES_SQL = f"""
@@ -164,15 +165,19 @@ def apply_list_corrections_of(people: DataFrame, corrections: DataFrame) -> Data
     return kept.unionByName(upserts)
 
 
-def apply_list_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Applies post-publication corrections to a stored copy of the list as one
-    merge (update, insert, delete) and returns the new version of the table."""
+def apply_list_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           stored_list: str | None = None) -> DataFrame:
+    """Applies post-publication corrections to the stored list as one merge
+    (update, insert, delete) and writes the new version.
+
+    The stored list is the Parquet table at ``stored_list`` (a version written
+    by an earlier run) or, by default, the published list; it is only read.
+    """
     out = out_dir or new_output_dir(spark, "apply_list_corrections")
-    stored = f"{out}/list-v0"
-    write_table(read_table(spark, tables_dir, RICH_LIST).select(*CORRECTED_COLUMNS), stored)
-    merged = apply_list_corrections_of(spark.read.parquet(stored), read_table(spark, tables_dir, LIST_CORRECTIONS))
-    write_table(merged, f"{out}/list-v1")
-    return spark.read.parquet(f"{out}/list-v1")
+    stored = spark.read.parquet(stored_list) if stored_list else read_table(spark, tables_dir, RICH_LIST)
+    merged = apply_list_corrections_of(stored.select(*CORRECTED_COLUMNS), read_table(spark, tables_dir, LIST_CORRECTIONS))
+    write_table(merged, out)
+    return spark.read.parquet(out)
 
 
 APPLY_LIST_CORRECTIONS_SQL = """

@@ -60,3 +60,15 @@ def test_intervals_across_hour_buckets(spark):
                                      "feed string, ingested_at timestamp")
     got = sorted(tuple(r) for r in feed.worth_history_intervals_of(df).collect())
     assert got == sorted([(7, 5, t(0, 10), t(3, 0)), (7, 8, t(3, 0), t(7, 0)), (7, 5, t(7, 0), None)])
+
+
+def test_merging_into_a_stored_version_is_stable(spark, odd):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="richlens-merge-")
+    first = feed.apply_worth_updates(spark, odd, out_dir=os.path.join(root, "v1"))
+    second = feed.apply_worth_updates(spark, odd, out_dir=os.path.join(root, "v2"), stored_list=os.path.join(root, "v1"))
+    assert normalise(map(tuple, first.collect())) == normalise(map(tuple, second.collect()))
+    c1 = feed.apply_list_corrections(spark, odd, out_dir=os.path.join(root, "c1"))
+    c2 = feed.apply_list_corrections(spark, odd, out_dir=os.path.join(root, "c2"), stored_list=os.path.join(root, "c1"))
+    assert normalise(map(tuple, c1.drop("origin").collect())) == normalise(map(tuple, c2.drop("origin").collect()))
