@@ -90,3 +90,10 @@ def test_bounded_dedupe_state_keeps_each_message_once(spark, odd):
 ], ids=["word_count", "sector_summary", "country_summary", "dedupe", "latest_worth", "late_alerts"])
 def test_final_stream_results_match_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_tables_stored_as_folders_stream_too(spark, odd):
+    folder = tempfile.mkdtemp(prefix="richlens-folder-")
+    spark.read.parquet(f"{odd}/rich_list.parquet").repartition(3).write.parquet(os.path.join(folder, "rich_list.parquet"))
+    got = jobs.stream_sector_summary(spark, folder, max_files_per_trigger=1)
+    assert _rows(got) == _rows(people.sector_summary(spark, odd))
