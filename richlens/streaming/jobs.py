@@ -154,7 +154,9 @@ def stream_latest_worth(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def stream_ingest_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Parses newly landed raw list lines into the typed people table
-    (``outcome=accepted``) and a quarantine (``outcome=rejected``)."""
+    (``outcome=accepted``) and a quarantine (``outcome=rejected``); skipped
+    blank and header lines land under their own outcomes, so no filter re-runs
+    the parse."""
     def body(out: str) -> DataFrame:
         lines = table_stream(spark, tables_dir, RICH_LIST_LINES, max_files_per_trigger)
         run_append(classify_list_lines(lines), out, partition_by=["outcome"])
