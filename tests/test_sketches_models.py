@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 from collections import defaultdict
 
@@ -12,7 +14,9 @@ from richlens.plans import models, sketches
 from tests.conftest import data_dir, duck
 
 
-def test_distinct_persons_within_five_percent(spark, odd):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_distinct_persons_within_five_percent(spark, tables):
+    odd = data_dir(tables)
     exact = dict(duck(odd).execute(
         "SELECT country, count(DISTINCT person_id) FROM rich_list WHERE country <> '' GROUP BY country").fetchall())
     got = {r["country"]: r["approx_persons"] for r in sketches.approx_distinct_persons_by_country(spark, odd).collect()}
@@ -20,7 +24,9 @@ def test_distinct_persons_within_five_percent(spark, odd):
     assert all(abs(got[c] - n) <= 0.05 * n for c, n in exact.items())
 
 
-def test_quantiles_are_within_rank_bounds(spark, sf):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quantiles_are_within_rank_bounds(spark, tables):
+    sf = data_dir(tables)
     values = defaultdict(list)
     for c, w in duck(sf).execute(
             "SELECT category, final_worth FROM rich_list WHERE category <> '' AND final_worth IS NOT NULL").fetchall():

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 import re
 
 from pyspark.sql import functions as F
 
 from richlens.plans import text
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, data_dir, duck
 
 WORD = re.compile(r"[^ \t\n\r\f]+")
 
@@ -30,7 +32,9 @@ def test_word_rules(spark):
     assert toks[0] == (1, 0, "a\x0bb") and toks[-1] == (1, 6, "cafe\u0301")
 
 
-def test_approx_top_words_within_bounds(spark, sf):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approx_top_words_within_bounds(spark, tables):
+    sf = data_dir(tables)
     exact = {w: n for w, n in duck(sf).execute(text.WORD_COUNT_SQL).fetchall()}
     total = sum(exact.values())
     got = {r["word"]: r["approx_n"] for r in text.approx_top_words(spark, sf).collect()}
@@ -41,7 +45,9 @@ def test_approx_top_words_within_bounds(spark, sf):
     assert all(w in got for w, n in exact.items() if n > hundredth + 0.001 * total)
 
 
-def test_approx_distinct_words_within_five_percent(spark, sf):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approx_distinct_words_within_five_percent(spark, tables):
+    sf = data_dir(tables)
     sql = f"""SELECT lang, count(DISTINCT w) FROM (SELECT lang, unnest(regexp_extract_all(body, '{text.WORD_PATTERN}')) AS w
               FROM bio_notes) GROUP BY lang"""
     exact = dict(duck(sf).execute(sql).fetchall())
