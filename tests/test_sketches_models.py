@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
-
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

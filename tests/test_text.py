@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import pytest
-
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from richlens.plans import text
