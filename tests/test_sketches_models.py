@@ -95,3 +95,15 @@ def test_forecast_backtest_matches_last_close_or_better(spark):
 def test_forecast_matches_sql(spark, odd):
     from tests.conftest import assert_same
     assert_same(models.worth_forecast(spark, odd), duck(odd), models.WORTH_FORECAST_SQL, digits=6)
+
+
+def test_models_score_every_person_and_note_on_odd_rows(spark, odd):
+    people = spark.read.parquet(f"{odd}/rich_list.parquet")
+    notes = spark.read.parquet(f"{odd}/bio_notes.parquet")
+    scored = models.self_made_classifier(spark, odd)
+    assert scored.count() == people.select("person_id").distinct().count()
+    assert scored.where((F.col("p_self_made") < 0) | (F.col("p_self_made") > 1)).count() == 0
+    predicted = models.sector_from_bio(spark, odd)
+    with_body = notes.where(F.col("body").isNotNull() & (F.col("body") != "")).select("note_id").distinct()
+    assert predicted.count() == with_body.count()
+    assert predicted.select("note_id").distinct().count() == predicted.count()
