@@ -201,7 +201,9 @@ def sector_share_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or new_output_dir(spark, "sector_share_report")
     summary = sector_summary_from_lines(_lines(spark, tables_dir))
     write_key_value(format_sector_summary_report(summary), f"{out}/summary")
-    shares = shares_of_summary(read_sector_summary(spark, f"{out}/summary"))
+    # Sectors whose names decode to the same text keep a fixed order.
+    tie = [F.col("n").desc(), F.col("total_worth").desc(), F.col("top_person")]
+    shares = shares_of_summary(read_sector_summary(spark, f"{out}/summary"), tie=tie)
     report = format_sector_share_report(shares)
     return _write_and_read(spark, report, f"{out}/shares", order=[F.col("_idx")])
 
