@@ -62,7 +62,7 @@ def self_made_pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["age_f", "age_missing", "log_worth", "age_sq"],
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, tol=1e-4)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -113,7 +113,7 @@ def sector_text_pipeline(top_words: int = 300) -> Pipeline:
     select = UnivariateFeatureSelector(featuresCol="tf", outputCol="features", labelCol="label",
                                        selectionMode="numTopFeatures")
     select.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(top_words)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1, tol=1e-4)
     return Pipeline(stages=[tokens, tf, labels, select, model])
 
 
