@@ -250,3 +250,13 @@ def test_scans_read_only_needed_columns_with_pushed_filters(spark, sf):
     feed_plan = _plan(feed.latest_worth(spark, sf))
     assert "PushedFilters: [IsNotNull(final_worth)]" in feed_plan
     assert "ingested_at" not in feed_plan[feed_plan.index("ReadSchema: "):].split("\n")[0]
+
+
+def test_one_row_per_key_operators(spark):
+    from richlens.operators.dedupe import distinct_by_key, first_row_per_key, latest_per_key
+    # made-up readings: key 1 has a tie on time broken by id, key 2 one row repeated
+    df = spark.createDataFrame([(1, 10, 5, "a"), (1, 10, 7, "b"), (1, 9, 9, "c"), (2, 3, 1, "d"), (2, 3, 1, "d")],
+                               "k int, t int, id int, v string")
+    assert _rows(latest_per_key(df, ["k"], ["t", "id"])) == [(1, 10, 7, "b"), (2, 3, 1, "d")]
+    assert _rows(first_row_per_key(df, ["k"], [F.col("t"), F.col("id")])) == [(1, 9, 9, "c"), (2, 3, 1, "d")]
+    assert _rows(distinct_by_key(df, ["k", "id"])) == [(1, 9, 9, "c"), (1, 10, 5, "a"), (1, 10, 7, "b"), (2, 3, 1, "d")]
