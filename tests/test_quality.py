@@ -86,3 +86,12 @@ def test_profile_has_a_row_per_column(spark, odd):
     prof = quality.missing_value_profile(spark, odd)
     assert prof.count() == 14
     assert prof.where(F.col("column_name") == "person_id").first()["n_null"] == 0
+
+
+def test_components_settle_on_long_chains(spark):
+    from richlens.operators.components import connected_components
+    # a chain 1-2-...-60 given in scrambled order, plus a separate pair 100-101
+    edges = [(i + 1, i) for i in range(1, 60, 2)] + [(i, i + 1) for i in range(2, 60, 2)] + [(101, 100)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {**{n: 1 for n in range(1, 61)}, 100: 100, 101: 100}
