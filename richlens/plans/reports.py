@@ -77,18 +77,32 @@ def age_counts_from_lines(lines: DataFrame) -> DataFrame:
 def age_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts people per exact age from the raw CSV files and writes an age, tab, count report.
 
-    Lines whose age is present but not a number are written to ``rejects``
-    beside the report.
+    Each line is parsed once and staged under ``lines`` by outcome: counted
+    lines keep only their age, lines whose age is present but not a number
+    keep file_name, line_no and value as rejects (``age_report_rejects``),
+    headers and lines without an age are skipped.  The report is counted from
+    the staged ages.
     """
-    lines = _lines(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "age_count_report")
-    ages = _ages(lines)
-    ages.where(F.col("age_text").isNotNull() & (F.col("age_text") != "age") & F.col("age").isNull()) \
-        .select("file_name", "line_no", "value").write.parquet(f"{out}/rejects")
-    counts = age_counts_from_lines(lines)
+    ages = _ages(_lines(spark, tables_dir))
+    outcome = (F.when(F.col("age_text").isNull() | (F.col("age_text") == "age"), F.lit("skipped"))
+               .when(F.col("age").isNotNull(), F.lit("counted"))
+               .otherwise(F.lit("rejected")))
+    rejected = outcome == "rejected"
+    staged = ages.select(outcome.alias("outcome"), F.col("age"),
+                         *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "value")])
+    staged.write.partitionBy("outcome").parquet(f"{out}/lines")
+    counted = spark.read.parquet(f"{out}/lines").where(F.col("outcome") == "counted")
+    counts = counted.groupBy("age").agg(F.count(F.lit(1)).alias("n"))
     return _write_and_read(spark, counts.select(F.col("age").alias("key"), F.col("n").alias("value")), f"{out}/report")
 
 
+def age_report_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines of an age count report run whose age was present but not a number."""
+    staged = spark.read.parquet(f"{out_dir}/lines")
+    return staged.where(F.col("outcome") == "rejected").select("file_name", "line_no", "value")
+
+
 def age_team_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Legacy strict age count written as one report ordered by key text (``101`` before ``18``)."""
     counts = raw_lines.age_counts_strict_of(_lines(spark, tables_dir))

@@ -102,7 +102,7 @@ def test_age_count_report(spark, odd, lines):
         elif a is not None:
             rejects.append((f, n, v))
     assert got == sorted((str(k), str(c)) for k, c in counts.items())
-    got_rejects = sorted(tuple(r) for r in spark.read.parquet(f"{out}/rejects").collect())
+    got_rejects = sorted(tuple(r) for r in reports.age_report_rejects(spark, out).collect())
     assert got_rejects == sorted(rejects)
 
 
