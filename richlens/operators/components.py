@@ -1,12 +1,15 @@
 """Connected components of an undirected graph given as an edge list.
 
-Each node's label starts as the least id among itself and its neighbours.
-Each round then (1) gives every node the least label among its neighbours and
-itself and (2) jumps pointers: a node takes its label's label.  Pointer jumping
-halves the distance to the least node, so a chain of length d settles in about
-log2(d) rounds.  Every round is a pair of joins and aggregates, checkpointed to
-the shared checkpoint folder so the lineage stays one round long and a lost
-executor only recomputes one round.
+Two steps alternate until the links stop changing.  The large step hangs every
+larger neighbour of a node on the least id the node knows; the small step hangs
+a node and its smaller neighbours on the least of them.  What remains is a star
+around the least id of each component.  Paths shorten by a factor each round,
+so the number of rounds grows with the logarithm of the longest chain.
+
+Every round is written as a table in the shared work folder and read back:
+lineage stays one round long, a lost executor never loses a round, and Spark
+plans the next round with true sizes.  The joins attach one least id per node
+to that node's links, so adaptive execution can split the links of a hot node.
 """
 
 from __future__ import annotations
@@ -14,30 +17,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from richlens.session import work_dir
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node that appears in an edge; the component
-    is the least node id in it.  Ids must be orderable (e.g. bigint)."""
-    spark = edges.sparkSession
-    work_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
-        .select(F.col("a").alias("node"), "label").checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = both.join(labels.select(F.col("node").alias("b"), "label"), on="b") \
-            .groupBy("a").agg(F.min("label").alias("nl")).select(F.col("a").alias("node"), "nl")
-        spread = labels.join(neighbour_min, on="node", how="left") \
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("ll")), on="label", how="left") \
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), on="node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+from richlens.sources.sinks import stored
+
+
+def _least_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+
+
+def _large_step(edges: DataFrame) -> DataFrame:
+    """``edges`` hold (u, v) with u > v."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.join(_least_neighbour(both), "u").where(F.col("v") > F.col("u")) \
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_step(edges: DataFrame) -> DataFrame:
+    """``edges`` hold (u, v) with u > v."""
+    least = _least_neighbour(edges)
+    moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node that appears in an edge with two ends;
+    the component is the least node id in it.  Ids must be orderable (e.g.
+    bigint); repeated edges, loops and edges with a null end are harmless."""
+    a, b = F.col(src), F.col(dst)
+    given = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    current = stored(given, "components")
+    loops = current.where(F.col("u") == F.col("v")).select(F.col("u").alias("node"), F.col("u").alias("component"))
+    current = current.where(F.col("u") != F.col("v"))
+    seen = None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        seen = state
+        current = stored(_small_step(_large_step(current)), "components")
+    members = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return members.unionByName(roots).unionByName(loops.join(members.unionByName(roots), "node", "left_anti"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from richlens.functions.text import encode_spaces
+from richlens.session import new_output_dir
 
 # The separator between the value slots of the sector reports: three spaces.
 SECTOR_SLOT_SEPARATOR = "   "
@@ -27,6 +28,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new table in the shared work folder and read back.
+
+    Cuts the lineage in a way that survives lost executors, and gives Spark the
+    true size of the intermediate result for planning what follows.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def key_value_line(key: Column | str = "key", value: Column | str = "value") -> Column:
     """Key, tab, value as one unquoted text; a null slot is written empty."""
     k = F.coalesce(_col(key).cast("string"), F.lit(""))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import unicodedata
 
 import pytest
@@ -88,10 +90,17 @@ def test_profile_has_a_row_per_column(spark, odd):
     assert prof.where(F.col("column_name") == "person_id").first()["n_null"] == 0
 
 
-def test_components_settle_on_long_chains(spark):
-    from richlens.operators.components import connected_components
-    # a chain 1-2-...-60 given in scrambled order, plus a separate pair 100-101
-    edges = [(i + 1, i) for i in range(1, 60, 2)] + [(i, i + 1) for i in range(2, 60, 2)] + [(101, 100)]
-    df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
-    assert got == {**{n: 1 for n in range(1, 61)}, 100: 100, 101: 100}
+def test_components_settle_on_long_chains(spark, monkeypatch):
+    from richlens.operators import components
+    rounds = []
+    store = components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: rounds.append(name) or store(df, name))
+    scrambled = random.Random(5).sample(range(1000), 1000)
+    for order in (list(range(999, -1, -1)), scrambled):
+        rounds.clear()
+        # one chain of a thousand nodes, a separate pair, a loop and an open end
+        edges = [*zip(order, order[1:]), (5001, 5000), (6000, 6000), (7000, None)]
+        df = spark.createDataFrame(edges, "src bigint, dst bigint")
+        got = {r["node"]: r["component"] for r in components.connected_components(df).collect()}
+        assert got == {**{n: 0 for n in range(1000)}, 5000: 5000, 5001: 5000, 6000: 6000}
+        assert len(rounds) <= 20
