@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from richlens.llm import containment, jaccard_join, language_id, secret_scan, sentence_pieces
+from richlens.llm.id_sets import broadcast_if_few
 from richlens.llm.queries import documents, tokenizer_path
 from richlens.sources.sinks import stored
 from richlens.sources.tables import read_table
@@ -19,8 +20,9 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; these are stored first, so that Spark knows whether they are few enough to broadcast."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the ids in ``rejected``."""
+    ids = stored(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(broadcast_if_few(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

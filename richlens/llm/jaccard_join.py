@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from richlens.llm.id_sets import broadcast_if_few
 from richlens.llm.words import BASE, mixed, text_shingles
 from richlens.operators.components import connected_components
 from richlens.sources.sinks import stored
@@ -148,7 +149,8 @@ def jaccard_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     draw = F.xxhash64("node")
     dealt = stored(blocks.join(tiles, "block").withColumn("own", F.pmod(draw, F.col("tiles")).cast("int"))
                    .withColumn("pivot", (F.col("tiles") > 1) & (F.pmod(F.shiftright(draw, 20), F.col("members")) < PIVOTS)), "blocks")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).cast("string").alias("text")) \
+        .join(broadcast_if_few(dealt.select("node")), "node", "left_semi")
     everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
     first_round = dealt.select("node", "block", F.explode(F.when(F.col("pivot"), everywhere).otherwise(F.array("own"))).alias("tile"),
                                F.lit(0).alias("part"), F.col("node").alias("known"), F.lit(True).alias("probe"))
