@@ -20,13 +20,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from richlens.llm.id_sets import broadcast_if_few
 from richlens.llm.piece_codes import byte_level_codes
+from richlens.llm.words import BASE
+from richlens.sources.sinks import stored
 
 SHARD_TOKENS = 1 << 20
 LEAST_USES = 8
 LEAST_GAIN = 0.05
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of each pair, to leave most pairs out before an exact search."""
+    return (pairs.view(np.uint64) * np.uint64(BASE)) >> np.uint64(48)
+
+
 def compress(ids: np.ndarray, first_free: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rules, lengths, symbols): symbol ``first_free + k`` stands for the pair
     ``rules[k]`` and expands to ``lengths[k]`` ids.
@@ -45,15 +53,19 @@ def compress(ids: np.ndarray, first_free: int) -> tuple[np.ndarray, np.ndarray,
         frequent = ordered[firsts[uses >= max(LEAST_USES, uses.max() // 32)]]
         if not len(frequent):
             break
-        near = np.searchsorted(frequent, pairs)
-        near[near == len(frequent)] = 0
-        at = np.flatnonzero(frequent[near] == pairs)
+        flags = np.zeros(1 << 16, bool)
+        flags[_slots(frequent)] = True
+        at = np.flatnonzero(flags[_slots(pairs)])
+        near = np.minimum(np.searchsorted(frequent, pairs[at]), len(frequent) - 1)
+        hit = frequent[near] == pairs[at]
+        at, near = at[hit], near[hit]
         starts_run = np.append(True, np.diff(at) > 1)
         run_start = np.maximum.accumulate(np.where(starts_run, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+        free = (np.arange(len(at)) - run_start) % 2 == 0
+        at, near = at[free], near[free]
         new = np.stack([frequent >> 32, frequent & 0xFFFFFFFF], axis=1)
         known = np.concatenate([np.ones(first_free, np.int64), lengths])
-        symbols[at] = first_free + len(lengths) + near[at]
+        symbols[at] = first_free + len(lengths) + near
         lengths = np.concatenate([lengths, known[new].sum(axis=1)])
         rules.append(new)
         before = len(symbols)
@@ -146,5 +158,5 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(row["docs"], pa.int64()), pa.array(ends - counts + row["shard_start"]), pa.array(counts), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.join(starts, ["part", "shard"]).select("docs", "counts", "first_free", "rules", "lengths", "symbols", "shard_start") \
+    return files.join(broadcast_if_few(stored(starts, "shard_starts")), ["part", "shard"]).select("docs", "counts", "first_free", "rules", "lengths", "symbols", "shard_start") \
         .mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -10,7 +10,7 @@ MOST_BROADCAST_IDS = 1_000_000
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """``ids`` (a stored table of one id column), marked for broadcast if it has at most
+    """``ids`` (a stored table of a few number columns), marked for broadcast if it has at most
     ``MOST_BROADCAST_IDS`` rows, so that a join need not move the texts.  More ids
     join by a shuffle."""
     return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids

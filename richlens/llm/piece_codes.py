@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from richlens.llm.words import byte_flags, slices, span_hashes
 
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 3_000_000
 
 
 class PieceCodes:
@@ -33,7 +33,7 @@ class PieceCodes:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ class PieceCodes:
 
     def _learn(self, keys: np.ndarray, strings: list[str]) -> None:
         found = self.encode_strings(strings)
-        sizes = np.array([len(x) for x in found], np.int64)
+        sizes = np.array([len(x) for x in found], np.int32)
         flat = np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))
         if self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(flat), np.int32)])
@@ -78,7 +78,7 @@ class PieceCodes:
             where = np.searchsorted(self.keys, keys)
         entries = where[places]
         sizes = self.sizes[entries]
-        total = np.concatenate([[0], np.cumsum(sizes)])
+        total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         ids = self.ids[np.repeat(self.at[entries] - total[:-1], sizes) + np.arange(total[-1])]
         bounds = total[np.searchsorted(borders, offsets)]
         for a, b in zip(bounds[:-1], bounds[1:]):
