@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from richlens.llm.id_sets import drawn
+
 FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 2000
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
@@ -129,10 +131,7 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     usable = labelled.where(letters & F.col(lang_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
-    draw = F.xxhash64(F.col("id"), F.lit("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
-    chosen = usable.select("id", "lang", draw.alias("draw")).withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
-    chosen = chosen.select("id", "draw").distinct()
+    chosen = drawn(usable, "id", SAMPLE_PER_LANGUAGE, "language", per="lang").select("id", "draw").distinct()
     languages = [r["lang"] for r in usable.select("lang").distinct().sort("lang").collect()]
     total, holding = document_frequencies(usable.select("text"))
     idf = np.log((1 + total) / (1 + holding)) + 0.1

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from richlens.llm.id_sets import drawn
 from richlens.llm.words import byte_flags, mixed, slices, span_hashes, word_spans
 
 SLOTS = 1 << 14
@@ -141,8 +142,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     vectors = word_vectors(texts)
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vectors)
-    chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("_label")) \
-        .sort(F.xxhash64(F.col(id_col), F.lit("quality")), id_col).limit(SAMPLE_LABELS)
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("_label"))
+    chosen = known.join(drawn(known, id_col, SAMPLE_LABELS, "quality").select(id_col), id_col)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from richlens.llm.id_sets import drawn
 from richlens.llm.words import byte_flags, counts_per_text, slices, span_hashes, word_spans
 
 KINDS = ("assign", "access", "hex", "model")
@@ -151,7 +152,7 @@ def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 def _learned(docs: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray] | None:
     """The field's weights, from at most ``SAMPLE_WINDOWS`` stretches of words in
     ``SAMPLE_TEXTS`` texts drawn by a hash of their ids; a quarter or more hold findings."""
-    chosen = docs.select(id_col).distinct().sort(F.xxhash64(F.col(id_col), F.lit("secrets")), id_col).limit(SAMPLE_TEXTS)
+    chosen = drawn(docs, id_col, SAMPLE_TEXTS, "secrets").select(id_col)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
