@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 INTEGER = r"[+-]?[0-9]+"
 # A decimal number: optional sign, digits, optional fraction.
 DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+# A double as reports print it: a decimal, from 10,000,000 on with an exponent (2.0E7).
+PRINTED_DOUBLE = DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
 
 # The age bands: 15-24, 25-34, ..., 95-104; every other age is Unknown.
 BAND_START = 15

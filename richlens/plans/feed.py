@@ -84,17 +84,17 @@ FROM worth_updates WHERE final_worth IS NOT NULL GROUP BY person_id
 
 def apply_worth_updates_of(people: DataFrame, feed: DataFrame) -> DataFrame:
     """Each list row with final_worth and worth_as_of replaced by the person's
-    latest reading when that reading is later than the row's recorded_at.
+    latest reading when that reading is later than the worth the row holds
+    (worth_as_of, or recorded_at for a row that no reading has reached yet).
 
-    Idempotent: applying the same feed to the result changes nothing, since
-    recorded_at is kept and the comparison is against it.  The join is on
+    Applying the same or an older feed to the result changes nothing.  The join is on
     person_id with one feed row per person; adaptive execution broadcasts the
     feed side only when its measured size is small.
     """
     latest = latest_worth_of(feed).select("person_id", F.col("final_worth").alias("_w"), F.col("observed_at").alias("_at"))
     rows = people if "worth_as_of" in people.columns else people.withColumn("worth_as_of", F.col("recorded_at"))
     joined = rows.join(latest, on="person_id", how="left")
-    newer = F.col("_at").isNotNull() & (F.col("_at") > F.col("recorded_at"))
+    newer = F.col("_at").isNotNull() & (F.col("_at") > F.col("worth_as_of"))
     updated = joined.withColumn("final_worth", F.when(newer, F.col("_w")).otherwise(F.col("final_worth"))) \
         .withColumn("worth_as_of", F.when(newer, F.col("_at")).otherwise(F.col("worth_as_of")))
     return updated.drop("_w", "_at")
@@ -106,14 +106,15 @@ def apply_worth_updates(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The stored list is the Parquet table at ``stored_list`` (a version written
     by an earlier run, with worth_as_of) or, by default, the published list.
-    The merged version holds person_id, recorded_at, final_worth and
-    worth_as_of and is written to a new folder; the stored table is only read.
+    The merged version keeps all stored columns and is written to a new folder;
+    the stored table is only read.  Returns person_id, recorded_at, final_worth
+    and worth_as_of.
     """
     out = out_dir or new_output_dir(spark, "apply_worth_updates")
     stored = spark.read.parquet(stored_list) if stored_list else read_table(spark, tables_dir, RICH_LIST)
     merged = apply_worth_updates_of(stored, _feed(spark, tables_dir))
-    write_table(merged.select("person_id", "recorded_at", "final_worth", "worth_as_of"), out)
-    return spark.read.parquet(out)
+    write_table(merged, out)
+    return spark.read.parquet(out).select("person_id", "recorded_at", "final_worth", "worth_as_of")
 
 
 APPLY_WORTH_UPDATES_SQL = f"""
@@ -147,37 +148,50 @@ FROM s GROUP BY category
 """
 
 
-def apply_list_corrections_of(people: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Merges corrections into the list: per person the latest correction
-    (changed_at, then change_id) decides; a delete removes all the person's
-    rows, an upsert leaves exactly one row with the corrected values.
+def merge_list_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The stored list with corrections merged in, all its columns kept, and origin.
 
-    Persons without corrections keep their rows unchanged (origin ``list``).
+    Per person the latest correction (changed_at, then change_id) decides: a
+    delete removes all the person's rows, an upsert leaves exactly one row with
+    the corrected values, recorded and valued at changed_at; columns that
+    corrections do not carry are null.  A correction that the stored row already
+    holds is not applied again, so later readings of its worth stay.
     """
     op = F.lower(F.trim(F.col("op")))
     valid = corrections.withColumn("op", op).where(F.col("op").isin("upsert", "delete"))
-    payload = ["op", *[c for c in CORRECTED_COLUMNS if c != "person_id"]]
-    decided = valid.groupBy("person_id").agg(newest("changed_at", "change_id", payload=payload).alias("c")) \
-        .select("person_id", "c.*")
-    kept = people.join(decided.select("person_id"), on="person_id", how="left_anti") \
-        .select(*CORRECTED_COLUMNS, F.lit("list").alias("origin"))
-    upserts = decided.where(F.col("op") == "upsert").select(*CORRECTED_COLUMNS, F.lit("correction").alias("origin"))
-    return kept.unionByName(upserts)
+    payload = ["changed_at", "op", *[c for c in CORRECTED_COLUMNS if c != "person_id"]]
+    rows = stored.withColumns({
+        "origin": F.col("origin") if "origin" in stored.columns else F.lit("list"),
+        "recorded_at": F.col("recorded_at") if "recorded_at" in stored.columns else F.lit(None).cast("timestamp")})
+    rows = rows if "worth_as_of" in rows.columns else rows.withColumn("worth_as_of", F.col("recorded_at"))
+    decided = valid.select("person_id", "change_id", *payload).groupBy("person_id") \
+        .agg(F.max(F.struct("changed_at", "change_id", F.struct(*payload).alias("c"))).alias("r")).select("person_id", "r.c.*")
+    applied = rows.where(F.col("origin") == "correction").select("person_id", F.col("recorded_at").alias("changed_at"))
+    open_changes = decided.join(applied, ["person_id", "changed_at"], "left_anti")
+    kept = rows.join(open_changes.select("person_id"), "person_id", "left_anti")
+    given = {"recorded_at": F.col("changed_at"), "worth_as_of": F.col("changed_at"), "origin": F.lit("correction")}
+    upserts = open_changes.where(F.col("op") == "upsert").select(*[
+        (F.col(c) if c in CORRECTED_COLUMNS else given.get(c, F.lit(None))).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
+    return kept.select(*rows.columns).unionByName(upserts)
+
+
+def apply_list_corrections_of(people: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrected list's person columns and each row's origin: ``list`` or ``correction``."""
+    return merge_list_corrections(people, corrections).select(*CORRECTED_COLUMNS, "origin")
 
 
 def apply_list_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            stored_list: str | None = None) -> DataFrame:
     """Applies post-publication corrections to the stored list as one merge
-    (update, insert, delete) and writes the new version.
+    (update, insert, delete) and writes the new version with all its columns.
 
     The stored list is the Parquet table at ``stored_list`` (a version written
     by an earlier run) or, by default, the published list; it is only read.
     """
     out = out_dir or new_output_dir(spark, "apply_list_corrections")
     stored = spark.read.parquet(stored_list) if stored_list else read_table(spark, tables_dir, RICH_LIST)
-    merged = apply_list_corrections_of(stored.select(*CORRECTED_COLUMNS), read_table(spark, tables_dir, LIST_CORRECTIONS))
-    write_table(merged, out)
-    return spark.read.parquet(out)
+    write_table(merge_list_corrections(stored, read_table(spark, tables_dir, LIST_CORRECTIONS)), out)
+    return spark.read.parquet(out).select(*CORRECTED_COLUMNS, "origin")
 
 
 APPLY_LIST_CORRECTIONS_SQL = """

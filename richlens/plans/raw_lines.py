@@ -79,10 +79,11 @@ def ingest_list_lines(lines: DataFrame, out_dir: str) -> str:
 
     One pass over the input writes the typed people rows
     (``outcome=accepted``), the quarantine (``outcome=rejected``) and the
-    skipped blank and header lines; readers pick a partition, so the parse is
+    skipped blank and header lines; only rejects keep their raw text.  Readers pick a partition, so the parse is
     never repeated to filter rows.  Returns ``out_dir``.
     """
-    classify_list_lines(lines).write.partitionBy("outcome").parquet(out_dir)
+    kept = F.when(F.col("outcome") == "rejected", F.col("value"))
+    classify_list_lines(lines).withColumn("value", kept).write.partitionBy("outcome").parquet(out_dir)
     return out_dir
 
 
@@ -105,7 +106,10 @@ def ingest_rich_list_csv(spark: SparkSession, tables_dir: str, out_dir: str | No
 def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine of raw list lines that cannot be parsed, with the reason for each."""
     out = out_dir or new_output_dir(spark, "rejected_lines")
-    return rejected_rows(spark, ingest_list_lines(_lines(spark, tables_dir), out))
+    lines = classify_list_lines(_lines(spark, tables_dir))
+    shown = [F.when(F.col("outcome") == "rejected", F.col(c)).alias(c) for c in REJECT_COLUMNS]
+    lines.select("outcome", *shown).write.partitionBy("outcome").parquet(out)
+    return rejected_rows(spark, out)
 
 
 # The raw lines parsed in DuckDB SQL: final CR dropped, fields split at commas

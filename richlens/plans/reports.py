@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from richlens.functions.csv import field
 from richlens.functions.numbers import age_band, parse_decimal, parse_integer
-from richlens.operators.aggregates import group_valid, regroup_counts, top_label, truncated_mean
+from richlens.operators.aggregates import group_valid, regroup_counts, sum_by, top_label, truncated_mean
 from richlens.operators.windows import percent_of
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
@@ -22,7 +22,7 @@ from richlens.sources.lines import parse_list_lines
 from richlens.sources.reports import (parse_saved_counts, parse_saved_sector_summary, read_counts,
                                       read_key_value_report, read_sector_summary, run_of)
 from richlens.sources.sinks import (format_country_report, format_sector_share_report,
-                                    format_sector_summary_report, write_key_value)
+                                    format_sector_summary_report, write_key_value, stored)
 from richlens.sources.tables import BIO_NOTES, REPORT_LINES, RICH_LIST_LINES, read_table
 
 RESUME_COLUMNS = ["run", "idx", "category", "pct", "n", "total_worth", "avg_worth", "top_person"]
@@ -242,8 +242,10 @@ def read_saved_sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sector_share_resume_of(saved: DataFrame) -> DataFrame:
-    """Share stage per saved run (all its part files together) from saved summary lines."""
-    rows = parse_saved_sector_summary(saved).withColumn("run", run_of("file_name"))
+    """Share stage per saved run (all its part files together) from saved summary
+    lines; a sector without a richest person has an empty name."""
+    rows = parse_saved_sector_summary(saved, allow_empty_name=True).withColumn("run", run_of("file_name")) \
+        .withColumn("top_person", F.coalesce("top_person", F.lit("")))
     shares = shares_of_summary(rows, group=["run"], tie=[F.col("file_name"), F.col("line_no")])
     return shares.select(*RESUME_COLUMNS)
 
@@ -251,7 +253,7 @@ def sector_share_resume_of(saved: DataFrame) -> DataFrame:
 def sector_share_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restarts the share stage from sector summaries saved by earlier runs,
     without rereading the list, and writes one share report per run."""
-    shares = sector_share_resume_of(_saved(spark, tables_dir, "sector_summary"))
+    shares = stored(sector_share_resume_of(_saved(spark, tables_dir, "sector_summary")), "sector_shares")
     out = out_dir or new_output_dir(spark, "sector_share_resume")
     write_key_value(format_sector_share_report(shares, keep=["run"]), out, group="run")
     return shares
@@ -260,14 +262,13 @@ def sector_share_resume(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def age_band_resume_of(saved: DataFrame) -> DataFrame:
     """Per saved run (all its part files) and band: the sum of the saved counts."""
     rows = parse_saved_counts(saved).withColumn("run", run_of("file_name"))
-    banded = rows.select("run", age_band("key").alias("age_band"), "n")
-    return banded.groupBy("run", "age_band").agg(F.sum("n").cast("bigint").alias("n"))
+    return sum_by(rows.select("run", age_band("key").alias("age_band"), "n"), ["run", "age_band"], "n", "n")
 
 
 def age_band_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restarts the band stage from age counts saved by earlier runs and writes
     one band report per run."""
-    bands = age_band_resume_of(_saved(spark, tables_dir, "age_counts"))
+    bands = stored(age_band_resume_of(_saved(spark, tables_dir, "age_counts")), "age_bands")
     out = out_dir or new_output_dir(spark, "age_band_resume")
     write_key_value(bands, out, key="age_band", value="n", group="run")
     return bands
@@ -287,15 +288,17 @@ FROM ({SAVED_FIELDS_SQL}) WHERE folder = 'age_counts' AND len(f) = 2
   AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
 """
 
-READ_SAVED_SECTOR_SUMMARY_SQL = f"""
-SELECT file_name, line_no, replace(f[1], '_', ' ') AS category, TRY_CAST(f[3] AS BIGINT) AS n,
-       TRY_CAST(f[4] AS BIGINT) AS total_worth, CAST(f[5] AS DOUBLE) AS avg_worth, replace(f[6], '_', ' ') AS top_person
-FROM ({SAVED_FIELDS_SQL}) WHERE folder = 'sector_summary' AND len(f) = 6
+SAVED_SECTORS_SQL = f"""
+SELECT len(f) AS fields, file_name, line_no, replace(f[1], '_', ' ') AS category, TRY_CAST(f[3] AS BIGINT) AS n,
+       TRY_CAST(f[4] AS BIGINT) AS total_worth, CAST(f[5] AS DOUBLE) AS avg_worth, replace(coalesce(f[6], ''), '_', ' ') AS top_person
+FROM ({SAVED_FIELDS_SQL}) WHERE folder = 'sector_summary' AND len(f) IN (5, 6)
   AND regexp_full_match(f[3], '[+-]?[0-9]+') AND regexp_full_match(f[4], '[+-]?[0-9]+')
-  AND regexp_full_match(f[5], '[+-]?[0-9]+(\\.[0-9]+)?')
+  AND regexp_full_match(f[5], '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
   AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
 """
 
+READ_SAVED_SECTOR_SUMMARY_SQL = f"SELECT * EXCLUDE (fields) FROM ({SAVED_SECTORS_SQL}) WHERE fields = 6"
+
 AGE_BAND_RESUME_SQL = f"""
 WITH c AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS run, key, n FROM ({READ_SAVED_COUNTS_SQL}))
 SELECT run, CASE WHEN key BETWEEN 15 AND 104
@@ -305,7 +308,7 @@ FROM c GROUP BY 1, 2
 """
 
 SECTOR_SHARE_RESUME_SQL = f"""
-WITH s AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS run, * FROM ({READ_SAVED_SECTOR_SUMMARY_SQL}))
+WITH s AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS run, * FROM ({SAVED_SECTORS_SQL}))
 SELECT run,
        (row_number() OVER (PARTITION BY run ORDER BY category DESC, file_name, line_no) - 1)::INTEGER AS idx,
        category,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from richlens.functions.numbers import DECIMAL, INTEGER
+from richlens.functions.numbers import INTEGER, PRINTED_DOUBLE
 from richlens.functions.text import decode_spaces, drop_final_cr, split_whitespace
 
 
@@ -44,8 +44,8 @@ def parse_saved_counts(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def parse_saved_sector_summary(lines: DataFrame, value: str = "value", allow_empty_name: bool = False) -> DataFrame:
-    """Keeps lines of six fields with integers in fields 2 and 3 and a decimal in
-    field 4, and adds category, n, total_worth, avg_worth and top_person.
+    """Keeps lines of six fields with integers in fields 2 and 3 and a number
+    (``7195.0`` or ``2.0E7``) in field 4, and adds category, n, total_worth, avg_worth and top_person.
 
     Category (field 0) and name (field 5) have every ``_`` turned into a space;
     field 1 (the placeholder share) is ignored.  ``allow_empty_name`` also
@@ -53,7 +53,7 @@ def parse_saved_sector_summary(lines: DataFrame, value: str = "value", allow_emp
     """
     f = report_fields(value)
     sizes = (F.size(f) == 6) | ((F.size(f) == 5) if allow_empty_name else F.lit(False))
-    ok = sizes & _is(F.get(f, 2), INTEGER) & _is(F.get(f, 3), INTEGER) & _is(F.get(f, 4), DECIMAL)
+    ok = sizes & _is(F.get(f, 2), INTEGER) & _is(F.get(f, 3), INTEGER) & _is(F.get(f, 4), PRINTED_DOUBLE)
     typed = lines.where(ok).select(
         "*",
         decode_spaces(F.get(f, 0)).alias("category"),
@@ -66,10 +66,12 @@ def parse_saved_sector_summary(lines: DataFrame, value: str = "value", allow_emp
 
 
 def read_key_value_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written ``key<TAB>value`` report folder (all part files) as key, value columns."""
+    """A written ``key<TAB>value`` report folder (all part files) as key, value columns.
+
+    Values never hold a tab, so a line is cut at its last one.
+    """
     lines = spark.read.text(path)
-    return lines.select(F.substring_index("value", "\t", 1).alias("key"),
-                        F.regexp_extract("value", "\\A[^\\t]*\\t(.*)\\z", 1).alias("value"))
+    return lines.select(F.regexp_extract("value", "(?s)\\A(.*)\\t", 1).alias("key"), F.substring_index("value", "\t", -1).alias("value"))
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -159,7 +159,8 @@ def stream_ingest_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
     the parse."""
     def body(out: str) -> DataFrame:
         lines = table_stream(spark, tables_dir, RICH_LIST_LINES, max_files_per_trigger)
-        run_append(classify_list_lines(lines), out, partition_by=["outcome"])
+        kept = F.when(F.col("outcome") == "rejected", F.col("value"))
+        run_append(classify_list_lines(lines).withColumn("value", kept), out, partition_by=["outcome"])
         table = spark.read.parquet(f"{out}/table")
         return table.where(F.col("outcome") == "accepted").select(*PEOPLE_LINE_COLUMNS)
     return _run(spark, "stream_ingest_lines", out_dir, body)

@@ -69,6 +69,27 @@ def test_merging_into_a_stored_version_is_stable(spark, odd):
     first = feed.apply_worth_updates(spark, odd, out_dir=os.path.join(root, "v1"))
     second = feed.apply_worth_updates(spark, odd, out_dir=os.path.join(root, "v2"), stored_list=os.path.join(root, "v1"))
     assert normalise(map(tuple, first.collect())) == normalise(map(tuple, second.collect()))
-    c1 = feed.apply_list_corrections(spark, odd, out_dir=os.path.join(root, "c1"))
-    c2 = feed.apply_list_corrections(spark, odd, out_dir=os.path.join(root, "c2"), stored_list=os.path.join(root, "c1"))
-    assert normalise(map(tuple, c1.drop("origin").collect())) == normalise(map(tuple, c2.drop("origin").collect()))
+    # Both merges work on each other's output, keep every column, and a rerun changes nothing.
+    merges = {"worth": feed.apply_worth_updates, "corrections": feed.apply_list_corrections}
+    for order in (["worth", "corrections"], ["corrections", "worth"]):
+        stored = None
+        for step in [*order, *order]:
+            out = os.path.join(root, f"{order[0]}-{len(os.listdir(root))}")
+            merges[step](spark, odd, out_dir=out, stored_list=stored)
+            before, stored = stored, out
+            if step == order[1]:
+                rows = spark.read.parquet(out)
+                assert {*spark.read.parquet(f"{odd}/rich_list.parquet").columns, "worth_as_of", "origin"} == set(rows.columns)
+        again = os.path.join(root, f"{order[0]}-again")
+        merges[order[0]](spark, odd, out_dir=again, stored_list=stored)
+        columns = sorted(rows.columns)
+        assert normalise(map(tuple, spark.read.parquet(again).select(columns).collect())) == normalise(map(tuple, rows.select(columns).collect()))
+
+
+def test_an_older_feed_leaves_later_worth(spark):
+    # made-up readings: a stored March worth, then a late February batch
+    at = lambda month: dt.datetime(2026, month, 1)
+    stored = spark.createDataFrame([(1, 50, at(1), at(3))], "person_id bigint, final_worth bigint, recorded_at timestamp, worth_as_of timestamp")
+    older = spark.createDataFrame([(9, 1, at(2), 7, "close", at(4))], "update_id bigint, person_id bigint, observed_at timestamp, final_worth bigint, "
+                                  "feed string, ingested_at timestamp")
+    assert feed.apply_worth_updates_of(stored, older).select("final_worth", "worth_as_of").first() == (50, at(3))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from richlens.plans import raw_lines, reports
+from richlens.sources import reports as saved
 from tests import brute
 from tests.conftest import assert_same, duck, normalise
 
@@ -303,3 +304,25 @@ def test_saved_report_jobs_match_sql(spark, odd, job, sql):
 def test_line_jobs_match_sql(spark, odd, job, sql):
     df = job(spark, odd) if job is raw_lines.strip_quoted_commas else job(spark, odd, out_dir=_out())
     assert_same(df, duck(odd), sql)
+
+
+def test_rich_sectors_survive_the_saved_summary(spark, tmp_path):
+    # made-up list lines: one mean above ten million, names with a tab and a line separator
+    line = lambda k, worth, sector, name: ",".join([str(k), str(worth), sector, name, "50", "Peru", *[""] * 18, "1.0", "", "", "x"])
+    rows = [("a.csv", 1, line(1, 40_000_000, "Tech", "Ann Bo")), ("a.csv", 2, line(2, 5000, "Food", "Cy\u0085Di"))]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, value string").write.parquet(str(tmp_path / "rich_list_lines.parquet"))
+    shares = {r["key"]: r["value"] for r in reports.sector_share_report(spark, str(tmp_path)).collect()}
+    assert len(shares) == 2 and any("Tech" in v and "4.0E7" in v for v in shares.values())
+    summary = {r["key"]: r["value"] for r in reports.sector_summary_report(spark, str(tmp_path)).collect()}
+    assert summary["Tech"].split()[2] == "40000000" and all(summary.values())
+
+
+def test_reports_are_cut_at_the_last_tab(spark, tmp_path):
+    spark.createDataFrame([("a\tb c\t1 2",)], "value string").write.text(str(tmp_path / "report"))
+    assert saved.read_key_value_report(spark, str(tmp_path / "report")).first() == ("a\tb c", "1 2")
+
+
+def test_accepted_rows_keep_no_raw_text(spark, odd, tmp_path):
+    out = raw_lines.ingest_list_lines(spark.read.parquet(f"{odd}/rich_list_lines.parquet"), str(tmp_path / "ingested"))
+    table = spark.read.parquet(out)
+    assert table.where("outcome <> 'rejected' AND value IS NOT NULL").isEmpty() and table.where("outcome = 'rejected' AND value IS NULL").isEmpty()
