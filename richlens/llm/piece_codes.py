@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from richlens.llm.words import byte_flags, slices, span_hashes
 
-KEPT_PIECES = 3_000_000
+KEPT_PIECES = 1_500_000
 
 
 class PieceCodes:
@@ -86,7 +86,7 @@ class PieceCodes:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, whatever its length; a null text has none."""
-        for _, _, data, offsets in slices(texts):
+        for _, _, data, offsets in slices(texts, 2 << 20):
             if len(data):
                 yield from self._of_slice(data, offsets)
             else:

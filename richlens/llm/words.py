@@ -50,7 +50,7 @@ _VALUES_NO_CASE[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 _UP, _DOWN = _powers(BASE, BLOCK_BYTES), _powers(pow(BASE, -1, 1 << 64), BLOCK_BYTES)
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, offsets of the rows in them) of runs
     of rows with up to ``most_bytes`` together, or one longer row; null is empty."""
     texts = pc.fill_null(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, "").cast(pa.large_binary())
