@@ -11,6 +11,7 @@ from richlens.functions.csv import plain_fields
 from richlens.functions.text import drop_final_cr
 from richlens.functions.text import strip_quoted_commas as without_quoted_commas
 from richlens.operators.aggregates import group_valid
+from richlens.operators.cleaning import all_digits, select_positions
 from richlens.session import new_output_dir
 from richlens.sources.lines import LIST_FIELDS, classify_list_lines
 from richlens.sources.tables import RICH_LIST_LINES, read_table
@@ -52,8 +53,8 @@ FROM rich_list_lines
 
 def strict_age_texts(lines: DataFrame) -> DataFrame:
     """Field 4 of a plain comma split, and whether it is wholly ASCII digits."""
-    age = F.get(plain_fields(drop_final_cr(F.col("value"))), 4)
-    return lines.select(age.alias("age")).withColumn("digits", F.col("age").rlike("\\A[0-9]+\\z"))
+    split = lines.select(plain_fields(drop_final_cr(F.col("value"))).alias("fields"))
+    return select_positions(split, {"age": 4}).withColumn("digits", all_digits("age"))
 
 
 def age_counts_strict_of(lines: DataFrame) -> DataFrame:

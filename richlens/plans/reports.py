@@ -18,7 +18,7 @@ from richlens.operators.aggregates import group_valid, regroup_counts, sum_by, t
 from richlens.operators.windows import percent_of
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
-from richlens.sources.lines import parse_list_lines
+from richlens.sources.lines import parse_list_lines, read_numbered_lines
 from richlens.sources.reports import (parse_saved_counts, parse_saved_sector_summary, read_counts,
                                       read_key_value_report, read_sector_summary, run_of)
 from richlens.sources.sinks import (format_country_report, format_sector_share_report,
@@ -250,13 +250,23 @@ def sector_share_resume_of(saved: DataFrame) -> DataFrame:
     return shares.select(*RESUME_COLUMNS)
 
 
+def _write_sector_shares(saved: DataFrame, out_dir: str | None) -> DataFrame:
+    shares = stored(sector_share_resume_of(saved), "sector_shares")
+    out = out_dir or new_output_dir(saved.sparkSession, "sector_share_resume")
+    write_key_value(format_sector_share_report(shares, keep=["run"]), out, group="run")
+    return shares
+
+
 def sector_share_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restarts the share stage from sector summaries saved by earlier runs,
     without rereading the list, and writes one share report per run."""
-    shares = stored(sector_share_resume_of(_saved(spark, tables_dir, "sector_summary")), "sector_shares")
-    out = out_dir or new_output_dir(spark, "sector_share_resume")
-    write_key_value(format_sector_share_report(shares, keep=["run"]), out, group="run")
-    return shares
+    return _write_sector_shares(_saved(spark, tables_dir, "sector_summary"), out_dir)
+
+
+def sector_share_resume_from_folder(spark: SparkSession, saved_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restarts the share stage from a folder of saved sector summary reports;
+    each folder with part files is one run."""
+    return _write_sector_shares(read_numbered_lines(spark, saved_dir), out_dir)
 
 
 def age_band_resume_of(saved: DataFrame) -> DataFrame:
@@ -265,13 +275,23 @@ def age_band_resume_of(saved: DataFrame) -> DataFrame:
     return sum_by(rows.select("run", age_band("key").alias("age_band"), "n"), ["run", "age_band"], "n", "n")
 
 
+def _write_age_bands(saved: DataFrame, out_dir: str | None) -> DataFrame:
+    bands = stored(age_band_resume_of(saved), "age_bands")
+    out = out_dir or new_output_dir(saved.sparkSession, "age_band_resume")
+    write_key_value(bands, out, key="age_band", value="n", group="run")
+    return bands
+
+
 def age_band_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restarts the band stage from age counts saved by earlier runs and writes
     one band report per run."""
-    bands = stored(age_band_resume_of(_saved(spark, tables_dir, "age_counts")), "age_bands")
-    out = out_dir or new_output_dir(spark, "age_band_resume")
-    write_key_value(bands, out, key="age_band", value="n", group="run")
-    return bands
+    return _write_age_bands(_saved(spark, tables_dir, "age_counts"), out_dir)
+
+
+def age_band_resume_from_folder(spark: SparkSession, saved_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restarts the band stage from a folder of saved age count reports; each
+    folder with part files is one run."""
+    return _write_age_bands(read_numbered_lines(spark, saved_dir), out_dir)
 
 
 SAVED_FIELDS_SQL = """
