@@ -87,7 +87,8 @@ def self_made_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def note_labels(notes: DataFrame, people: DataFrame) -> DataFrame:
     """Notes (one per note_id) with the trimmed, lower-cased sector of their
     person's latest row that has a sector; null when there is none."""
-    sectors = people.where(F.col("category").isNotNull() & (F.col("category") != ""))
+    sectors = people.where(F.col("category").isNotNull() & (F.col("category") != "")) \
+        .select("person_id", "recorded_at", "final_worth", "category")
     latest = latest_row_per_person(sectors).select(
         "person_id", F.lower(F.trim(F.col("category"))).alias("label_text"))
     latest = latest.where(F.col("label_text") != "")
@@ -100,31 +101,40 @@ def note_labels(notes: DataFrame, people: DataFrame) -> DataFrame:
 LETTER_RUN = "\\p{L}+"
 
 
-def sector_text_pipeline(top_words: int = 300) -> Pipeline:
-    """Letter-run words -> hashed binary term vector -> the ``top_words`` features
-    most associated with the sector (chi-square) -> multinomial logistic regression.
+def word_slots(notes: DataFrame) -> int:
+    """Hash slots for the words of ``notes``: a power of two, at least four for each distinct word."""
+    words = notes.select(F.explode(F.regexp_extract_all(F.lower("body"), F.lit(LETTER_RUN), 0)).alias("word"))
+    return 1 << (4 * words.agg(F.approx_count_distinct("word")).first()[0] + 1).bit_length()
 
-    Keeping only the most telling words drops the filler vocabulary that every
-    sector shares, which is what lets a small training set generalise.
+
+def sector_text_pipeline(slots: int, false_share: float = 0.05) -> Pipeline:
+    """Letter-run words -> hashed binary term vector -> the words associated with the
+    sector (chi-square, at most ``false_share`` of them by chance) -> multinomial
+    logistic regression.
+
+    Keeping only the telling words drops the filler vocabulary that every sector
+    shares, which is what lets a small training set generalise.  More notes make
+    more words significant, so the model grows with the corpus.
     """
     tokens = RegexTokenizer(inputCol="body", outputCol="tokens", pattern=LETTER_RUN, gaps=False, toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16, binary=True)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=slots, binary=True)
     labels = StringIndexer(inputCol="label_text", outputCol="label")
-    select = UnivariateFeatureSelector(featuresCol="tf", outputCol="features", labelCol="label",
-                                       selectionMode="numTopFeatures")
-    select.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(top_words)
+    select = UnivariateFeatureSelector(featuresCol="tf", outputCol="telling", labelCol="label", selectionMode="fdr")
+    select.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(false_share)
+    # With the constant, notes without any telling word still get the most frequent sector.
+    features = VectorAssembler(inputCols=["telling", "constant"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1, tol=1e-4)
-    return Pipeline(stages=[tokens, tf, labels, select, model])
+    return Pipeline(stages=[tokens, tf, labels, select, features, model])
 
 
 def sector_from_bio_of(notes: DataFrame, people: DataFrame) -> DataFrame:
     """Trains on labelled notes not held out; predicts a sector for every note with a body."""
-    labelled = note_labels(notes, people).where(F.col("body").isNotNull() & (F.col("body") != ""))
+    labelled = note_labels(notes, people).where(F.col("body").isNotNull() & (F.col("body") != "")).withColumn("constant", F.lit(1.0))
     training = labelled.where(~held_out("note_id") & F.col("label_text").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = sector_text_pipeline().fit(training)
+    fitted = sector_text_pipeline(word_slots(training)).fit(training)
     training.unpersist()
-    tokens, tf, labels, select, model = fitted.stages
-    scoring = PipelineModel(stages=[tokens, tf, select, model])
+    tokens, tf, labels, *rest = fitted.stages
+    scoring = PipelineModel(stages=[tokens, tf, *rest])
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
     return to_text.transform(scoring.transform(labelled)).select("note_id", "predicted_category")
 
