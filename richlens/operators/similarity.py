@@ -9,8 +9,8 @@ partially in each task.
 
 Sets that agree on all values of at least one band are candidates; for a true
 Jaccard similarity s the chance of becoming a candidate is
-1 - (1 - s^rows)^bands, above 0.999 for s >= 0.9 with the default 10 bands of
-6 rows.  Each candidate pair is verified with its exact Jaccard similarity, so
+1 - (1 - s^rows)^bands, above 0.99 for s >= 0.9 with the default 10 bands of
+9 rows.  Each candidate pair is verified with its exact Jaccard similarity, so
 no reported pair is below the threshold and the reported similarity is exact.
 Candidates come from a join on (band, bucket) -- a shuffle by bucket -- rather
 than from comparing every pair of sets, and exact copies are collapsed before
@@ -24,10 +24,10 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 10 bands of 6 rows: 60 MinHash columns, which keeps the signature aggregate
+# 10 bands of 9 rows: 90 MinHash columns, which keeps the signature aggregate
 # under Spark's field limit for generated code (100).
 DEFAULT_BANDS = 10
-DEFAULT_ROWS = 6
+DEFAULT_ROWS = 9
 MERSENNE_31 = (1 << 31) - 1
 
 
@@ -82,6 +82,18 @@ def similar_set_pairs(sets: DataFrame, threshold: float, bands: int = DEFAULT_BA
     return scored.where(F.col("similarity") >= threshold)
 
 
+def equal_sets(sets: DataFrame, id_col: str, items: str, min_items: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Groups of ids with the same set of items: (first, items) per group, with the
+    least id as ``first``, and (id, first) per id.  Sets with fewer than
+    ``min_items`` items take no part; they are dropped after the grouping, because
+    a filter before it would build the item arrays twice."""
+    canon = sets.select(F.col(id_col).alias("id"),
+                        F.coalesce(F.array_sort(F.col(items)), F.array().cast("array<string>")).alias("items"))
+    groups = canon.groupBy("items").agg(F.min("id").alias("first"), F.max(F.size("items")).alias("n_items")) \
+        .where(F.col("n_items") >= min_items).select("first", "items")
+    return groups, canon.join(groups, on="items").select("id", "first")
+
+
 def near_duplicate_pairs(sets: DataFrame, id_col: str, items: str, threshold: float,
                          bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS, min_items: int = 1) -> DataFrame:
     """(id_a, id_b, similarity) with id_a < id_b for sets whose exact Jaccard
@@ -96,19 +108,15 @@ def near_duplicate_pairs(sets: DataFrame, id_col: str, items: str, threshold: fl
     the work beyond the required output grows with the distinct sets, however
     many copies one set has.
     """
-    canon = sets.select(F.col(id_col).alias("id"),
-                        F.coalesce(F.array_sort(F.col(items)), F.array().cast("array<string>")).alias("items"))
-    groups = canon.groupBy("items").agg(F.min("id").alias("rep"), F.max(F.size("items")).alias("n_items")) \
-        .where(F.col("n_items") >= min_items)
-    copies = canon.join(groups.select("items", "rep"), on="items").select("id", "rep")
-    distinct_sets = groups.select(F.col("rep").alias("id"), "items")
+    groups, copies = equal_sets(sets, id_col, items, min_items)
+    distinct_sets = groups.select(F.col("first").alias("id"), "items")
     rep_pairs = similar_set_pairs(distinct_sets, threshold, bands, rows)
-    side_a = copies.select(F.col("rep").alias("id_a"), F.col("id").alias("x"))
-    side_b = copies.select(F.col("rep").alias("id_b"), F.col("id").alias("y"))
+    side_a = copies.select(F.col("first").alias("id_a"), F.col("id").alias("x"))
+    side_b = copies.select(F.col("first").alias("id_b"), F.col("id").alias("y"))
     across = rep_pairs.join(side_a, on="id_a").join(side_b, on="id_b") \
         .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
-    first = copies.select("rep", F.col("id").alias("id_a"))
-    second = copies.select("rep", F.col("id").alias("id_b"))
-    within = first.join(second, on="rep").where(F.col("id_a") < F.col("id_b")) \
+    one = copies.select("first", F.col("id").alias("id_a"))
+    other = copies.select("first", F.col("id").alias("id_b"))
+    within = one.join(other, on="first").where(F.col("id_a") < F.col("id_b")) \
         .select("id_a", "id_b", F.lit(1.0).alias("similarity"))
     return across.unionByName(within)

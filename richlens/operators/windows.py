@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from richlens.sources.sinks import stored
+
 
 def percent_of(value: Column | str, total: Column | str) -> Column:
     """``value * 100 / total`` in double arithmetic, in that order; null when the total is 0."""
@@ -48,6 +50,24 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "idx") ->
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
 
 
+def with_parallel_row_index(df: DataFrame, order: Sequence[Column], name: str = "idx") -> DataFrame:
+    """Numbers rows 0 to n-1 in ``order`` for tables of any size.
+
+    Rows are dealt to tasks by ranges of ``order`` and sorted inside each; a
+    row's index is its position in its range plus the rows of all ranges before
+    it.  The only global step sees one row per range.  ``order`` should break
+    every tie, so that no range grows with equal rows.
+    """
+    position_bits = 33  # monotonically_increasing_id: partition number above, row position below
+    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_row", F.monotonically_increasing_id())
+                    .withColumn("_range", F.shiftright("_row", position_bits)), "numbered_rows")
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = sizes.select("_range", (before - F.col("_first")).alias("_shift"))
+    return placed.join(shifts, "_range").withColumn(name, F.col("_row") + F.col("_shift")).select(*df.columns, name)
+
+
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     """Orders rows by the text of ``key`` (so ``101`` precedes ``18``)."""
     return df.orderBy(F.col(key).cast("string"))

@@ -133,6 +133,28 @@ FROM rich_list WHERE country IS NOT NULL AND country <> '' GROUP BY country
 """
 
 
+def country_summary_by_sector_of(people: DataFrame) -> DataFrame:
+    """Country summary per (country, sector); the CPI is that of the pair's own
+    first row, so it may differ between the sectors of a country."""
+    rows = people.where(_non_empty("country") & _non_empty("category"))
+    return rows.groupBy("country", "category").agg(*country_aggregates()) \
+        .select("country", "category", "cpi", "total_worth", "n")
+
+
+def country_summary_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and sector: price index, total worth and number of listed rows."""
+    return country_summary_by_sector_of(_list(spark, tables_dir))
+
+
+COUNTRY_SUMMARY_BY_SECTOR_SQL = """
+SELECT country, category,
+       arg_min(coalesce(cpi_country, 0.0), (person_id, coalesce(cpi_country, 0.0))) AS cpi,
+       coalesce(sum(final_worth), 0)::BIGINT AS total_worth,
+       count(*)::BIGINT AS n
+FROM rich_list WHERE country <> '' AND category <> '' GROUP BY country, category
+"""
+
+
 # ---------------------------------------------------------------- sector summary
 
 

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from richlens.functions.csv import field
 from richlens.functions.numbers import age_band, parse_decimal, parse_integer
-from richlens.operators.aggregates import group_valid, regroup_counts, sum_by, top_label, truncated_mean
-from richlens.operators.windows import percent_of
+from richlens.operators.aggregates import count_by, group_valid, regroup_counts, sum_by, top_label, truncated_mean
+from richlens.operators.windows import percent_of, with_parallel_row_index
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
 from richlens.sources.lines import parse_list_lines, read_numbered_lines
 from richlens.sources.reports import (parse_saved_counts, parse_saved_sector_summary, read_counts,
                                       read_key_value_report, read_sector_summary, run_of)
 from richlens.sources.sinks import (format_country_report, format_sector_share_report,
-                                    format_sector_summary_report, write_key_value, stored)
+                                    format_sector_summary_report, stored, write_key_value, write_table)
 from richlens.sources.tables import BIO_NOTES, REPORT_LINES, RICH_LIST_LINES, read_table
 
 RESUME_COLUMNS = ["run", "idx", "category", "pct", "n", "total_worth", "avg_worth", "top_person"]
@@ -294,6 +294,88 @@ def age_band_resume_from_folder(spark: SparkSession, saved_dir: str, out_dir: st
     return _write_age_bands(read_numbered_lines(spark, saved_dir), out_dir)
 
 
+def saved_sector_history_of(saved: DataFrame) -> DataFrame:
+    """Each sector's share of total worth per saved run, with its share in the run just before.
+
+    Runs follow each other by folder path; repeated lines add up.  A sector that
+    the run just before does not have gets no previous share.
+    """
+    rows = parse_saved_sector_summary(saved, allow_empty_name=True).withColumn("run", run_of("file_name"))
+    totals = sum_by(rows, ["run", "category"], "total_worth", "total_worth")
+    whole = F.sum("total_worth").over(Window.partitionBy("run"))
+    shares = stored(totals.withColumn("pct", percent_of(F.col("total_worth"), whole)), "run_shares")
+    runs = with_parallel_row_index(shares.select("run").distinct(), [F.col("run").asc()])
+    placed = shares.join(runs, "run")
+    before = placed.select((F.col("idx") + 1).alias("idx"), "category", F.col("pct").alias("prev_pct"))
+    return placed.join(before, ["idx", "category"], "left").select("run", "category", "total_worth", "pct", "prev_pct")
+
+
+def saved_sector_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sector's share of total worth moved from one saved run to the next."""
+    return saved_sector_history_of(_saved(spark, tables_dir, "sector_summary"))
+
+
+def saved_sector_history_from_folder(spark: SparkSession, saved_dir: str) -> DataFrame:
+    """The same history from a folder of saved sector summary reports, one folder per run."""
+    return saved_sector_history_of(read_numbered_lines(spark, saved_dir))
+
+
+# ---------------------------------------------------------------- all reports in one run
+
+
+def _staged_list_files(spark: SparkSession, list_dir: str, out: str, on_bad_number: str) -> DataFrame:
+    """The data lines of the files, parsed once and written with their typed fields;
+    only lines with a malformed number keep their text."""
+    f = F.col("fields")
+    numbers = {"age": (4, "int"), "final_worth": (1, "bigint"), "cpi_country": (24, "double")}
+    typed = {name: parse_decimal(field(f, i), spaces=True) if t == "double" else parse_integer(field(f, i), to=t, spaces=True)
+             for name, (i, t) in numbers.items()}
+    malformed = F.lit(False)
+    for name, (i, _) in numbers.items():
+        malformed = malformed | (F.coalesce(F.trim(field(f, i)), F.lit("")) != "") & typed[name].isNull()
+    place = F.concat_ws(":", "file_name", "line_no")
+    reject = F.col("value") if on_bad_number == "null" else F.raise_error(F.concat(F.lit("malformed number in "), place)).cast("string")
+    data = (F.col("line") != "") & ~field(f, 1).eqNullSafe("finalWorth")
+    lines = parse_list_lines(read_numbered_lines(spark, list_dir)).select(
+        data.alias("data"), "file_name", "line_no", field(f, 2).alias("category"), field(f, 5).alias("country"),
+        *[c.alias(name) for name, c in typed.items()], F.when(data & malformed, reject).alias("rejected"))
+    write_table(lines, f"{out}/lines")
+    return spark.read.parquet(f"{out}/lines").where("data")
+
+
+def all_reports_from_files(spark: SparkSession, list_dir: str, out_dir: str | None = None,
+                           on_bad_number: str = "null") -> DataFrame:
+    """Reads a folder of CSV list files and writes the age band, sector and country
+    reports, each to its own folder; returns them as (report, key, value).
+
+    The files are parsed once for all reports.  A malformed number is null and
+    its line is listed by :func:`file_report_rejects`; with
+    ``on_bad_number="fail"`` it fails the job and names the line.
+    """
+    if on_bad_number not in ("null", "fail"):
+        raise ValueError(f"on_bad_number must be 'null' or 'fail', not {on_bad_number!r}")
+    out = out_dir or new_output_dir(spark, "list_reports")
+    rows = _staged_list_files(spark, list_dir, out, on_bad_number)
+    first = F.min(F.struct("file_name", "line_no", F.coalesce("cpi_country", F.lit(0.0)).alias("cpi")))
+    countries = rows.where(F.col("country").isNotNull()).groupBy("country").agg(
+        first["cpi"].alias("cpi"), F.coalesce(F.sum("final_worth"), F.lit(0)).cast("bigint").alias("total_worth"),
+        F.count(F.lit(1)).alias("n"))
+    made = {
+        "age_band": count_by(rows.where(F.col("age").isNotNull()).select(age_band("age").alias("key")), "key", "value"),
+        "category": count_by(rows.where(F.col("category").isNotNull()).select(F.col("category").alias("key")), "key", "value"),
+        "country": format_country_report(countries),
+    }
+    written = [_write_and_read(spark, report, f"{out}/{name}").select(F.lit(name).alias("report"), "key", "value")
+               for name, report in made.items()]
+    return written[0].unionByName(written[1]).unionByName(written[2])
+
+
+def file_report_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines with a malformed number that a run of :func:`all_reports_from_files` met."""
+    lines = spark.read.parquet(f"{out_dir}/lines").where(F.col("rejected").isNotNull())
+    return lines.select("file_name", "line_no", F.col("rejected").alias("value"))
+
+
 SAVED_FIELDS_SQL = """
 SELECT folder, file_name, line_no,
        regexp_replace(file_name, '/[^/]*$', '') AS run,
@@ -398,3 +480,29 @@ SELECT CAST(idx AS VARCHAR) AS key,
        || CAST(total AS VARCHAR) || '   ' || mean || '   ' || top AS value
 FROM r
 """
+
+SAVED_SECTOR_HISTORY_SQL = f"""
+WITH t AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS run, category, sum(total_worth)::BIGINT AS total_worth
+           FROM ({SAVED_SECTORS_SQL}) GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN sum(total_worth) OVER (PARTITION BY run) <> 0
+                     THEN total_worth::DOUBLE * 100 / (sum(total_worth) OVER (PARTITION BY run))::DOUBLE END AS pct,
+             dense_rank() OVER (ORDER BY run) AS i FROM t)
+SELECT s.run, s.category, s.total_worth, s.pct, b.pct AS prev_pct
+FROM s LEFT JOIN s b ON b.i = s.i - 1 AND b.category = s.category
+"""
+
+ALL_REPORTS_SQL = f"""
+WITH r AS (SELECT file_name, line_no, f[3] AS category, f[6] AS country,
+                  CASE WHEN regexp_full_match(f[2], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS worth,
+                  CASE WHEN regexp_full_match(f[5], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[5]) AS INTEGER) END AS age,
+                  CASE WHEN regexp_full_match(f[25], ' *[+-]?[0-9]+(\\.[0-9]+)? *') THEN TRY_CAST(trim(f[25]) AS DOUBLE) END AS cpi
+           FROM ({raw_lines.PARSED_LINES_SQL}) WHERE f[2] IS DISTINCT FROM 'finalWorth')
+SELECT 'age_band' AS report, CASE WHEN age BETWEEN 15 AND 104
+            THEN CAST(15 + 10 * ((age - 15) // 10) AS VARCHAR) || '-' || CAST(24 + 10 * ((age - 15) // 10) AS VARCHAR)
+            ELSE 'Unknown' END AS key, CAST(count(*) AS VARCHAR) AS value
+FROM r WHERE age IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'category', category, CAST(count(*) AS VARCHAR) FROM r WHERE category IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'country', country, CAST(arg_min(coalesce(cpi, 0.0), (file_name, line_no)) AS VARCHAR) || ' ' ||
+       CAST(coalesce(sum(worth), 0) AS VARCHAR) || ' ' || CAST(count(*) AS VARCHAR)
+FROM r WHERE country IS NOT NULL GROUP BY 2
+"""
