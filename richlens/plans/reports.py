@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from richlens.functions.csv import field
 from richlens.functions.numbers import age_band, parse_decimal, parse_integer
 from richlens.operators.aggregates import count_by, group_valid, regroup_counts, sum_by, top_label, truncated_mean
-from richlens.operators.windows import percent_of, with_parallel_row_index
+from richlens.operators.cleaning import fill_default
+from richlens.operators.windows import percent_of, sort_by_key, with_parallel_row_index
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
 from richlens.sources.lines import parse_list_lines, read_numbered_lines
@@ -104,11 +105,12 @@ def age_report_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def age_team_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Legacy strict age count written as one report ordered by key text (``101`` before ``18``)."""
+    """Legacy strict age count written as a report ordered by key text (``101``
+    before ``18``), from its first part file to its last."""
     counts = raw_lines.age_counts_strict_of(_lines(spark, tables_dir))
     out = out_dir or new_output_dir(spark, "age_team_report")
-    report = counts.select(F.col("age").alias("key"), F.col("n").alias("value"))
-    return _write_and_read(spark, report, out, order=[F.col("key")])
+    report = sort_by_key(counts.select(F.col("age").alias("key"), F.col("n").alias("value")), "key")
+    return _write_and_read(spark, report, out)
 
 
 AGE_TEAM_REPORT_SQL = f"SELECT age AS key, CAST(n AS VARCHAR) AS value FROM ({raw_lines.AGE_COUNTS_STRICT_SQL})"
@@ -244,8 +246,8 @@ def read_saved_sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def sector_share_resume_of(saved: DataFrame) -> DataFrame:
     """Share stage per saved run (all its part files together) from saved summary
     lines; a sector without a richest person has an empty name."""
-    rows = parse_saved_sector_summary(saved, allow_empty_name=True).withColumn("run", run_of("file_name")) \
-        .withColumn("top_person", F.coalesce("top_person", F.lit("")))
+    rows = parse_saved_sector_summary(saved, allow_empty_name=True).withColumn("run", run_of("file_name"))
+    rows = fill_default(rows, "top_person", "")
     shares = shares_of_summary(rows, group=["run"], tie=[F.col("file_name"), F.col("line_no")])
     return shares.select(*RESUME_COLUMNS)
 

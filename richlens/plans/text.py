@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from richlens.functions.text import WORD_PATTERN, words
+from richlens.operators.aggregates import grand_total
 from richlens.operators.similarity import equal_sets, near_duplicate_pairs, similar_set_pairs
 from richlens.plans.people import top_per_group
 from richlens.plans.publication import sector_of_person
@@ -150,7 +151,7 @@ def sector_keywords_of(notes: DataFrame, people: DataFrame, k: int = 20) -> Data
         .groupBy("sector", "word").agg(F.count(F.lit(1)).alias("n_notes"))
     counts = stored(counts, "sector_words")
     sizes = counts.where(F.col("word") == "").select("sector", F.col("n_notes").alias("s"))
-    total = sizes.agg(F.sum("s")).scalar()
+    total = grand_total(sizes, "s").scalar()
     holding = counts.where(F.col("word") != "").withColumn("d", F.sum("n_notes").over(Window.partitionBy("word")))
     expected = (F.col("s") * F.col("d")).cast("double") / total
     scored = holding.join(sizes, "sector").select("sector", "word", "n_notes", ((F.col("n_notes") - expected) / F.sqrt(expected)).alias("score"))

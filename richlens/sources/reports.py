@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from richlens.functions.numbers import INTEGER, PRINTED_DOUBLE
 from richlens.functions.text import decode_spaces, drop_final_cr, split_whitespace
+from richlens.operators.cleaning import fill_default, keep_field_count
 
 
 def report_fields(value: Column | str = "value") -> Column:
@@ -36,10 +37,10 @@ def parse_saved_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     ``07`` reads as 7; signs are allowed; padded, short, long and non-numeric
     lines are skipped, as are values that do not fit the types.
     """
-    f = report_fields(value)
-    k, n = F.get(f, 0), F.get(f, 1)
-    ok = (F.size(f) == 2) & _is(k, INTEGER) & _is(n, INTEGER)
-    typed = lines.where(ok).withColumn("key", k.try_cast("int")).withColumn("n", n.try_cast("bigint"))
+    pairs = keep_field_count(lines.withColumn("_fields", report_fields(value)), "_fields", 2)
+    k, n = F.get("_fields", 0), F.get("_fields", 1)
+    typed = pairs.where(_is(k, INTEGER) & _is(n, INTEGER)).withColumn("key", k.try_cast("int")) \
+        .withColumn("n", n.try_cast("bigint")).drop("_fields")
     return typed.where(F.col("key").isNotNull() & F.col("n").isNotNull())
 
 
@@ -82,5 +83,4 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 def read_sector_summary(spark: SparkSession, path: str) -> DataFrame:
     """A saved sector summary report folder as typed summary rows."""
     rows = parse_saved_sector_summary(spark.read.text(path), allow_empty_name=True)
-    return rows.select("category", "n", "total_worth", "avg_worth",
-                       F.coalesce("top_person", F.lit("")).alias("top_person"))
+    return fill_default(rows.select("category", "n", "total_worth", "avg_worth", "top_person"), "top_person", "")

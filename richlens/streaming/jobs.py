@@ -14,10 +14,9 @@ Two kinds of result:
   see committed files only.
 * Running results (word counts, sector and country summaries, current worth)
   are stateful aggregations in update mode.  Each batch's changed rows are
-  written by ``foreachBatch`` into ``batch_id=<n>`` of a result table,
-  overwriting that one folder, so a replayed batch rewrites the same rows.  The
+  added by ``foreachBatch`` and folded into a snapshot every few batches.  The
   current value of a key is its row from the latest batch
-  (:func:`current_rows`).
+  (:func:`current_rows`), found in the last snapshot or the batches after it.
 
 Each job runs until everything that has landed is processed
 (``availableNow``) and returns the result table.
@@ -41,6 +40,9 @@ from richlens.sources.tables import BIO_NOTES, RICH_LIST, RICH_LIST_LINES, WORTH
 PEOPLE_LINE_COLUMNS = ["file_name", "line_no", "person_id", "final_worth", "category", "person_name", "age",
                        "country", "cpi_country"]
 FEED_COLUMNS = ["update_id", "person_id", "observed_at", "final_worth", "feed", "ingested_at"]
+# Batches between two snapshots of a running result, and the mark of a result without one.
+FOLD_EVERY = 20
+NO_SNAPSHOT = -1
 LATE_COLUMNS = ["update_id", "person_id", "feed", "observed_at", "ingested_at", "lag_seconds"]
 
 
@@ -69,24 +71,45 @@ def run_append(stream: DataFrame, out_dir: str, partition_by: list[str] | None =
     writer.start().awaitTermination()
 
 
-def run_updates(stream: DataFrame, out_dir: str) -> None:
-    """Writes each batch's changed rows of a running aggregate into
-    ``out_dir/table/batch_id=<n>``; a replayed batch overwrites its own folder."""
-    table = f"{out_dir}/table"
+def run_updates(stream: DataFrame, out_dir: str, keys: list[str], fold_every: int = FOLD_EVERY) -> None:
+    """Adds each batch's changed rows of a running aggregate to ``out_dir/changes``, and
+    folds them into a snapshot of all current rows after every ``fold_every`` batches.
+
+    A snapshot counts once its number stands in ``out_dir/folds``, so a stop while
+    one is written leaves the older one in force.  A replayed batch adds the same
+    rows again, which changes no current row.
+    """
+    spark = stream.sparkSession
+    _record_fold(spark, out_dir, NO_SNAPSHOT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            _newest_rows(batch.sparkSession, out_dir, keys).write.mode("append").parquet(f"{out_dir}/snapshots/upto={batch_id}")
+            _record_fold(batch.sparkSession, out_dir, batch_id)
 
     stream.writeStream.outputMode("update").foreachBatch(write_batch) \
         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
+def _record_fold(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    spark.range(1).select(F.lit(batch_id).alias("upto")).coalesce(1).write.mode("append").parquet(f"{out_dir}/folds")
+
+
+def _newest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The newest row per key with its batch_id, from the last snapshot and the batches after it."""
+    folded = spark.read.parquet(f"{out_dir}/folds").agg(F.max("upto")).first()[0]
+    rows = spark.read.parquet(f"{out_dir}/changes").where(F.col("batch_id") > folded)
+    if folded != NO_SNAPSHOT:
+        rows = rows.unionByName(spark.read.parquet(f"{out_dir}/snapshots/upto={folded}"))
+    payload = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *payload)).alias("r"))
+    return newest.select(*keys, "r.*")
+
+
 def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The current row per key of a running result table: the one from the latest batch."""
-    table = spark.read.parquet(f"{out_dir}/table")
-    payload = [c for c in table.columns if c not in keys and c != "batch_id"]
-    latest = table.groupBy(*keys).agg(F.max(F.struct("batch_id", *payload)).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in payload])
+    """The current row per key of a running result; reads one snapshot and the batches after it."""
+    return _newest_rows(spark, out_dir, keys).drop("batch_id")
 
 
 def _run(spark: SparkSession, name: str, out_dir: str | None, body: Callable[[str], DataFrame]) -> DataFrame:
@@ -103,7 +126,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     def body(out: str) -> DataFrame:
         notes = table_stream(spark, tables_dir, BIO_NOTES, max_files_per_trigger)
         counts = notes.select(F.explode(words("body")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        run_updates(counts, out)
+        run_updates(counts, out, ["word"])
         return current_rows(spark, out, ["word"])
     return _run(spark, "stream_word_count", out_dir, body)
 
@@ -114,7 +137,7 @@ def stream_sector_summary(spark: SparkSession, tables_dir: str, out_dir: str | N
     def body(out: str) -> DataFrame:
         people = table_stream(spark, tables_dir, RICH_LIST, max_files_per_trigger)
         running = sector_rows(people).groupBy("category").agg(*sector_aggregates())
-        run_updates(running, out)
+        run_updates(running, out, ["category"])
         current = current_rows(spark, out, ["category"])
         return current.select("category", "n", "total_worth", truncated_mean("total_worth", "n").alias("avg_worth"),
                               "top_person")
@@ -129,7 +152,7 @@ def stream_country_summary(spark: SparkSession, tables_dir: str, out_dir: str |
         people = table_stream(spark, tables_dir, RICH_LIST, max_files_per_trigger)
         rows = people.where(F.col("country").isNotNull() & (F.col("country") != ""))
         running = rows.groupBy("country").agg(*country_aggregates())
-        run_updates(running, out)
+        run_updates(running, out, ["country"])
         return current_rows(spark, out, ["country"]).select(*COUNTRY_COLUMNS)
     return _run(spark, "stream_country_summary", out_dir, body)
 
@@ -143,7 +166,7 @@ def stream_latest_worth(spark: SparkSession, tables_dir: str, out_dir: str | Non
         newest = F.max(F.struct("observed_at", "update_id", "final_worth"))
         running = feed.where(F.col("final_worth").isNotNull()).groupBy("person_id").agg(newest.alias("r")) \
             .select("person_id", "r.final_worth", "r.observed_at", "r.update_id")
-        run_updates(running, out)
+        run_updates(running, out, ["person_id"])
         return current_rows(spark, out, ["person_id"]).select("person_id", "final_worth", "observed_at", "update_id")
     return _run(spark, "stream_latest_worth", out_dir, body)
 

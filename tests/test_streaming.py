@@ -62,6 +62,41 @@ def test_restart_gives_batch_result(spark, odd, name, stream_job, batch_job):
     assert _rows(got) == _rows(batch_job(spark, odd))
 
 
+def test_running_result_survives_a_stop_while_folding(spark, odd, monkeypatch):
+    land, files = _landing(spark, odd, "rich_list", 7)
+    out = os.path.join(tempfile.mkdtemp(prefix="richlens-out-"), "out")
+    for i in range(7):
+        _land(land, "rich_list", files, i)
+    monkeypatch.setattr(jobs.run_updates, "__defaults__", (2,))
+    record = jobs._record_fold
+
+    def stop_at_second_fold(session, folder, batch_id):
+        if batch_id == 3:
+            raise RuntimeError("stopped for the test")
+        record(session, folder, batch_id)
+
+    monkeypatch.setattr(jobs, "_record_fold", stop_at_second_fold)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.stream_country_summary(spark, land, out_dir=out, max_files_per_trigger=1)
+    assert jobs.current_rows(spark, out, ["country"]).count() > 0
+    monkeypatch.setattr(jobs, "_record_fold", record)
+    got = jobs.stream_country_summary(spark, land, out_dir=out, max_files_per_trigger=1)
+    assert _rows(got) == _rows(people.country_summary(spark, odd))
+    assert max(r["upto"] for r in spark.read.parquet(f"{out}/folds").collect()) == 5
+
+
+def test_late_arrivals_never_raise_a_final_hour(spark, odd):
+    land, files = _landing(spark, odd, "worth_updates", 3)
+    for i in range(3):
+        _land(land, "worth_updates", files, i)
+    rows = jobs.stream_hourly_update_counts(spark, land, max_files_per_trigger=1).collect()
+    batch = {r["hour"]: r["n_updates"] for r in feed.hourly_update_counts(spark, odd).collect()}
+    assert rows and len({r["hour"] for r in rows}) == len(rows)
+    assert all(r["n_updates"] <= batch[r["hour"]] for r in rows)
+    # Messages are dealt to the three files at random, so most hours of later files come too late.
+    assert any(r["n_updates"] < batch[r["hour"]] for r in rows)
+
+
 def test_hourly_counts_are_final_hours(spark, odd):
     got = jobs.stream_hourly_update_counts(spark, odd)
     batch = {r["hour"]: (r["n_updates"], r["n_persons"]) for r in feed.hourly_update_counts(spark, odd).collect()}
