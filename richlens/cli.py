@@ -16,23 +16,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from richlens.plans import feed, models, people, quality, raw_lines, reports, sketches, text
+from richlens.plans import feed, models, people, publication, quality, raw_lines, reports, sketches, text
 from richlens.sources.lines import list_tables_from_files
 from richlens.streaming import jobs as streaming
 
-MODULES = [people, quality, text, raw_lines, reports, feed, sketches, models]
+MODULES = [people, quality, text, raw_lines, reports, feed, publication, sketches, models]
 STREAMING = [name for name in dir(streaming) if name.startswith("stream_")]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job of the library by name: public functions of (spark, tables_dir) or (spark, saved_dir)."""
+    """Every job of the library by name: public functions of (spark, folder of tables, saved reports or list files)."""
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in MODULES:
         for name, fn in vars(module).items():
             code = getattr(fn, "__code__", None)
             if code is None or name.startswith("_") or getattr(fn, "__module__", "") != module.__name__:
                 continue
-            if code.co_varnames[:2] in (("spark", "tables_dir"), ("spark", "saved_dir")):
+            if code.co_varnames[:2] in (("spark", "tables_dir"), ("spark", "saved_dir"), ("spark", "list_dir")):
                 found[name] = fn
     for name in STREAMING:
         found[name] = getattr(streaming, name)

@@ -22,7 +22,7 @@ from richlens.plans.feed import latest_worth_of
 from richlens.plans.raw_lines import PARSED_LINES_SQL
 from richlens.session import new_output_dir
 from richlens.sources.lines import parse_list_lines
-from richlens.sources.sinks import write_table
+from richlens.sources.sinks import stored, write_table
 from richlens.sources.tables import LIST_CORRECTIONS, RICH_LIST, RICH_LIST_LINES, WORTH_UPDATES, read_table
 
 PUBLISHED_COLUMNS = ["person_id", "person_name", "category", "country", "final_worth", "worth_as_of"]
@@ -84,7 +84,8 @@ def publish_current_list(spark: SparkSession, tables_dir: str, out_dir: str | No
         else listed_persons_of(read_table(spark, tables_dir, RICH_LIST))
     current = current_list_of(persons, read_table(spark, tables_dir, LIST_CORRECTIONS),
                               read_table(spark, tables_dir, WORTH_UPDATES))
-    ranked = with_parallel_row_index(current, [F.col("final_worth").desc_nulls_last(), F.col("person_id").asc()])
+    # Stored first, because dealing rows by ranges reads its input twice.
+    ranked = with_parallel_row_index(stored(current, "unranked_list"), [F.col("final_worth").desc_nulls_last(), F.col("person_id").asc()])
     write_table(ranked.select((F.col("idx") + 1).alias("position"), *PUBLISHED_COLUMNS), out)
     return spark.read.parquet(out)
 
