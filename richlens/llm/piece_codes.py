@@ -8,6 +8,7 @@ distinct piece once per worker, and numpy puts the ids of all texts together.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from richlens.llm.words import byte_flags, slices, span_hashes
 
 KEPT_PIECES = 1_500_000
+# The tokenizer libraries return large objects per string, so few are held at a time.
+ENCODED_AT_ONCE = 5_000
 
 
 class PieceCodes:
@@ -51,9 +54,12 @@ class PieceCodes:
         return borders, borders + (cut[borders] if self.drop_space else 0), np.append(borders[1:], len(data))
 
     def _learn(self, keys: np.ndarray, strings: list[str]) -> None:
-        found = self.encode_strings(strings)
-        sizes = np.array([len(x) for x in found], np.int32)
-        flat = np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))
+        sizes, parts = np.zeros(len(strings), np.int32), [np.zeros(0, np.int32)]
+        for at in range(0, len(strings), ENCODED_AT_ONCE):
+            found = self.encode_strings(strings[at : at + ENCODED_AT_ONCE])
+            sizes[at : at + len(found)] = [len(x) for x in found]
+            parts.append(np.fromiter((i for x in found for i in x), np.int32))
+        flat = np.concatenate(parts)
         if self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(flat), np.int32)])
         self.ids[self.used : self.used + len(flat)] = flat
@@ -86,7 +92,7 @@ class PieceCodes:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, whatever its length; a null text has none."""
-        for _, _, data, offsets in slices(texts, 2 << 20):
+        for _, _, data, offsets in slices(texts):
             if len(data):
                 yield from self._of_slice(data, offsets)
             else:
@@ -98,7 +104,9 @@ def byte_level_codes(tokenizer_file: str) -> PieceCodes:
     """Codes of a byte-level BPE file of the tokenizers library, without special
     tokens.  Its split pattern joins one space to the word behind it, so a piece
     starts at each space with a visible character behind it.  Bytes that may
-    begin a Unicode space stay glued to the space before them."""
+    begin a Unicode space stay glued to the space before them.  The library runs
+    on one thread, because Spark already runs one task on each core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
