@@ -19,10 +19,16 @@ from richlens.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``."""
-    ids = stored(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(broadcast_if_few(ids), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, as ``_row``: document ids may repeat.
+    Stored, because the numbers change when the rows are read in another order."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents without the rows in ``rejected``."""
+    rows = stored(rejected.select("_row").distinct(), "rejected")
+    return numbered.join(broadcast_if_few(rows), "_row", "left_anti").drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +38,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each group that shares 80 percent of its five-word runs."""
-    groups = jaccard_join.jaccard_groups(docs, width=5, percent=80)
-    return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
+    """Keeps one row of each group that shares 80 percent of its five-word runs: the one with
+    the least document id, and of several with that id the first.  A row without an id is
+    kept only if its whole group has none."""
+    numbered = _numbered(docs)
+    groups = jaccard_join.jaccard_groups(numbered, width=5, percent=80, id_col="_row")
+    members = stored(groups.join(numbered.select("_row", "doc_id"), "_row")
+                     .select("_row", "component_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")), "members")
+    firsts = stored(members.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                    .select("component_id", F.col("first._row").alias("first")), "firsts")
+    return _without(numbered, members.join(broadcast_if_few(firsts), "component_id").where(F.col("_row") != F.col("first")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return _without(docs, containment.contained_items(docs, read_table(spark, sf_dir, "benchmark")))
+    numbered = _numbered(docs)
+    found = containment.contained_items(numbered, read_table(spark, sf_dir, "benchmark"), id_col="_row")
+    return _without(numbered, found.select(F.col("doc_id").alias("_row")))
 
 
 def secrets_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,3 +40,15 @@ def test_pipeline_stages(spark, sf, table, prose):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, own.limit(0), sf).columns == own.columns, name
     assert 0 < corpus_pipeline.run(spark, sf).count() < docs.count()
+
+
+def test_repeated_ids_lose_only_copies_and_leaks(spark, sf, table, prose):
+    stages = dict(corpus_pipeline.STAGES)
+    first, other, third = (" ".join(prose(k, 80)) for k in (11, 12, 13))
+    leak = " ".join(prose(14, 60)) + " " + spark.read.parquet(f"{sf}/benchmark.parquet").where("length(text) > 150").first()["text"]
+    # made-up documents: 1 is a repeated row; 3 names a copy of 2 and a clean text; 4 names a leak and a clean text
+    rows = [(1, first), (1, first), (3, other), (2, other), (3, third), (4, leak), (4, "clean words only")]
+    docs = spark.createDataFrame([(k, text, "en", None, len(text)) for k, text in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    left = lambda name: sorted((r["doc_id"], r["text"]) for r in stages[name](spark, docs, sf).collect())
+    assert left("n-gram Jaccard join") == sorted([(1, first), (2, other), (3, third), (4, leak), (4, "clean words only")])
+    assert left("benchmark decontamination") == sorted(x for x in rows if x[1] != leak)
