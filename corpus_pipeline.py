@@ -33,7 +33,11 @@ def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled documents teach; texts without
-    letters and texts that fit none of the languages go."""
+    letters and texts that fit none of the languages go.  If no document with letters
+    has a label, there is no language to fit, and all texts with letters stay."""
+    readable = docs.where(language_id.has_letters(F.col("text")))
+    if readable.where(F.col("lang").isNotNull()).isEmpty():
+        return readable
     return language_id.identify(docs, docs).where(F.col("lang_score") >= LEAST_LANGUAGE_SCORE).select(*docs.columns)
 
 

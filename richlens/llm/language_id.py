@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from richlens.llm.id_sets import drawn
@@ -118,6 +118,11 @@ def _fit(sample: DataFrame, languages: list[str], idf: np.ndarray) -> tuple[np.n
     return np.frombuffer(row["weights"]).reshape(-1, len(languages)), row["temperature"]
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              pred_col: str = "lang_pred", score_col: str = "lang_score") -> DataFrame:
     """``docs`` with each row's language and its probability, from the text alone.
@@ -128,7 +133,7 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     letter gets ``und`` and score 0, and so do all texts if there is nothing to
     learn from.  Other columns stay; columns of the new names are replaced.
     """
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    letters = has_letters(F.col(text_col))
     usable = labelled.where(letters & F.col(lang_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
     chosen = drawn(usable, "id", SAMPLE_PER_LANGUAGE, "language", per="lang").select("id", "draw").distinct()

@@ -52,3 +52,9 @@ def test_repeated_ids_lose_only_copies_and_leaks(spark, sf, table, prose):
     left = lambda name: sorted((r["doc_id"], r["text"]) for r in stages[name](spark, docs, sf).collect())
     assert left("n-gram Jaccard join") == sorted([(1, first), (2, other), (3, third), (4, leak), (4, "clean words only")])
     assert left("benchmark decontamination") == sorted(x for x in rows if x[1] != leak)
+
+
+def test_without_language_labels_all_texts_with_letters_stay(spark, sf, table):
+    docs = table([*ODD_TEXTS, "123 !?"], lang=None).select("doc_id", "text", "lang", "source", "n_chars")
+    kept = dict(corpus_pipeline.STAGES)["language ID"](spark, docs, sf)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(range(4, 12))
