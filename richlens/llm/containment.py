@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from richlens.llm.words import text_shingles
+from richlens.llm.words import counts_per_text, slices, text_shingles, word_spans
 
 ITEM_BLOCK_CHARS = 32_000_000
 TABLE_BITS = 20
@@ -37,8 +37,8 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     ``percent`` of the distinct ``width``-word shingles of an item.
 
     Words are what stands between white space, lower-cased.  An item with
-    fewer words is one shingle, its whole word sequence, and is only found in a
-    document of just these words.  Null and blank items and documents are never
+    fewer words is one shingle, its whole word sequence, and is found wherever
+    these words follow each other in a document.  Null and blank items and documents are never
     found.  Repeated rows give repeated pairs.  Items are taken to the executors
     in blocks of about 32 million characters, one pass over the documents each.
     """
@@ -49,31 +49,46 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     found = None
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).collect()
-        part = _found_in(source, [r["item_id"] for r in rows], list(text_shingles(pa.array([r["text"] for r in rows], pa.string()), width)), width, percent)
+        part = _found_in(source, [r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()), width, percent)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _found_in(docs: DataFrame, names: list[int | None], sets: list[np.ndarray], width: int, percent: int) -> DataFrame:
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    counts = [counts_per_text(word_spans(data, offsets)[0], offsets) for _, _, data, offsets in slices(texts)]
+    return np.concatenate([np.zeros(0, np.int64), *counts])
+
+
+def _index(names: list[int | None], texts: pa.Array, width: int, percent: int) -> tuple:
+    """The shingle width, and the items' names, shingles, kept hashes in order and the items that these belong to."""
+    sets = list(text_shingles(texts, width))
     kept = [minimum_hashes(s, percent) for s in sets]
-    hashes = np.concatenate([np.zeros(0, np.uint64), *kept])
+    hashes = np.concatenate(kept)
     order = np.argsort(hashes, kind="stable")
-    owners = np.repeat(np.arange(len(sets)), [len(k) for k in kept])[order]
-    index = docs.sparkSession.sparkContext.broadcast((names, sets, hashes[order], owners))
+    return width, names, sets, hashes[order], np.repeat(np.arange(len(sets)), [len(k) for k in kept])[order]
+
+
+def _found_in(docs: DataFrame, names: list[int | None], texts: pa.Array, width: int, percent: int) -> DataFrame:
+    """Items shorter than ``width`` words have an index of their own length each; all are searched in one pass."""
+    widths = np.minimum(_word_counts(texts), width)
+    indexes = [_index([names[k] for k in at], texts.take(pa.array(at)), int(size), percent)
+               for size in np.unique(widths[widths > 0]) for at in [np.flatnonzero(widths == size)]]
+    shared_indexes = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, sets, hashes, owners = index.value
-        table = np.zeros(1 << TABLE_BITS, bool)
-        table[hashes >> np.uint64(64 - TABLE_BITS)] = True
+        tables = np.zeros((len(shared_indexes.value), 1 << TABLE_BITS), bool)
+        for table, (_, _, _, hashes, _) in zip(tables, shared_indexes.value):
+            table[hashes >> np.uint64(64 - TABLE_BITS)] = True
         for batch in batches:
             out: list[tuple] = []
-            for doc, found in zip(batch.column(0).to_pylist(), text_shingles(batch.column(1), width)):
-                near = found[table[found >> np.uint64(64 - TABLE_BITS)]]
-                first, last = np.searchsorted(hashes, near, "left"), np.searchsorted(hashes, near, "right")
-                for k in sorted({int(o) for a, b in zip(first, last) for o in owners[a:b]}):
-                    shared = int(np.isin(sets[k], found, assume_unique=True).sum())
-                    if 100 * shared >= percent * len(sets[k]):
-                        out.append((doc, names[k], shared, len(sets[k])))
+            for table, (size, names, sets, hashes, owners) in zip(tables, shared_indexes.value):
+                for doc, found in zip(batch.column(0).to_pylist(), text_shingles(batch.column(1), size)):
+                    near = found[table[found >> np.uint64(64 - TABLE_BITS)]]
+                    first, last = np.searchsorted(hashes, near, "left"), np.searchsorted(hashes, near, "right")
+                    for k in sorted({int(o) for a, b in zip(first, last) for o in owners[a:b]}):
+                        shared = int(np.isin(sets[k], found, assume_unique=True).sum())
+                        if 100 * shared >= percent * len(sets[k]):
+                            out.append((doc, names[k], shared, len(sets[k])))
             yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in out], pa.int64()) for k in range(4)],
                                              ["doc_id", "item_id", "n_shared", "n_shingles"])
 

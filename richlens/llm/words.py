@@ -108,7 +108,7 @@ def shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndar
     ends = np.cumsum(counts)
     firsts, weights = ends - counts, _powers(BASE, width)
     total, room = np.zeros(len(words), np.uint64), np.repeat(ends, counts) - np.arange(len(words))
-    for k in range(width):
+    for k in range(min(width, len(words))):
         total[: len(words) - k] += np.where(room[: len(words) - k] > k, words[k:], 0) * weights[k]
     keep = room >= width
     short = (counts > 0) & (counts < width)

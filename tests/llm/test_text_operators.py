@@ -74,6 +74,15 @@ def test_contained_items(table, prose, spark):
     assert containment.contained_items(table(texts), items.limit(0)).count() == 0
 
 
+def test_short_items_inside_long_documents(table, prose, spark):
+    long = prose(53, 3000)
+    item = ["Quick", "zebra", "jumps", "high"]
+    texts = [" ".join(long[:1500] + item[:n] + long[1500:]) for n in range(5)] + ["zebra quick", None]
+    items = spark.createDataFrame([(n, " ".join(item[:n])) for n in range(5)], "item_id bigint, text string")
+    got = {tuple(r) for r in containment.contained_items(table(texts), items).collect()}
+    assert got == {(n + 1, k, 1, 1) for n in range(5) for k in range(1, n + 1)} | {(6, 1, 1, 1)}
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 33, 400])
 def test_an_item_at_the_limit_keeps_a_minimum_hash(size):
     item = np.sort(np.random.default_rng(size).integers(0, 1 << 63, size).astype(np.uint64))
