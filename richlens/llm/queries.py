@@ -40,7 +40,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document and whether they decode to its text."""
-    return sentence_pieces.encode(documents(spark, tables_dir).select("doc_id", "text"), tokenizer_path("piece_bpe_32k.model")).drop("text")
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(documents(spark, tables_dir).select("doc_id", "text"), model)
+    return sentence_pieces.decode(encoded, model, text_col="decoded") \
+        .select("doc_id", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

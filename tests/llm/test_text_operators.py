@@ -125,9 +125,19 @@ def test_sentence_pieces_equal_the_library(table, vocabulary):
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
     texts = [*ODD_TEXTS, " leading", "trailing ", "two  spaces", "a\u2581b"]
-    rows = sentence_pieces.encode(table(texts), vocabulary("piece_bpe_32k.model")).sort("doc_id").collect()
+    ids = sentence_pieces.encode(table(texts), vocabulary("piece_bpe_32k.model"))
+    rows = sentence_pieces.decode(ids, vocabulary("piece_bpe_32k.model"), text_col="decoded").sort("doc_id").collect()
     assert [r["ids"] for r in rows] == [model.encode(t or "") for t in texts]
-    assert [r["restored"] for r in rows] == [True] * (len(texts) - 1) + [False]
+    assert [r["decoded"] == (r["text"] or "") for r in rows] == [True] * (len(texts) - 1) + [False]
+
+
+def test_stored_ids_become_texts(spark, vocabulary):
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    texts = ["plain words", "É 日本 😀", "", None]
+    ids = spark.createDataFrame([(k, None if t is None else model.encode(t)) for k, t in enumerate(texts)], "doc_id bigint, ids array<int>")
+    rows = sentence_pieces.decode(ids, vocabulary("piece_bpe_32k.model")).sort("doc_id").collect()
+    assert [r["text"] for r in rows] == texts
 
 
 def test_language_of_held_out_documents(spark, sf):
