@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from conftest import ODD_TEXTS
+from tests.llm.conftest import ODD_TEXTS
 from pyspark.sql import functions as F
 
 from richlens.llm import (chat_format, containment, grammar_files, jaccard_join, language_id, quality, secret_scan, sentence_pieces, separator_scan,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from conftest import ODD_TEXTS
+from tests.llm.conftest import ODD_TEXTS
 
 import corpus_pipeline
 from richlens.llm import vector_search
