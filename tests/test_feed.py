@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from richlens.plans import feed
-from tests.conftest import assert_same, duck, normalise
+from tests.comparing import assert_same, duck, normalise
 
 CASES = [
     (feed.dedupe_worth_updates, feed.DEDUPE_WORTH_UPDATES_SQL),

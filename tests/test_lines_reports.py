@@ -11,7 +11,7 @@ import pytest
 from richlens.plans import raw_lines, reports
 from richlens.sources import reports as saved
 from tests import brute
-from tests.conftest import assert_same, duck, normalise
+from tests.comparing import assert_same, duck, normalise
 
 
 def _lines(spark, d):

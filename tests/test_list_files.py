@@ -9,7 +9,7 @@ import pytest
 
 from richlens.plans import raw_lines, reports
 from richlens.sources.lines import list_tables_from_files, read_numbered_lines, read_people_csv
-from tests.conftest import normalise
+from tests.comparing import normalise
 
 
 def _folder(files: dict[str, str]) -> str:

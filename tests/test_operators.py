@@ -17,7 +17,7 @@ from richlens.plans import feed, people, raw_lines, text
 from richlens.sources.lines import read_lines, read_people_csv
 from richlens.sources.reports import read_counts, read_sector_summary
 from richlens.sources.sinks import format_country_report, format_sector_summary_report, write_key_value
-from tests.conftest import normalise
+from tests.comparing import normalise
 
 # Made-up people in the published CSV layout: 25 fields, price index last.
 EDGE_CSV = """id,finalWorth,category,personName,age,country,cpi_country

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from richlens.plans import people
-from tests.conftest import assert_same, duck
+from tests.comparing import assert_same, duck
 
 CASES = [
     (people.age_counts, people.AGE_COUNTS_SQL),

@@ -58,7 +58,7 @@ def test_merged_batches_equal_one_pass(spark, odd, seed, batches):
     from pyspark.sql import functions as F
 
     from richlens.plans import people
-    from tests.conftest import normalise
+    from tests.comparing import normalise
 
     rows = spark.read.parquet(f"{odd}/rich_list.parquet")
     split = rows.withColumn("batch", F.pmod(F.xxhash64(F.lit(seed), "person_id", "final_worth", "person_name"),

@@ -11,7 +11,7 @@ import pytest
 from richlens.functions.text import WORD_PATTERN
 from richlens.operators.windows import with_parallel_row_index
 from richlens.plans import people, publication, reports, text
-from tests.conftest import assert_same, duck, normalise
+from tests.comparing import assert_same, duck, normalise
 
 QUERIES = [
     (people.country_summary_by_sector, people.COUNTRY_SUMMARY_BY_SECTOR_SQL),

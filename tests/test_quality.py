@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from richlens.plans import quality
-from tests.conftest import assert_same, duck
+from tests.comparing import assert_same, duck
 
 CASES = [
     (quality.duplicate_person_ids, quality.DUPLICATE_PERSON_IDS_SQL),

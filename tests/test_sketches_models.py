@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from richlens.plans import models, sketches
-from tests.conftest import data_dir, duck
+from tests.comparing import data_dir, duck
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -93,7 +93,7 @@ def test_forecast_backtest_matches_last_close_or_better(spark):
 
 
 def test_forecast_matches_sql(spark, odd):
-    from tests.conftest import assert_same
+    from tests.comparing import assert_same
     assert_same(models.worth_forecast(spark, odd), duck(odd), models.WORTH_FORECAST_SQL, digits=6)
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from richlens.plans import feed, people, raw_lines, text
 from richlens.streaming import jobs
-from tests.conftest import assert_same, duck, normalise
+from tests.comparing import assert_same, duck, normalise
 
 
 def _rows(df):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from richlens.plans import text
-from tests.conftest import assert_same, data_dir, duck
+from tests.comparing import assert_same, data_dir, duck
 
 WORD = re.compile(r"[^ \t\n\r\f]+")
 
