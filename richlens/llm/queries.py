@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from richlens.llm import containment, grammar_files, jaccard_join, language_id, quality, secret_scan, sentence_pieces, vector_search
+from richlens.llm import containment, grammar_files, jaccard_join, language_id, periodic_runs, phrase_mining, quality, \
+    secret_scan, sentence_pieces, sequence_packing, vector_search
 from richlens.session import new_output_dir
 from richlens.sources.tables import read_table
 
@@ -77,3 +78,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~in_fold("doc_id", 5, 0))
     return quality.quality_scores(documents(spark, tables_dir), labels) \
         .select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", "predicted")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest of them, and digests of all runs and of the text without repetitions."""
+    runs = F.col("runs")
+    first = F.array_min(F.transform(runs, lambda r: F.struct((-r["length"]).alias("k"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return periodic_runs.periodic_runs(docs.select("doc_id", "text")).withColumn("longest", first).select(
+        "doc_id", F.size(runs).cast("bigint").alias("n_runs"), "longest.start", (-F.col("longest.k")).alias("length"), "longest.period",
+        F.call_function("div", -F.col("longest.k") * 1000, F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return phrase_mining.collocations(documents(spark, tables_dir), least=100, most=2000)
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return sequence_packing.packed_sequences(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"))

@@ -3,18 +3,22 @@
 The texts of an Arrow batch lie in one buffer of UTF-8 bytes.  Words are found
 and hashed over that buffer with a few numpy passes, so no Python code runs per
 word, and any text length works: memory follows the batch, and long texts are
-hashed block by block.
+hashed block by block.  Words of ``LONG_WORD`` bytes and more, rare in prose,
+are hashed one by one, because a polynomial modulo 2^64 cannot tell apart all
+long words of a regular build.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 256
 # Odd 64-bit constants: the base of the word polynomial and the multipliers of the splitmix64 finaliser.
 BASE = 0x9E3779B97F4A7C15
 MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -91,6 +95,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         begin, end = starts[at:to] - first, ends[at:to] - first
         out[at:to] = (sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64)
         at = to
+    for k in np.flatnonzero(ends - starts >= LONG_WORD):
+        word = data[starts[k] : ends[k]].tobytes()
+        out[k] = int.from_bytes(blake2b(word.lower() if fold_case else word, digest_size=8).digest(), "little")
     return mixed(out)
 
 
