@@ -1,7 +1,7 @@
 """Phrases of two to five words that belong together, mined from all texts of a language.
 
 A phrase can only be frequent if the phrases one word shorter inside it are.  A
-sample of the texts proposes frequent phrases; then one pass over all texts counts
+sample of places in the texts proposes frequent phrases; then one pass over all texts counts
 exactly what is proposed and its border: every phrase whose two shorter phrases
 are both proposed.  If a phrase of the border proves frequent, the proposals grow
 by it and a further pass counts the border that this opens, until nothing is added
@@ -15,7 +15,7 @@ shuffle; texts are read once more for the words of the frequent ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -30,7 +30,7 @@ from richlens.sources.sinks import stored
 MOST_WORDS = 5
 SAMPLE_PARTS = 10
 # A phrase is proposed from this part of the occurrences that the sample should hold.
-LOWERED = 0.4
+LOWERED = 0.2
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 1 << 22
 _BREAKS = byte_flags(b".,;:!?\n\v\f\r")
@@ -62,57 +62,86 @@ class Proposals:
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _phrases(langs: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]]:
-    """Per slice: bytes, word borders, each word's row, and for 0 to ``MOST_WORDS`` words the
-    hash of the phrase from each word on, and whether that many words stand in one piece."""
+class Words:
+    """The words of a slice of texts: their bytes, places, rows, hashes, languages and pieces."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray):
+        self.data = data
+        self.starts, self.ends = word_spans(data, offsets, _SPACES)
+        self.rows = np.searchsorted(offsets, self.starts, "right") - 1
+        self.hashes, self.langs = span_hashes(data, self.starts, self.ends, fold_case=True), langs[self.rows]
+        self.pieces = np.cumsum(_BREAKS[data], dtype=np.int64)[self.starts] + self.rows if len(self.starts) else self.starts
+
+    def keys(self, size: int, at: np.ndarray) -> np.ndarray:
+        """Hashes of the phrases of ``size`` words from the places ``at`` on, by language."""
+        total = np.zeros(len(at), np.uint64)
+        for k in range(size):
+            total += self.hashes[at + k] * np.uint64(pow(BASE, k, 1 << 64))
+        return mixed(total ^ mixed(self.langs[at] + np.uint64(size)))
+
+    def whole(self, size: int, at: np.ndarray) -> np.ndarray:
+        """Those of the places from which ``size`` words stand in one piece."""
+        at = at[at + size <= len(self.starts)]
+        return at[self.pieces[at] == self.pieces[at + size - 1]]
+
+    def with_border(self, proposed: Proposals) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """(size, places, hashes, which are proposed) of the phrases whose shorter phrases are all proposed."""
+        at = np.arange(len(self.starts))
+        for size in range(1, MOST_WORDS + 1):
+            keys = self.keys(size, at)
+            inside = proposed.hold(keys)
+            yield size, at, keys, inside
+            held = np.zeros(len(self.starts) + 1, bool)
+            held[at[inside]] = True
+            at = self.whole(size + 1, np.flatnonzero(held[:-1] & held[1:]))
+
+
+def _slices(langs: pa.Array, texts: pa.Array) -> Iterator[tuple[int, Words]]:
+    """The first row of each slice and its words."""
     names = langs.dictionary_encode()
     marks = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in names.dictionary.to_pylist()], np.uint64)
     own = marks[names.indices.to_numpy()]
-    for first, _, data, offsets in slices(texts, SLICE_BYTES):
-        starts, ends = word_spans(data, offsets, _SPACES)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        piece = np.cumsum(_BREAKS[data], dtype=np.int64)[starts] + rows if len(starts) else starts
-        hashes, lang = span_hashes(data, starts, ends, fold_case=True), own[first + rows]
-        total, weight, keys, whole = np.zeros(len(starts), np.uint64), 1, [], []
-        for k in range(MOST_WORDS + 1):
-            if k:
-                total[: len(total) - k + 1] += hashes[k - 1 :] * np.uint64(weight)
-                weight = weight * BASE % (1 << 64)
-            keys.append(mixed(total ^ mixed(lang + np.uint64(k))))
-            fits = np.ones(len(starts), bool)
-            if k > 1:
-                fits[len(fits) - k + 1 :] = False
-                fits[: len(fits) - k + 1] = piece[k - 1 :] == piece[: len(piece) - k + 1]
-            whole.append(fits)
-        yield data, starts, ends, first + rows, keys, whole
-
-
-def _counts(texts: DataFrame, proposed: Proposals | None, before: Proposals | None = None) -> DataFrame:
-    """(key, n) of all phrases, or of those whose shorter phrases are all ``proposed``
-    and not yet all in ``before``.  The phrase of no words counts a language's words."""
-    spark = texts.sparkSession
-    now, past = spark.sparkContext.broadcast(proposed), spark.sparkContext.broadcast(before)
+    for first, stop, data, offsets in slices(texts, SLICE_BYTES):
+        yield first, Words(data, offsets, own[first:stop])
+
+
+def _added(texts: DataFrame, found: Callable[[Words], Iterator[np.ndarray]]) -> DataFrame:
+    """(key, n): how often ``found`` gives each phrase hash over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, keys, whole in _phrases(batch.column(0), batch.column(1)):
-                found = []
-                for k in range(MOST_WORDS + 1):
-                    counted = whole[k]
-                    if k < 2:
-                        counted = counted & (past.value is None)
-                    elif now.value is not None:
-                        for proposals, wanted in ((now.value, True), (past.value, False)):
-                            if proposals is not None:
-                                shorter = np.zeros(len(counted), bool)
-                                at = np.flatnonzero(counted)
-                                shorter[at] = proposals.hold(keys[k - 1][at]) & proposals.hold(keys[k - 1][at + 1])
-                                counted = counted & (shorter == wanted)
-                    found.append(keys[k][counted])
-                names, n = np.unique(np.concatenate(found), return_counts=True)
+            for _, words in _slices(batch.column(0), batch.column(1)):
+                names, n = np.unique(np.concatenate(list(found(words))), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
-    return texts.select("lang", "text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _sampled(texts: DataFrame) -> DataFrame:
+    """Counts of all phrases from a part of the places on, drawn in every text: a phrase may stand in few texts."""
+
+    def found(words: Words) -> Iterator[np.ndarray]:
+        drawn = np.flatnonzero(mixed(np.arange(1, len(words.starts) + 1, dtype=np.uint64)) % np.uint64(SAMPLE_PARTS) == 0)
+        for size in range(1, MOST_WORDS + 1):
+            yield words.keys(size, words.whole(size, drawn))
+
+    return _added(texts, found)
+
+
+def _counted(texts: DataFrame, proposed: Proposals, before: Proposals | None = None) -> DataFrame:
+    """Counts of what is ``proposed`` and its border, without what ``before`` had counted
+    already.  The phrase of no words counts a language's words."""
+    now, past = texts.sparkSession.sparkContext.broadcast(proposed), texts.sparkSession.sparkContext.broadcast(before)
+
+    def found(words: Words) -> Iterator[np.ndarray]:
+        if past.value is None:
+            yield words.keys(0, np.arange(len(words.starts)))
+            yield from (keys for _, _, keys, _ in words.with_border(now.value))
+        else:
+            for (_, at, keys, _), (_, known, _, _) in zip(words.with_border(now.value), words.with_border(past.value)):
+                yield keys[~np.isin(at, known, assume_unique=True)]
+
+    return _added(texts, found)
 
 
 def _texts_of(texts: DataFrame, wanted: Proposals) -> DataFrame:
@@ -122,44 +151,43 @@ def _texts_of(texts: DataFrame, wanted: Proposals) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
-            for data, starts, ends, rows, keys, whole in _phrases(batch.column(0), batch.column(1)):
+            for first, words in _slices(batch.column(0), batch.column(1)):
                 out: list[tuple] = []
-                for k in range(MOST_WORDS + 1):
-                    at = np.flatnonzero(whole[k])
-                    at = at[shared.value.hold(keys[k][at])]
-                    names, firsts = np.unique(keys[k][at], return_index=True)
+                empty = np.arange(len(words.starts))
+                for size, at, keys, inside in [(0, empty, words.keys(0, empty), slice(None)), *words.with_border(shared.value)]:
+                    names, firsts = np.unique(keys[inside], return_index=True)
                     new = ~np.isin(names, seen)
                     seen = np.union1d(seen, names[new])
-                    for name, i in zip(names[new].view(np.int64).tolist(), at[firsts[new]].tolist()):
-                        phrase = b" ".join(data[starts[j] : ends[j]].tobytes() for j in range(i, i + k))
-                        out.append((name, batch.column(0)[int(rows[i])].as_py(), k, phrase.lower().decode()))
+                    for name, i in zip(names[new].view(np.int64).tolist(), at[inside][firsts[new]].tolist()):
+                        phrase = b" ".join(words.data[words.starts[j] : words.ends[j]].tobytes() for j in range(i, i + size))
+                        out.append((name, batch.column(0)[first + int(words.rows[i])].as_py(), size, phrase.lower().decode()))
                 columns = zip(*out) if out else ([],) * 4
                 kinds = (pa.int64(), pa.string(), pa.int32(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["key", "lang", "size", "phrase"])
 
-    return texts.select("lang", "text").mapInArrow(read, "key bigint, lang string, size int, phrase string")
+    return texts.mapInArrow(read, "key bigint, lang string, size int, phrase string")
 
 
-def frequent_phrases(docs: DataFrame, least: int, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(lang, size, phrase, f): how often each phrase of up to ``MOST_WORDS`` words occurs in
     its language, if at least ``least`` times.  The row of size 0 counts the language's words."""
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).cast("string").alias("text"), id_col)
-    sample = texts.where(F.pmod(F.xxhash64(id_col, F.lit("phrases")), F.lit(SAMPLE_PARTS)) == 0)
-    known = Proposals(_counts(sample, None).where(F.col("n") >= max(1, int(LOWERED * least / SAMPLE_PARTS))))
-    passes = [stored(_counts(texts, known), "phrase_counts")]
-    while (grown := known | Proposals(passes[-1].where(F.col("n") >= least))) != known:
-        passes.append(stored(_counts(texts, grown, known), "phrase_counts"))
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    frequent = lambda counts: stored(counts.where(F.col("n") >= least), "frequent_hashes")
+    known = Proposals(_sampled(texts).where(F.col("n") >= max(1, int(LOWERED * least / SAMPLE_PARTS))))
+    passes = [frequent(_counted(texts, known))]
+    while (grown := known | Proposals(passes[-1])) != known:
+        passes.append(frequent(_counted(texts, grown, known)))
         known = grown
-    frequent = reduce(DataFrame.unionByName, passes).where(F.col("n") >= least)
-    named = _texts_of(texts, Proposals(frequent)).groupBy("key").agg(F.min(F.struct("lang", "size", "phrase")).alias("p"))
-    return stored(frequent.join(named, "key").select("p.*", F.col("n").alias("f")), "frequent_phrases")
+    hashes = reduce(DataFrame.unionByName, passes)
+    named = _texts_of(texts, Proposals(hashes)).groupBy("key").agg(F.min(F.struct("lang", "size", "phrase")).alias("p"))
+    return stored(hashes.join(named, "key").select("p.*", F.col("n").alias("f")), "frequent_phrases")
 
 
 def _part(words: Column, first: Column | int, size: Column) -> Column:
     return F.array_join(F.slice(words, first, size), " ")
 
 
-def collocations(docs: DataFrame, least: int = 100, most: int | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, most: int | None = None, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score) of phrases of 2 to 5 words that occur ``a`` >= ``least`` times.
 
     Texts are cut at ``. , ; : ! ?`` and line ends, words at spaces and tabs, with
@@ -171,7 +199,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int | None = None, id_
     phrases if that is given.  A null language is ``und``; null, empty and blank
     texts hold no phrases.
     """
-    counts = frequent_phrases(docs, least, id_col, text_col, lang_col)
+    counts = frequent_phrases(docs, least, text_col, lang_col)
     words = F.split("phrase", " ")
     inner = F.array(_part(words, 1, F.col("size") - 1), _part(words, 2, F.col("size") - 1))
     covered = counts.where("size > 2").select("lang", F.explode(inner).alias("phrase"), "f").distinct()
