@@ -28,6 +28,8 @@ from richlens.sources.tables import LIST_CORRECTIONS, RICH_LIST, WORTH_UPDATES,
 FEED_COLUMNS = ["update_id", "person_id", "observed_at", "final_worth", "feed", "ingested_at"]
 LATE_COLUMNS = ["update_id", "person_id", "feed", "observed_at", "ingested_at", "lag_seconds"]
 CORRECTED_COLUMNS = ["person_id", "final_worth", "category", "person_name", "age", "country", "cpi_country"]
+# The origin of a row that only marks a person as deleted by a correction.
+DELETED = "deleted"
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def apply_worth_updates(spark: SparkSession, tables_dir: str, out_dir: str | Non
     stored = spark.read.parquet(stored_list) if stored_list else read_table(spark, tables_dir, RICH_LIST)
     merged = apply_worth_updates_of(stored, _feed(spark, tables_dir))
     write_table(merged, out)
-    return spark.read.parquet(out).select("person_id", "recorded_at", "final_worth", "worth_as_of")
+    return listed(spark.read.parquet(out)).select("person_id", "recorded_at", "final_worth", "worth_as_of")
 
 
 APPLY_WORTH_UPDATES_SQL = f"""
@@ -154,30 +156,39 @@ def merge_list_corrections(stored: DataFrame, corrections: DataFrame) -> DataFra
     Per person the latest correction (changed_at, then change_id) decides: a
     delete removes all the person's rows, an upsert leaves exactly one row with
     the corrected values, recorded and valued at changed_at; columns that
-    corrections do not carry are null.  A correction that the stored row already
-    holds is not applied again, so later readings of its worth stay.
+    corrections do not carry are null.  ``corrected`` keeps the time and id of the
+    correction that a row stems from, and a deleted person stays as a mark of
+    origin ``deleted`` (see :func:`listed`).  Only later corrections apply, so
+    older batches change nothing and later readings of a corrected worth stay.
     """
-    op = F.lower(F.trim(F.col("op")))
-    valid = corrections.withColumn("op", op).where(F.col("op").isin("upsert", "delete"))
-    payload = ["changed_at", "op", *[c for c in CORRECTED_COLUMNS if c != "person_id"]]
+    payload = ["changed_at", *[c for c in CORRECTED_COLUMNS if c != "person_id"]]
+    by = F.struct("changed_at", "change_id")
     rows = stored.withColumns({
         "origin": F.col("origin") if "origin" in stored.columns else F.lit("list"),
+        "corrected": F.col("corrected") if "corrected" in stored.columns else F.lit(None).cast("struct<changed_at:timestamp,change_id:bigint>"),
         "recorded_at": F.col("recorded_at") if "recorded_at" in stored.columns else F.lit(None).cast("timestamp")})
     rows = rows if "worth_as_of" in rows.columns else rows.withColumn("worth_as_of", F.col("recorded_at"))
-    decided = valid.select("person_id", "change_id", *payload).groupBy("person_id") \
-        .agg(F.max(F.struct("changed_at", "change_id", F.struct(*payload).alias("c"))).alias("r")).select("person_id", "r.c.*")
-    applied = rows.where(F.col("origin") == "correction").select("person_id", F.col("recorded_at").alias("changed_at"))
-    open_changes = decided.join(applied, ["person_id", "changed_at"], "left_anti")
+    decided = corrections.withColumn("op", F.lower(F.trim("op"))).where(F.col("op").isin("upsert", "delete")).groupBy("person_id") \
+        .agg(F.max(F.struct(by.alias("by"), "op", F.struct(*payload).alias("c"))).alias("r")).select("person_id", "r.by", "r.op", "r.c.*")
+    applied = rows.where(F.col("corrected").isNotNull()).groupBy("person_id").agg(F.max("corrected").alias("applied"))
+    open_changes = decided.join(applied, "person_id", "left").where("applied IS NULL OR by > applied")
     kept = rows.join(open_changes.select("person_id"), "person_id", "left_anti")
-    given = {"recorded_at": F.col("changed_at"), "worth_as_of": F.col("changed_at"), "origin": F.lit("correction")}
-    upserts = open_changes.where(F.col("op") == "upsert").select(*[
+    upsert = F.col("op") == "upsert"
+    given = {"recorded_at": F.col("changed_at"), "worth_as_of": F.col("changed_at"), "corrected": F.col("by"),
+             "origin": F.when(upsert, "correction").otherwise(DELETED)}
+    changed = open_changes.select(*[
         (F.col(c) if c in CORRECTED_COLUMNS else given.get(c, F.lit(None))).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
-    return kept.select(*rows.columns).unionByName(upserts)
+    return kept.select(*rows.columns).unionByName(changed)
+
+
+def listed(rows: DataFrame) -> DataFrame:
+    """A stored list without the marks of deleted persons."""
+    return rows.where(F.col("origin") != DELETED) if "origin" in rows.columns else rows
 
 
 def apply_list_corrections_of(people: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrected list's person columns and each row's origin: ``list`` or ``correction``."""
-    return merge_list_corrections(people, corrections).select(*CORRECTED_COLUMNS, "origin")
+    return listed(merge_list_corrections(people, corrections)).select(*CORRECTED_COLUMNS, "origin")
 
 
 def apply_list_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -191,7 +202,7 @@ def apply_list_corrections(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or new_output_dir(spark, "apply_list_corrections")
     stored = spark.read.parquet(stored_list) if stored_list else read_table(spark, tables_dir, RICH_LIST)
     write_table(merge_list_corrections(stored, read_table(spark, tables_dir, LIST_CORRECTIONS)), out)
-    return spark.read.parquet(out).select(*CORRECTED_COLUMNS, "origin")
+    return listed(spark.read.parquet(out)).select(*CORRECTED_COLUMNS, "origin")
 
 
 APPLY_LIST_CORRECTIONS_SQL = """

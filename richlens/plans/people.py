@@ -591,3 +591,37 @@ AGE_BAND_BY_SECTOR_SQL = f"""
 SELECT category, {AGE_BAND_SQL.format(a='age')} AS age_band, count(*)::BIGINT AS n
 FROM rich_list WHERE age IS NOT NULL AND category <> '' GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- all subtotals in one table
+
+
+def listed_persons_cube_of(people: DataFrame) -> DataFrame:
+    """Rows and worth by sector, country and age band, with a row for every subtotal.
+
+    ``grouped_by`` names the columns a row is grouped by, so a null that stands for
+    all values differs from a null that was stored.  The list is first summed up
+    per combination of values; only these sums are grouped again for the subtotals.
+    """
+    dims = ["category", "country", "age_band"]
+    finest = people.groupBy("category", "country", age_band("age").alias("age_band")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("final_worth"), F.lit(0)).cast("bigint").alias("total_worth"))
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in dims])
+    cube = finest.cube(*dims).agg(names.alias("grouped_by"), F.sum("n").alias("n"), F.sum("total_worth").alias("total_worth"))
+    return cube.select("grouped_by", *dims, "n", "total_worth")
+
+
+def listed_persons_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and worth by sector, country and age band with all subtotals."""
+    return listed_persons_cube_of(_list(spark, tables_dir))
+
+
+LISTED_PERSONS_CUBE_SQL = """
+WITH p AS (SELECT category, country, final_worth, CASE WHEN age BETWEEN 15 AND 104
+             THEN (age - (age - 15) % 10)::VARCHAR || '-' || (age - (age - 15) % 10 + 9)::VARCHAR WHEN age IS NOT NULL THEN 'Unknown' END AS age_band
+           FROM rich_list)
+SELECT concat_ws(',', CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(age_band) = 0 THEN 'age_band' END) AS grouped_by,
+       category, country, age_band, count(*)::BIGINT AS n, coalesce(sum(final_worth), 0)::BIGINT AS total_worth
+FROM p GROUP BY CUBE (category, country, age_band)
+"""

@@ -44,7 +44,8 @@ def listed_persons_of(people: DataFrame) -> DataFrame:
 def latest_corrections_of(corrections: DataFrame) -> DataFrame:
     """Each person's latest correction (changed_at, then change_id): ``op`` in
     lower case without surrounding spaces, and the new values."""
-    values = F.struct("person_name", "category", "country", "final_worth", F.col("changed_at").alias("worth_as_of"))
+    by = F.struct("changed_at", "change_id").alias("corrected")
+    values = F.struct("person_name", "category", "country", "final_worth", F.col("changed_at").alias("worth_as_of"), by)
     latest = F.max(F.struct("changed_at", "change_id", F.lower(F.trim("op")).alias("op"), values.alias("values")))
     return corrections.groupBy("person_id").agg(latest.alias("r")).select("person_id", "r.op", "r.values")
 
@@ -55,20 +56,26 @@ def current_list_of(persons: DataFrame, corrections: DataFrame, feed: DataFrame)
     A delete removes the person, an upsert replaces or adds the person with its
     values, nulls included; then the person's latest reading replaces the worth
     if it was observed after worth_as_of.  Persons only in the feed are not
-    added.  Applying the same corrections and feed to the result changes nothing.
+    added.  ``corrected`` keeps the time and id of the correction that a person's
+    values stem from; only later ones apply again, so older corrections and the
+    same corrections and feed leave the result as it is.
     """
-    listed = persons.select("person_id", F.struct(*PUBLISHED_COLUMNS[1:]).alias("listed"))
+    stored_columns = [*PUBLISHED_COLUMNS[1:], "corrected"]
+    if "corrected" not in persons.columns:
+        persons = persons.withColumn("corrected", F.lit(None).cast("struct<changed_at:timestamp,change_id:bigint>"))
+    listed = persons.select("person_id", F.struct(*stored_columns).alias("listed"))
+    applied = F.coalesce(F.col("values.corrected") <= F.col("listed.corrected"), F.lit(False))
     decided = listed.join(latest_corrections_of(corrections), "person_id", "full_outer") \
-        .where(F.coalesce(F.col("op") != "delete", F.lit(True)))
+        .withColumn("op", F.when(~applied, F.col("op"))).where(F.coalesce(F.col("op") != "delete", F.lit(True)))
     upsert = F.col("op").eqNullSafe("upsert")
     kept = decided.where(upsert | F.col("listed").isNotNull()).select("person_id", *[
-        F.when(upsert, F.col(f"values.{c}")).otherwise(F.col(f"listed.{c}")).alias(c) for c in PUBLISHED_COLUMNS[1:]])
+        F.when(upsert, F.col(f"values.{c}")).otherwise(F.col(f"listed.{c}")).alias(c) for c in stored_columns])
     latest = latest_worth_of(feed).select("person_id", F.col("final_worth").alias("_worth"), F.col("observed_at").alias("_at"))
     later = F.coalesce(F.col("_at") > F.col("worth_as_of"), F.lit(False))
     return kept.join(latest, "person_id", "left").select(
         "person_id", "person_name", "category", "country",
         F.when(later, F.col("_worth")).otherwise(F.col("final_worth")).alias("final_worth"),
-        F.when(later, F.col("_at")).otherwise(F.col("worth_as_of")).alias("worth_as_of"))
+        F.when(later, F.col("_at")).otherwise(F.col("worth_as_of")).alias("worth_as_of"), "corrected")
 
 
 def publish_current_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -80,14 +87,14 @@ def publish_current_list(spark: SparkSession, tables_dir: str, out_dir: str | No
     1 by worth descending (unknown worth last), ties by person_id.
     """
     out = out_dir or new_output_dir(spark, "current_list")
-    persons = spark.read.parquet(published_list).select(*PUBLISHED_COLUMNS) if published_list \
+    persons = spark.read.parquet(published_list) if published_list \
         else listed_persons_of(read_table(spark, tables_dir, RICH_LIST))
     current = current_list_of(persons, read_table(spark, tables_dir, LIST_CORRECTIONS),
                               read_table(spark, tables_dir, WORTH_UPDATES))
     # Stored first, because dealing rows by ranges reads its input twice.
     ranked = with_parallel_row_index(stored(current, "unranked_list"), [F.col("final_worth").desc_nulls_last(), F.col("person_id").asc()])
-    write_table(ranked.select((F.col("idx") + 1).alias("position"), *PUBLISHED_COLUMNS), out)
-    return spark.read.parquet(out)
+    write_table(ranked.select((F.col("idx") + 1).alias("position"), *PUBLISHED_COLUMNS, "corrected"), out)
+    return spark.read.parquet(out).drop("corrected")
 
 
 PUBLISH_CURRENT_LIST_SQL = """

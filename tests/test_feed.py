@@ -93,3 +93,20 @@ def test_an_older_feed_leaves_later_worth(spark):
     older = spark.createDataFrame([(9, 1, at(2), 7, "close", at(4))], "update_id bigint, person_id bigint, observed_at timestamp, final_worth bigint, "
                                   "feed string, ingested_at timestamp")
     assert feed.apply_worth_updates_of(stored, older).select("final_worth", "worth_as_of").first() == (50, at(3))
+
+
+def corrections_of(spark, *rows):
+    """Made-up corrections: (change_id, person_id, op, day of March 2026, worth)."""
+    return spark.createDataFrame(list(rows), "change_id bigint, person_id bigint, op string, day int, final_worth bigint").selectExpr(
+        "change_id", "person_id", "op", "make_timestamp(2026, 3, day, 0, 0, 0) AS changed_at", "final_worth", "'Tech' AS category",
+        "'Ana' AS person_name", "50 AS age", "'Peru' AS country", "1.0D AS cpi_country")
+
+
+def test_older_corrections_change_nothing(spark):
+    people = corrections_of(spark, (0, 1, "", 1, 100), (0, 2, "", 1, 100)).drop("change_id", "op").withColumnRenamed("changed_at", "recorded_at")
+    first = feed.merge_list_corrections(people, corrections_of(spark, (5, 1, "upsert", 20, 300), (6, 2, "delete", 20, None)))
+    older = corrections_of(spark, (1, 1, "upsert", 10, 200), (2, 2, "upsert", 10, 200), (4, 1, "upsert", 20, 250))
+    again = feed.merge_list_corrections(first, older)
+    assert [(r["person_id"], r["final_worth"]) for r in feed.listed(again).collect()] == [(1, 300)]
+    later = feed.merge_list_corrections(again, corrections_of(spark, (7, 2, "upsert", 21, 400)))
+    assert sorted((r["person_id"], r["final_worth"]) for r in feed.listed(later).collect()) == [(1, 300), (2, 400)]

@@ -28,6 +28,7 @@ CASES = [
     (people.top_richest, people.TOP_RICHEST_SQL),
     (people.top3_per_sector, people.TOP3_PER_SECTOR_SQL),
     (people.age_band_by_sector, people.AGE_BAND_BY_SECTOR_SQL),
+    (people.listed_persons_cube, people.LISTED_PERSONS_CUBE_SQL),
 ]
 
 

@@ -89,3 +89,13 @@ def test_file_reports_list_or_refuse_malformed_numbers(spark):
     assert [(r["line_no"], r["value"][:5]) for r in rejects] == [(4, "2,n/a")]
     with pytest.raises(Exception, match="malformed number in .*a.csv:4"):
         reports.all_reports_from_files(spark, folder, on_bad_number="fail")
+
+
+def test_published_worth_outlives_older_corrections(spark):
+    """Made-up person: corrected to 200, then valued at 300; the next run only sees the correction again."""
+    listed = spark.sql("SELECT 1L AS person_id, 'Ana' AS person_name, 'Tech' AS category, 'Peru' AS country, 100L AS final_worth, TIMESTAMP'2026-01-01 00:00:00Z' AS worth_as_of")
+    correction = spark.sql("SELECT 1L AS change_id, 1L AS person_id, 'upsert' AS op, TIMESTAMP'2026-02-01 00:00:00Z' AS changed_at, 'Ana' AS person_name, 'Ore' AS category, 'Peru' AS country, 200L AS final_worth")
+    feed = spark.sql("SELECT 1L AS update_id, 1L AS person_id, TIMESTAMP'2026-03-01 00:00:00Z' AS observed_at, 300L AS final_worth")
+    first = publication.current_list_of(listed, correction, feed)
+    again = publication.current_list_of(first, correction, feed.limit(0)).first()
+    assert (again["final_worth"], again["category"]) == (300, "Ore")
