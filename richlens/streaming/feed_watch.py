@@ -25,7 +25,9 @@ MICROS_PER_WEEK = 7 * MICROS_PER_DAY
 # Readings observed this long before the newest one are no longer waited for.
 LATEST = "32 days 1 second"
 ALERT_COLUMNS = ["update_id", "person_id", "observed_at", "final_worth"]
-_READING = np.dtype([("id", "<i8"), ("at", "<i8"), ("worth", "<i8"), ("own", "?"), ("alerted", "?")])
+# Persons of one week are dealt out over so many groups, each with one state entry.
+LANES = 32
+_READING = np.dtype([("id", "<i8"), ("person", "<i8"), ("at", "<i8"), ("worth", "<i8"), ("own", "?"), ("alerted", "?")])
 
 
 def _week(ts: Column | str) -> Column:
@@ -51,32 +53,37 @@ def moved(at: np.ndarray, worth: np.ndarray) -> np.ndarray:
 
 
 def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New alerts of one person and week; the state holds that week's readings and the day before it."""
+    """New alerts of some persons in one week; the state holds that week's readings and those of the day before it."""
     if state.hasTimedOut:
         state.remove()
         return
     held = np.frombuffer(state.get[0], _READING) if state.exists else np.zeros(0, _READING)
     for batch in batches:
         new = np.zeros(len(batch), _READING)
-        new["id"], new["at"], new["worth"], new["own"] = batch["update_id"], batch["at"], batch["final_worth"], batch["own"]
+        new["id"], new["person"], new["at"], new["worth"], new["own"] = (batch[c] for c in ("update_id", "person_id", "at", "final_worth", "own"))
         held = np.concatenate([held, new])
     held = held[np.unique(held["id"], return_index=True)[1]]  # a redelivery comes after the reading it repeats
-    held = held[np.argsort(held["at"], kind="stable")]
-    raised = held["own"] & ~held["alerted"] & moved(held["at"], held["worth"])
+    held = held[np.lexsort([held["at"], held["person"]])]
+    # the weeks of different persons follow each other on one line of time, a month apart
+    apart = np.unique(held["person"], return_inverse=True)[1] * 31 * MICROS_PER_DAY
+    raised = held["own"] & ~held["alerted"] & moved(apart + held["at"] - int(key[1]) * MICROS_PER_WEEK, held["worth"])
     held["alerted"] |= raised
     state.update((held.tobytes(),))
     week_end = (int(key[1]) + 1) * MICROS_PER_WEEK // 1000
     state.setTimeoutTimestamp(max(week_end, state.getCurrentWatermarkMs()) + 1)
     found = held[raised]
-    yield pd.DataFrame({"update_id": found["id"], "person_id": np.full(len(found), key[0]), "at": found["at"], "final_worth": found["worth"]})
+    yield pd.DataFrame({"update_id": found["id"], "person_id": found["person"], "at": found["at"], "final_worth": found["worth"]})
 
 
-def stream_fast_moves(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_fast_moves(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+                      lanes: int = LANES) -> DataFrame:
     """Raises an alert for each reading that differs by more than a quarter from another
     reading of the same person in the 24 hours up to it, whichever arrives first.
 
     State is dropped when no reading of its week is waited for any longer; a
     reading observed more than 32 days before the newest one may be ignored.
+    ``lanes`` spreads the persons of a week; raise it with the number of readings,
+    and keep it for as long as the same ``out_dir`` is used.
     """
     out = out_dir or new_output_dir(spark, "stream_fast_moves")
     feed = table_stream(spark, tables_dir, WORTH_UPDATES, max_files_per_trigger).where(F.col("final_worth").isNotNull()).withWatermark("observed_at", LATEST)
@@ -84,8 +91,8 @@ def stream_fast_moves(spark: SparkSession, tables_dir: str, out_dir: str | None
     day_later = F.floor((F.unix_micros("observed_at") + MICROS_PER_DAY) / MICROS_PER_WEEK)
     weeks = F.when(day_later > week, F.array(week, day_later)).otherwise(F.array(week))
     dealt = feed.select("update_id", "person_id", "observed_at", F.unix_micros("observed_at").alias("at"), "final_worth", F.explode(weeks).alias("week")) \
-        .withColumn("own", F.col("week") == week)
-    alerts = dealt.groupBy("person_id", "week").applyInPandasWithState(
+        .withColumns({"own": F.col("week") == week, "lane": F.pmod(F.xxhash64("person_id"), F.lit(lanes))})
+    alerts = dealt.groupBy("lane", "week").applyInPandasWithState(
         _alerts, "update_id bigint, person_id bigint, at bigint, final_worth bigint", "readings binary", "append", GroupStateTimeout.EventTimeTimeout)
     run_append(alerts.select("update_id", "person_id", F.timestamp_micros("at").alias("observed_at"), "final_worth"), out)
     return spark.read.parquet(f"{out}/table").select(*ALERT_COLUMNS)
