@@ -25,3 +25,9 @@ def name_key(name: Column | str) -> Column:
     lowered = F.lower(_nfc(c))
     collapsed = F.regexp_replace(lowered, "[\\s\\u001c-\\u001f\\u00a0\\u2000-\\u200a\\u202f\\u205f\\u3000\\u1680\\u0085\\u2028\\u2029]+", " ")
     return F.regexp_replace(collapsed, "\\A \\z|\\A | \\z", "")
+
+
+def letter_key(name: Column | str) -> Column:
+    """The letters of the name in Unicode NFC, lower-cased; everything else goes."""
+    c = F.col(name) if isinstance(name, str) else name
+    return F.regexp_replace(F.lower(_nfc(c)), "[^\\p{L}]+", "")

@@ -5,7 +5,7 @@ clusters of persons listed under several ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from richlens.functions.names import name_key
 from richlens.operators.components import connected_components
 from richlens.operators.dedupe import desc_key, first_row_per_key
 from richlens.session import new_output_dir, work_dir
-from richlens.sources.sinks import write_table
+from richlens.sources.sinks import stored, write_table
 from richlens.sources.tables import RICH_LIST, read_table
 
 LIST_COLUMNS = ["person_id", "final_worth", "category", "person_name", "age", "country", "city", "source",
@@ -208,3 +208,39 @@ walk(node, comp) AS (SELECT DISTINCT person_id, person_id FROM rich_list
 c AS (SELECT node AS person_id, min(comp) AS cluster_id FROM walk GROUP BY node)
 SELECT person_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
 """
+
+
+# ---------------------------------------------------------------- one row per real person
+
+
+def master_person_list_of(people: DataFrame) -> DataFrame:
+    """One row per identity cluster: its least person_id, how many ids it has, and for each
+    column the latest compiled value that is not blank, ties to the greatest value."""
+    columns = ["final_worth", "category", "person_name", "age", "country"]
+    clusters = stored(person_identity_clusters_of(people), "identity_clusters")
+
+    def latest(name: str) -> Column:
+        c = F.col(name)
+        present = c.isNotNull() & ~F.rlike(c.cast("string"), F.lit("(?U)\\A\\s*\\z"))
+        return F.max(F.when(present, F.struct("recorded_at", name)))[name].alias(name)
+
+    merged = people.join(clusters, "person_id").groupBy(F.col("cluster_id").alias("master_id")) \
+        .agg(F.first("cluster_size").alias("n_ids"), *[latest(c) for c in columns])
+    return merged.select("master_id", "n_ids", *columns)
+
+
+def master_person_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges persons listed under several ids, fills gaps from their other rows and writes the result as a table."""
+    out = out_dir or new_output_dir(spark, "master_person_list")
+    write_table(master_person_list_of(_list(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def _master_person_list_sql() -> str:
+    latest = ", ".join(
+        f"arg_max({c}, (recorded_at, {c})) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}::VARCHAR, '[\\s\\x{{a0}}]*')) AS {c}"
+        for c in ("final_worth", "category", "person_name", "age", "country"))
+    return f"SELECT cluster_id AS master_id, any_value(cluster_size) AS n_ids, {latest} FROM rich_list JOIN ({PERSON_IDENTITY_CLUSTERS_SQL}) USING (person_id) GROUP BY cluster_id"
+
+
+MASTER_PERSON_LIST_SQL = _master_person_list_sql()

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from richlens.functions.csv import field
 from richlens.functions.numbers import age_band, parse_decimal, parse_integer
+from richlens.functions.text import drop_final_cr
 from richlens.operators.aggregates import count_by, group_valid, regroup_counts, sum_by, top_label, truncated_mean
 from richlens.operators.cleaning import fill_default
 from richlens.operators.windows import percent_of, sort_by_key, with_parallel_row_index
 from richlens.plans import raw_lines, text
 from richlens.session import new_output_dir
 from richlens.sources.lines import parse_list_lines, read_numbered_lines
-from richlens.sources.reports import (parse_saved_counts, parse_saved_sector_summary, read_counts,
+from richlens.sources.reports import (parse_saved_counts, parse_saved_sector_summary, parse_saved_shares, read_counts,
                                       read_key_value_report, read_sector_summary, run_of)
 from richlens.sources.sinks import (format_country_report, format_sector_share_report,
                                     format_sector_summary_report, stored, write_key_value, write_table)
@@ -322,6 +323,49 @@ def saved_sector_history_from_folder(spark: SparkSession, saved_dir: str) -> Dat
     return saved_sector_history_of(read_numbered_lines(spark, saved_dir))
 
 
+# ---------------------------------------------------------------- checking saved share reports
+
+
+def audit_share_reports_of(saved: DataFrame) -> DataFrame:
+    """The lines of saved sector share reports with the first problem each has: ``unreadable``,
+    ``repeated`` (an earlier line of the run has its index), ``wrong_mean`` or ``wrong_share``.
+
+    Shares are checked against the sum of the run's readable lines, repeated ones left out.
+    """
+    place = F.struct("file_name", "line_no")
+    lines = stored(parse_saved_shares(saved.where(drop_final_cr("value").rlike(r"\S"))).withColumn("run", run_of("file_name")), "share_lines")
+    firsts = lines.where("idx IS NOT NULL").groupBy("run", "idx").agg(F.min(place).alias("first"))
+    placed = stored(lines.join(firsts, ["run", "idx"], "left").withColumn("repeated", place > F.col("first")), "placed_share_lines")
+    totals = placed.where("NOT repeated").groupBy("run").agg(F.sum(F.col("total_worth").cast("double")).alias("whole"))
+    share = F.when(F.col("whole") != 0, F.col("total_worth").cast("double") * 100 / F.col("whole"))
+    problem = F.when(F.col("idx").isNull(), "unreadable").when(F.col("repeated"), "repeated") \
+        .when(F.col("avg_worth") != truncated_mean("total_worth", "n"), "wrong_mean") \
+        .when(F.abs(F.col("pct") - share) > F.abs(share) * 1e-9, "wrong_share")
+    return placed.join(totals, "run", "left").select("file_name", "line_no", "value", problem.alias("problem")).where("problem IS NOT NULL")
+
+
+def audit_share_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of saved sector share reports that are unreadable, repeated or whose figures don't fit."""
+    return audit_share_reports_of(_saved(spark, tables_dir, "sector_share"))
+
+
+AUDIT_SHARE_REPORTS_SQL = r"""
+WITH l AS (SELECT file_name, line_no, value, regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS run,
+                  regexp_extract(regexp_replace(value, '\r$', ''), '(?s)^([+-]?\d+)\t.*?   ([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)%   ([+-]?\d+)   ([+-]?\d+)   ([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)   .*$',
+                                 ['idx', 'pct', 'n', 'total', 'mean']) AS f
+           FROM report_lines WHERE folder = 'sector_share' AND regexp_matches(value, '\S')),
+t AS (SELECT * EXCLUDE f, TRY_CAST(f.idx AS BIGINT) AS idx, TRY_CAST(f.pct AS DOUBLE) AS pct, TRY_CAST(f.n AS BIGINT) AS n,
+             TRY_CAST(f.total AS BIGINT) AS total, TRY_CAST(f.mean AS DOUBLE) AS mean FROM l),
+r AS (SELECT *, coalesce(idx IS NOT NULL AND n > 0 AND total IS NOT NULL, false) AS readable FROM t),
+p AS (SELECT *, readable AND row_number() OVER (PARTITION BY run, readable, idx ORDER BY file_name, line_no) > 1 AS again FROM r),
+w AS (SELECT *, sum(total) FILTER (WHERE readable AND NOT again) OVER (PARTITION BY run) AS whole FROM p),
+x AS (SELECT file_name, line_no, value, CASE WHEN NOT readable THEN 'unreadable' WHEN again THEN 'repeated'
+             WHEN mean <> trunc(total::DOUBLE / n) THEN 'wrong_mean'
+             WHEN whole <> 0 AND abs(pct - total::DOUBLE * 100 / whole) > 1e-9 * abs(total::DOUBLE * 100 / whole) THEN 'wrong_share' END AS problem FROM w)
+SELECT * FROM x WHERE problem IS NOT NULL
+"""
+
+
 # ---------------------------------------------------------------- all reports in one run
 
 

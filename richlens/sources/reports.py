@@ -66,6 +66,18 @@ def parse_saved_sector_summary(lines: DataFrame, value: str = "value", allow_emp
     return typed.where(F.col("n").isNotNull() & F.col("total_worth").isNotNull())
 
 
+def parse_saved_shares(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``idx``, pct, n, total_worth and avg_worth of sector share lines; all are null if
+    a line doesn't read as index, tab, then sector, share, count, total, mean and name
+    joined by three spaces."""
+    number = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+    pattern = rf"(?s)\A([+-]?\d+)\t.*?   ({number})%   ([+-]?\d+)   ([+-]?\d+)   ({number})   .*\z"
+    kinds = {"idx": "bigint", "pct": "double", "n": "bigint", "total_worth": "bigint", "avg_worth": "double"}
+    typed = {name: F.regexp_extract(drop_final_cr(value), pattern, k).try_cast(kind) for k, (name, kind) in enumerate(kinds.items(), 1)}
+    read = typed["idx"].isNotNull() & (typed["n"] > 0) & typed["total_worth"].isNotNull()
+    return lines.select("*", *[F.when(read, c).alias(name) for name, c in typed.items()])
+
+
 def read_key_value_report(spark: SparkSession, path: str) -> DataFrame:
     """A written ``key<TAB>value`` report folder (all part files) as key, value columns.
 
