@@ -9,6 +9,7 @@ distinct piece once per worker, and numpy puts the ids of all texts together.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -18,6 +19,8 @@ import pyarrow as pa
 from richlens.llm.words import byte_flags, slices, span_hashes
 
 KEPT_PIECES = 1_500_000
+# A line feed, a Latin word and signs behind it are units of their own for a byte-level tokenizer, which can skip its own splitting.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 # The tokenizer libraries return large objects per string, so few are held at a time.
 ENCODED_AT_ONCE = 5_000
 
@@ -25,13 +28,13 @@ ENCODED_AT_ONCE = 5_000
 class PieceCodes:
     """``encode`` turns a list of strings into a list of id lists.
 
-    A new piece starts at a space whose neighbouring bytes are not in
-    ``glued_before`` or ``glued_after``; ``drop_space`` leaves that space out
+    A new piece starts at one of the bytes ``borders`` whose neighbouring bytes are
+    not in ``glued_before`` or ``glued_after``; ``drop_space`` leaves that byte out
     for tokenizers that put a word mark in front of every string themselves.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], glued_before: bytes, glued_after: bytes, drop_space: bool):
-        self.encode_strings, self.drop_space = encode, drop_space
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], glued_before: bytes, glued_after: bytes, drop_space: bool, borders: bytes = b" "):
+        self.encode_strings, self.drop_space, self.borders = encode, drop_space, byte_flags(borders)
         self.before, self.after = ~byte_flags(glued_before), ~byte_flags(glued_after)
         self._forget()
 
@@ -41,7 +44,7 @@ class PieceCodes:
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Border and first and last byte (exclusive) of each piece."""
-        cut = data == 32
+        cut = self.borders[data]
         cut[1:-1] &= self.before[data[:-2]] & self.after[data[2:]]
         cut[:1] = cut[-1:] = False
         ends = offsets[1:-1]
@@ -99,19 +102,37 @@ class PieceCodes:
                 yield from (np.zeros(0, np.int32) for _ in offsets[1:])
 
 
+def _shown_bytes() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies: visible Latin-1
+    characters for themselves, all others in order from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
 def byte_level_codes(tokenizer_file: str) -> PieceCodes:
     """Codes of a byte-level BPE file of the tokenizers library, without special
-    tokens.  Its split pattern joins one space to the word behind it, so a piece
-    starts at each space with a visible character behind it.  Bytes that may
-    begin a Unicode space stay glued to the space before them.  The library runs
-    on one thread, because Spark already runs one task on each core."""
+    tokens.  Its split pattern joins one space to the word behind it and keeps the
+    last of several spaces apart, so a piece starts at each space or line feed with
+    a visible character behind it.  Bytes that may begin a Unicode space or one of
+    the vocabulary's special strings stay glued to the space before them.  Plain
+    words go straight to the library's merges.  The library runs on one thread,
+    because Spark already runs one task on each core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return PieceCodes(lambda strings: [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)],
-                      b"", bytes(range(33)) + b"\x7f\xc2\xe1\xe2\xe3", False)
+    merges, shown = tokenizer.model, _shown_bytes()
+    merged = lambda text: [t.id for t in merges.tokenize(text.encode().decode("latin-1").translate(shown))] if text else []
+    word, signs = lru_cache(maxsize=1 << 17)(merged), lru_cache(maxsize=1 << 13)(merged)
+
+    def encode(strings: list[str]) -> list[list[int]]:
+        plain = [_PLAIN.fullmatch(s) for s in strings]
+        others = iter(tokenizer.encode_batch_fast([s for s, m in zip(strings, plain) if not m], add_special_tokens=False))
+        return [signs(m[1]) + word(m[2]) + signs(m[3]) if m else next(others).ids for m in plain]
+
+    return PieceCodes(encode, b"", bytes(range(33)) + b"<\x7f\xc2\xe1\xe2\xe3", False, b" \n")
 
 
 @lru_cache(maxsize=2)
