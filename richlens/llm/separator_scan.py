@@ -20,7 +20,7 @@ BLOCK_TOKENS = 1 << 20
 
 
 def document_lengths(spark: SparkSession, folder: str, end_id: int = 0, token_type: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """One row per document of the files under ``folder``: file (its name), document
+    """One row per document of the files under ``folder``: file (its whole path), document
     (its number in the file, from 0), start, n_tokens (with the end id, if it has one) and ended.
 
     Ids behind a file's last end are a last document with ``ended`` false.  An
@@ -41,7 +41,7 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int = 0, token_ty
                         ["file", "block", "ends", "size"])
 
     files = spark.read.format("binaryFile").load(folder)
-    sized = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), F.when(
+    sized = files.select(F.col("path").alias("file"), F.when(
         F.col("length") % width == 0, F.col("content")).otherwise(F.raise_error(F.concat(F.lit("no whole tokens in "), "path")).cast("binary")))
     blocks = sized.mapInArrow(scan, "file string, block bigint, ends array<bigint>, size bigint")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
