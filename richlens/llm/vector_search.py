@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from richlens.sources.sinks import stored
+
 BLOCK_VECTORS = 2048
 LEVELS = (1, 4, 16)
 PILOTS = 16
@@ -34,20 +36,25 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """(query position, vector position, product) of each query's ``k`` largest
-    products with vectors of other ids, ties to smaller ids."""
+    products with vectors of other rows, ties to smaller ids.  ``query_ids`` and
+    ``vector_ids`` have a column for the id and one for the row.  Products are exact:
+    beyond 2^53 they are added up as whole numbers."""
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+    exact = (lambda rows, q: vectors[rows] @ queries[q]) if largest < 2**53 else \
+        (lambda rows, q: vectors[rows].astype(np.int64) @ queries[q].astype(np.int64))
     coarse = [segment_statistics(vectors, s) for s in LEVELS]
     asked = [segment_statistics(queries, s) for s in LEVELS]
-    for q, name in enumerate(query_ids):
-        left = np.flatnonzero(vector_ids != name)
+    for q, row in enumerate(query_ids[:, 1]):
+        left = np.flatnonzero(vector_ids[:, 1] != row)
         if len(left) > k:
             bounds = coarse[-1][left] @ asked[-1][q]
             pilots = left[np.argpartition(-bounds, min(k + PILOTS, len(left)) - 1)[: k + PILOTS]]
-            least = np.partition(vectors[pilots] @ queries[q], -k)[-k]
+            least = np.partition(exact(pilots, q), -k)[-k]
             for level, own in zip(coarse, asked):
                 bounds = level[left] @ own[q]
                 left = left[bounds + 1e-9 * np.abs(bounds) + 0.5 >= least]
-        products = vectors[left] @ queries[q]
-        for at in np.lexsort([vector_ids[left], -products])[:k]:
+        products = exact(left, q)
+        for at in np.lexsort([vector_ids[left, 0], -products])[:k]:
             yield q, int(left[at]), int(products[at])
 
 
@@ -56,7 +63,7 @@ def _blocks(vectors: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, values = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            ids, values = np.stack([c.to_numpy() for c in batch.columns[:2]], axis=1), batch.column(2)
             sizes = values.value_lengths().to_numpy(zero_copy_only=False)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
@@ -77,27 +84,30 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256
     numbers.  Ties go to the smaller id; fewer than ``k`` other rows are all
     returned.  Rows without an id, null or empty vectors, and vectors with a
     null or non-finite component take no part; vectors of different lengths
-    never meet.
+    never meet.  Rows that share an id are rows of their own: each may be found,
+    and each that asks gets its own ``k`` rows.
     """
     values = F.transform(F.col(vector_col).cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
     sound = F.forall(F.col(vector_col).cast("array<double>"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & sound)
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = _blocks(whole.select(F.col(id_col).cast("bigint"), values.alias("v"))).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(partitions)))
-    lanes = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(partitions - 1).cast("bigint")))
-    queries = _blocks(whole.where(is_query).select(F.col(id_col).cast("bigint"), values.alias("v"))) \
-        .select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), lanes.alias("lane"))
+    # Stored, because row numbers change when rows are read in another order.
+    whole = stored(vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & sound)
+                   .select("*", F.monotonically_increasing_id().alias("_row")), "vectors")
+    lanes = max(1, min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-whole.count() // BLOCK_VECTORS)))
+    packed = lambda rows: _blocks(rows.select(F.col(id_col).cast("bigint"), "_row", values.alias("v")))
+    candidates = packed(whole).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
+    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1).cast("bigint")))
+    queries = packed(whole.where(is_query)).select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), every_lane.alias("lane"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                query_ids, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
+                query_ids, ids = (np.frombuffer(row[c], np.int64).reshape(-1, 2) for c in ("query_ids", "ids"))
                 asked, own = (np.frombuffer(row[c]).reshape(-1, row["size"]) for c in ("queries", "vectors"))
                 found = np.array(list(best_products(asked, query_ids, own, ids, k)), np.int64).reshape(-1, 3)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[found[:, 0]]), pa.array(ids[found[:, 1]]), pa.array(found[:, 2])],
-                                                 ["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[found[:, 0], 0]), pa.array(query_ids[found[:, 0], 1]), pa.array(ids[found[:, 1], 0]), pa.array(found[:, 2])],
+                                                 ["query_id", "row", "vec_id", "score"])
 
     met = candidates.join(queries, ["size", "lane"]).select("size", "query_ids", "queries", "ids", "vectors")
-    best = met.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = met.mapInArrow(search, "query_id bigint, row bigint, vec_id bigint, score bigint")
+    place = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -206,3 +206,11 @@ def test_conversations_read_back(spark):
         learned = "".join(t for r, t in own if r == "assistant")
         assert tuple(rows[conv])[1:5] == (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(learned), digest(learned))
     assert chat_format.format_conversations(df.limit(0)).count() == 0
+
+
+def test_regular_long_words_have_hashes_of_their_own():
+    """Two words of 2048 letters that no polynomial modulo a power of two tells apart."""
+    signs = [k.bit_count() & 1 for k in range(2048)]
+    pair = ["".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)]
+    first, second = words.text_shingles(pa.array(pair), 4)
+    assert len(first) == len(second) == 1 and first[0] != second[0]

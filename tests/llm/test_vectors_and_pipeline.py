@@ -23,6 +23,18 @@ def test_top_products_equal_all_products(spark, monkeypatch):
     assert vector_search.top_products(df.limit(0), "vec_id % 10 = 0").count() == 0
 
 
+def test_repeated_ids_and_large_components(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k // 2, (draw.normal(size=6) * 3e6).tolist()) for k in range(60)]
+    got = vector_search.top_products(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id % 10 = 0").collect()
+    whole, expected = [[int(np.floor(256 * x)) for x in v] for _, v in rows], []
+    for q, (name, _) in enumerate(rows):
+        if name % 10 == 0:
+            best = sorted((-sum(a * b for a, b in zip(whole[q], v)), rows[k][0]) for k, v in enumerate(whole) if k != q)[:5]
+            expected += [(name, rank, k, -score) for rank, (score, k) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_pipeline_stages(spark, sf, table, prose):
     docs = corpus_pipeline.documents(spark, sf)
     leak = " ".join(prose(1, 60)) + " " + spark.read.parquet(f"{sf}/benchmark.parquet").where("length(text) > 150").first()["text"]
