@@ -11,7 +11,14 @@ bound the overlap from above; survivors are settled by intersecting the sorted
 arrays.  Only links that join two groups are written, never all pairs of a
 group, so a large group of near copies costs as many links as it has members.
 
-A block too large for one tile is dealt out by hash, and every tile also gets
+Texts of one template can share keys without reaching the percentage, and then
+form blocks as large as the corpus.  A block too large for one tile is therefore
+cut again by its rarest shingles: in any common order, two sets that reach the
+percentage share one of their first members, so with frequent members last, the
+template's own shingles hold nothing together.  This loses no link, and texts
+do not move for it.
+
+A block that is still too large is dealt out by hash, and every tile also gets
 the same few dozen pivots of the block, through which the parts of one group
 find each other.  Sets that are still outside the block's main group afterwards
 are compared with all tiles, so that no link is lost.
@@ -38,6 +45,8 @@ SIGNATURE_BITS = 2048
 TILE_SETS = 2048
 TILE_SHINGLES = 1 << 22
 PIVOTS = 48
+# Counters of shingles, 8 MB; sharing a counter changes the order of shingles, not the result.
+COUNTERS = 1 << 20
 
 
 def key_count(percent: int) -> int:
@@ -79,6 +88,53 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, id_col: str = "doc_i
         .mapInArrow(sets, "node bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>")
 
 
+def _blocks(keyed: DataFrame) -> DataFrame:
+    """(node, block) of the nodes that share a key with another, directly or through others."""
+    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    meetings = keyed.join(shared.select("key", "least"), "key").where("least < node") \
+        .select(F.col("least").alias("src"), F.col("node").alias("dst")).distinct()
+    return connected_components(meetings).select("node", F.col("component").alias("block"))
+
+
+def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, shingle): the rarest shingles of every text (node, text), so many that two texts
+    that share ``percent`` of their union have one in common; without those that stand in one text only."""
+    counters = np.uint64(COUNTERS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for found in text_shingles(batch.column(0), width):
+                np.add.at(total, (found % counters).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(COUNTERS, np.int64)
+    uses[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(uses)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for found in text_shingles(batch.column(1), width):
+                often = shared.value[(found % counters).astype(np.int64)]
+                first = np.lexsort((found, often))[: len(found) - -(-percent * len(found) // 100) + 1]
+                rows.append(found[first[often[first] > 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    return texts.select("node", "text").mapInArrow(rarest, "node bigint, shingles array<bigint>").select("node", F.explode("shingles").alias("shingle"))
+
+
+def _dealt(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``blocks`` (node, block) with the number of tiles of each block, the node's own tile and whether it is a pivot."""
+    tiles = blocks.join(sizes, "node").groupBy("block").agg(F.count(F.lit(1)).alias("members"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / TILE_SETS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("tiles"))
+    draw = F.xxhash64("node")
+    return stored(blocks.join(tiles, "block").withColumn("own", F.pmod(draw, F.col("tiles")).cast("int"))
+                  .withColumn("pivot", (F.col("tiles") > 1) & (F.pmod(F.shiftright(draw, 20), F.col("members")) < PIVOTS)), "blocks")
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """Per set a bitmap: a bit is on if an odd number of members hash to it, so two
     bitmaps differ in at most as many bits as the sets differ in members."""
@@ -138,19 +194,16 @@ def jaccard_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
 
     keyed = filled.join(firsts.select("set_a", "set_b", F.col("first").alias("node")), ["set_a", "set_b", "node"], "left_semi") \
         .select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    meetings = keyed.join(shared.select("key", "least"), "key").where("least < node") \
-        .select(F.col("least").alias("src"), F.col("node").alias("dst")).distinct()
-    blocks = connected_components(meetings).select("node", F.col("component").alias("block"))
-
-    sized = blocks.join(firsts.select(F.col("first").alias("node"), "n"), "node")
-    tiles = sized.groupBy("block").agg(F.count(F.lit(1)).alias("members"), F.greatest(
-        F.ceil(F.count(F.lit(1)) / TILE_SETS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("tiles"))
-    draw = F.xxhash64("node")
-    dealt = stored(blocks.join(tiles, "block").withColumn("own", F.pmod(draw, F.col("tiles")).cast("int"))
-                   .withColumn("pivot", (F.col("tiles") > 1) & (F.pmod(F.shiftright(draw, 20), F.col("members")) < PIVOTS)), "blocks")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).cast("string").alias("text")) \
-        .join(broadcast_if_few(dealt.select("node")), "node", "left_semi")
+    sizes = firsts.select(F.col("first").alias("node"), "n")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).cast("string").alias("text"))
+    dealt = _dealt(_blocks(keyed), sizes)
+    large = dealt.where("tiles > 1")
+    if not large.isEmpty():
+        members = broadcast_if_few(large.select("node", "block"))
+        rare = rare_shingles(texts.join(members, "node", "left_semi"), width, percent)
+        finer = _blocks(stored(rare.join(members, "node").select("node", F.xxhash64("block", "shingle").alias("key")), "rare_shingles"))
+        dealt = dealt.where("tiles = 1").unionByName(_dealt(finer, sizes))
+    texts = texts.join(broadcast_if_few(dealt.select("node")), "node", "left_semi")
     everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
     first_round = dealt.select("node", "block", F.explode(F.when(F.col("pivot"), everywhere).otherwise(F.array("own"))).alias("tile"),
                                F.lit(0).alias("part"), F.col("node").alias("known"), F.lit(True).alias("probe"))

@@ -52,6 +52,37 @@ def test_jaccard_groups_equal_brute_force(table, prose, monkeypatch, tile):
     assert got == expected_groups(texts, 4, 85)
 
 
+def test_texts_of_one_template_are_not_all_compared(table, prose, monkeypatch):
+    """Letters that share 70 percent of their words: the copies sent to tiles grow with the letters, not with their square."""
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 32)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    sent, linked = [], jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda docs, members, *rest: sent.append(members.count()) or linked(docs, members, *rest))
+    template = prose(99, 140)
+    moved = []
+    for letters in (200, 400):
+        texts = [" ".join([*template, *prose(k, 60)]) for k in range(letters)]
+        texts += [text + " postscript" for text in texts[::4]]
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.jaccard_groups(table(texts), 4, 85).collect()}
+        assert got == expected_groups(texts, 4, 85)
+        moved.append(sum(sent))
+        sent.clear()
+    assert moved[1] <= 2.2 * moved[0] and moved[1] <= 2 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_texts_share_a_rare_shingle(table, prose, percent):
+    base = prose(5, 200)
+    texts = [" ".join([*base[k:], *prose(k, k)]) for k in range(0, 40, 4)]
+    rows = table(texts).withColumnRenamed("doc_id", "node")
+    rare, sets = {}, [word_runs(t, 4) for t in texts]
+    for r in jaccard_join.rare_shingles(rows, 4, percent).collect():
+        rare.setdefault(r["node"], set()).add(r["shingle"])
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            assert rare[a + 1] & rare[b + 1]
+
+
 def test_jaccard_groups_of_no_documents(table, spark):
     assert jaccard_join.jaccard_groups(table(["a"]).limit(0), 4, 85).count() == 0
 
