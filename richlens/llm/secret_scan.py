@@ -3,19 +3,22 @@
 The patterns find assignments to secret-like names, access keys and long
 hexadecimal strings.  A linear-chain conditional random field tags the words
 between white space as begin, inside or outside of a secret, from each word's
-shape, its neighbours and the make-up of the whole text.  It learns from words
-around the patterns' findings in a bounded sample of texts, and decodes every
+shape, its neighbours and the make-up of the whole text.  It learns from a
+bounded sample of texts: from words around the patterns' findings, from random
+credentials of other shapes put into some of these texts, half of them without
+any telling word before them, and from words without secrets.  It decodes every
 text with the Viterbi algorithm.  Its spans are added; the patterns' stay.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from richlens.llm.id_sets import drawn
@@ -30,13 +33,19 @@ PATTERNS = (
 )
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key", "key", "credential", "auth")
 SAMPLE_TEXTS = 10_000
-SAMPLE_WINDOWS = 2000
+# Stretches of words to learn from, of each kind: around findings, around random credentials, and without secrets.
+SAMPLE_WINDOWS = 1000
 WINDOW = 12
 WINDOWS_PER_TEXT = 4
 EPOCHS, RATE, DECAY = 120, 0.5, 1e-3
-LEAST_BYTES = 12
+LEAST_BYTES = 6
+FOUND, PLANTED, CLEAN = range(3)
+# What random credentials are made of, and the words that may stand before them.
+_LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghijklmnopqrstuvwxyz0123456789+/_-", np.uint8)
+_ALPHABETS = (_LETTERS[:36], _LETTERS[:72], _LETTERS)
+_LEADS = (b"password ", b"key ", b"api key: ", b"Bearer ", b"login ", b"credential = ", b"auth: ")
 OUTSIDE, BEGIN, INSIDE = range(3)
-_CLASSES = [byte_flags(x) for x in (b"0123456789", b"0123456789abcdef", bytes(range(65, 91)), bytes(range(97, 123)), b"+/_=-", b"=:")]
+_CLASSES = [byte_flags(x) for x in (b"0123456789", b"0123456789abcdef", bytes(range(65, 91)), bytes(range(97, 123)), b"+/_=-", b"=:", b"@")]
 _VISIBLE = ~byte_flags(b" \t\n\v\f\r")
 _TRIMMED = b"\"'`.,;:()[]{}<>"
 
@@ -50,7 +59,7 @@ def pattern_spans(text: bytes) -> list[tuple[int, int, int]]:
 def word_features(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row per word: shape, neighbouring words and make-up of its text."""
     length = (ends - starts).astype(float)
-    digits, hexes, upper, lower, symbols, signs = (np.add.reduceat(flags[data], starts, dtype=np.int64) / length for flags in _CLASSES)
+    digits, hexes, upper, lower, symbols, signs, ats = (np.add.reduceat(flags[data], starts, dtype=np.int64) / length for flags in _CLASSES)
     names = np.array([w + tail for w in KEYWORDS for tail in ("", ":", "=", '":')])
     known = span_hashes(*_joined(names), fold_case=True)
     named = np.isin(span_hashes(data, starts, ends, fold_case=True), known)
@@ -62,7 +71,7 @@ def word_features(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, end
     return np.stack([np.ones(len(length)), np.minimum(length, 64) / 32, length >= 16, digits, upper, mixed_shape, (hexes > 0.9) & (length >= 16),
                      mixed_shape & (upper > 0) & (lower > 0) & (length >= 16), (symbols > 0) & mixed_shape, named, sign, (signs > 0) & (length > 8),
                      before(named, 1), before(sign, 1), before(named, 2), before(sign & (before(named, 1) > 0), 1),
-                     share(digits), share(upper)], axis=1).astype(np.float32)
+                     share(digits), share(upper), ats > 0], axis=1).astype(np.float32)
 
 
 def _joined(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,14 +89,39 @@ def _tags(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, int]
     return tags
 
 
-def _windows(features: np.ndarray, tags: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretches of words around secrets, and around the longest other word."""
+def random_credential(draw: np.random.Generator) -> tuple[bytes, bytes]:
+    """Words before a credential, none half of the time, and the credential."""
+    body = draw.choice(_ALPHABETS[draw.integers(3)], draw.integers(16, 45)).tobytes()
+    prefix = draw.choice(_LETTERS[36:62], 3).tobytes() + b"_" if draw.random() < 0.3 else b""
+    return (_LEADS[draw.integers(len(_LEADS))] if draw.random() < 0.5 else b""), prefix + body
+
+
+def _planted(text: bytes) -> tuple[bytes, tuple[int, int, int]]:
+    """``text`` with a random credential between two of its words, and where it stands; a text always gets the same one."""
+    draw = np.random.default_rng(zlib.crc32(text))
+    at = text.find(b" ", int(draw.integers(len(text) + 1)))
+    lead, secret = random_credential(draw)
+    before = (text[:at] if at >= 0 else text) + b" " + lead
+    return before + secret + (text[at:] if at >= 0 else b""), (len(before), len(before) + len(secret), KINDS.index("model"))
+
+
+def _windows(features: np.ndarray, tags: np.ndarray, kind: int) -> Iterator[tuple[bytes, bytes, int]]:
+    """Stretches of words around secrets of a text, and of a text as it came also around its longest
+    word or its middle, if no word there is a secret or looks like a random credential.  Each word
+    has one more feature, which marks the places after the end of a short text."""
     size = 2 * WINDOW + 1
-    others = np.argsort(np.where(tags == OUTSIDE, -features[:, 1] - features[:, 3], 9), kind="stable")[:1]
-    for at in [*np.flatnonzero(tags == BEGIN)[:WINDOWS_PER_TEXT], *others]:
+    doubtful = (tags != OUTSIDE) | (features[:, 7] > features[:, -1])
+    centres = [(at, kind) for at in np.flatnonzero(tags == BEGIN)[:WINDOWS_PER_TEXT]]
+    if kind == FOUND:
+        longest = int(np.argmax(np.where(doubtful, -1, features[:, 1] + features[:, 3])))
+        centres.append((longest if len(tags) % 2 else len(tags) // 2, CLEAN))
+    for at, own in centres:
         first = max(0, min(at - WINDOW, len(tags) - size))
-        if len(tags) >= size:
-            yield features[first : first + size], tags[first : first + size]
+        if own == CLEAN and doubtful[first : first + size].any():
+            continue
+        part, rows, own_tags = features[first : first + size], np.zeros((size, features.shape[1] + 1), np.float32), np.zeros(size, np.int64)
+        rows[: len(part), :-1], rows[len(part) :, -1], own_tags[: len(part)] = part, 1, tags[first : first + size]
+        yield rows.tobytes(), own_tags.tobytes(), own
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -149,34 +183,44 @@ def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return tags
 
 
+def _examples(texts: list[bytes], spans: list[list[tuple[int, int, int]]], kind: int) -> Iterator[tuple[bytes, bytes, int]]:
+    """The stretches to learn from in texts with known secrets."""
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    starts, ends = word_spans(data, offsets)
+    if len(starts):
+        features, bounds = word_features(data, offsets, starts, ends), np.searchsorted(starts, offsets)
+        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if b > a:
+                yield from _windows(features[a:b], _tags(starts[a:b] - offsets[k], ends[a:b] - offsets[k], spans[k]), kind)
+
+
 def _learned(docs: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray] | None:
-    """The field's weights, from at most ``SAMPLE_WINDOWS`` stretches of words in
-    ``SAMPLE_TEXTS`` texts drawn by a hash of their ids; a quarter or more hold findings."""
+    """The field's weights, from ``SAMPLE_TEXTS`` texts drawn by a hash of their ids and at
+    most ``SAMPLE_WINDOWS`` stretches of words of each kind in them, drawn by a hash as well."""
     chosen = drawn(docs, id_col, SAMPLE_TEXTS, "secrets").select(id_col)
+    kind_of_row = "features binary, tags binary, kind int"
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
-                starts, ends = word_spans(data, offsets)
-                if not len(starts):
-                    continue
-                features, bounds = word_features(data, offsets, starts, ends), np.searchsorted(starts, offsets)
-                found = [w for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a for w in _windows(features[a:b], _tags(
-                    starts[a:b] - offsets[k], ends[a:b] - offsets[k], pattern_spans(data[offsets[k] : offsets[k + 1]].tobytes())))]
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x, _ in found], pa.binary()), pa.array([y.tobytes() for _, y in found], pa.binary())],
-                                                 ["features", "tags"])
+                texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+                changed = [_planted(text) for text in texts if text and zlib.crc32(text) % 4 == 0]
+                found = [*_examples(texts, [pattern_spans(text) for text in texts], FOUND),
+                         *_examples([text for text, _ in changed], [sorted([*pattern_spans(text), span]) for text, span in changed], PLANTED)]
+                yield pa.RecordBatch.from_pylist([{"features": x, "tags": y, "kind": kind} for x, y, kind in found],
+                                                 pa.schema([("features", pa.binary()), ("tags", pa.binary()), ("kind", pa.int32())]))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = 2 * WINDOW + 1
-        rows = [(np.frombuffer(a, np.float32).reshape(size, -1), np.frombuffer(b, np.int64)) for batch in batches for a, b in zip(*(c.to_pylist() for c in batch.columns))]
-        rows.sort(key=lambda row: not row[1].any())
-        rows = rows[: min(SAMPLE_WINDOWS, 4 * sum(bool(y.any()) for _, y in rows))]
+        rows = [(np.frombuffer(a, np.float32).reshape(size, -1), np.frombuffer(b, np.int64)) for batch in batches for a, b in zip(*(c.to_pylist() for c in batch.columns[:2]))]
         if rows:
             emission, moves = fit(np.stack([x for x, _ in rows]), np.stack([y for _, y in rows]))
-            yield pa.RecordBatch.from_arrays([pa.array([emission.tobytes()]), pa.array([moves.tobytes()])], ["emission", "moves"])
+            yield pa.RecordBatch.from_arrays([pa.array([emission[:-1].tobytes()]), pa.array([moves.tobytes()])], ["emission", "moves"])
 
-    windows = docs.join(F.broadcast(chosen), id_col).select(F.col(text_col).cast("string")).mapInArrow(examples, "features binary, tags binary")
-    row = windows.repartition(1).sortWithinPartitions("tags", "features").mapInArrow(train, "emission binary, moves binary").first()
+    windows = docs.join(F.broadcast(chosen), id_col).select(F.col(text_col).cast("string")).mapInArrow(examples, kind_of_row)
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("features"), "features", "tags"))
+    kept = windows.withColumn("place", place).where(F.col("place") <= SAMPLE_WINDOWS).drop("place")
+    row = kept.repartition(1).sortWithinPartitions("kind", "features", "tags").mapInArrow(train, "emission binary, moves binary").first()
     return row and (np.frombuffer(row["emission"]).reshape(-1, 3), np.frombuffer(row["moves"]).reshape(3, 3))
 
 
@@ -195,8 +239,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``docs`` with an array of (kind, start, end) per row, by start and then kind.
 
     Places count code points, ends are exclusive.  Null, empty and blank texts
-    have an empty array.  Texts without any finding in the sample give nothing to
-    learn from; then only the patterns' spans are returned.  Other columns stay; a column of the
+    have an empty array.  If no row has both an id and words, there is nothing to learn
+    from, and only the patterns' spans are returned.  Other columns stay; a column of the
     name ``spans_col`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_learned(docs, id_col, text_col))

@@ -199,6 +199,15 @@ def test_secrets(table, prose):
     assert all(rows[k]["clean"] == text and not rows[k]["secrets"] for k, text in enumerate(ODD_TEXTS, 1))
 
 
+def test_credentials_outside_the_patterns(table, prose):
+    # made-up credentials and addresses
+    codes = ["Zk93mQx7Lp2VbT8sWn4RfYd6", "live_8fJ2kQ0zLmX5vB7nR3tY", "QX7P-2M9K4T-ZL83VN-55RD"]
+    plain = [" ".join([*prose(k, 60), f"anna.{k}@mail.example.com", "https://example.com/news/today", "2024-05-17", *prose(k + 500, 60)]) for k in range(60)]
+    hidden = [" ".join([*prose(k, 8), "use", code, *prose(k + 50, 8)]) for k, code in enumerate(codes)]
+    rows = secret_scan.find_secrets(table([*plain, *hidden, "hunter " + codes[0]])).orderBy("doc_id").collect()
+    assert [r["text"][s["start"] : s["end"]] for r in rows for s in r["secrets"]] == [*codes, codes[0]]
+
+
 def test_viterbi_equals_full_decoding():
     draw = np.random.default_rng(1)
     for _ in range(200):
