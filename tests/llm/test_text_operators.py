@@ -152,6 +152,24 @@ def test_separator_scan_stitches_blocks(spark):
     assert [tuple(r) for r in got] == [(0, 0, 3, True), (1, 3, 1, True), (2, 4, 24, True), (3, 28, 2, False)]
 
 
+@pytest.mark.parametrize("end_id,token_type", [(0, "<u2"), (0, "<u4"), (50257, ">u2"), (10, "<u2"), (0x0A0A, "<u2"), (0xBBEF, "<u2")])
+def test_separator_scan_reads_a_large_file_in_parts(spark, end_id, token_type):
+    """Made-up ids in one file, cut at odd bytes; the first two begin with a byte order mark."""
+    folder, draw = new_output_dir(spark, "flat"), np.random.default_rng(end_id)
+    ids = np.array([0xBBEF, 0x0ABF, *draw.choice([end_id, 10, 0x0A00, 0x0A0A, 81, 0x5100, 7, 300], 60_000), 5]).astype(token_type)
+    spark.createDataFrame([(bytearray(ids.tobytes()[:-1]),)], "v binary").select(F.col("v").cast("string")).coalesce(1) \
+        .write.option("lineSep", chr(ids.tobytes()[-1])).text(folder)
+    stops = [*(np.flatnonzero(ids == end_id) + 1).tolist(), len(ids)]
+    expected = [(k, a, b - a, b < len(ids)) for k, (a, b) in enumerate(zip([0, *stops], stops))]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        got = separator_scan.document_lengths(spark, folder, end_id, token_type, block_tokens=500)
+        assert [tuple(r) for r in got.sort("document").drop("file").collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_sentence_pieces_equal_the_library(table, vocabulary):
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
