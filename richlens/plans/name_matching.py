@@ -48,9 +48,9 @@ def match_names(new: DataFrame, old: DataFrame) -> DataFrame:
     pairs = list(combinations(range(PARTS), 2))
     span = range(-MOST_EDITS, MOST_EDITS + 1)
     moves = [(d, i, j, a, b) for d, a, b in product(span, span, span) if abs(a) + abs(b - a) + abs(d - b) <= MOST_EDITS for i, j in pairs]
-    candidates = _keyed(unknown, "new_name", moves).join(_keyed(old, "old_name", [(0, i, j, 0, 0) for i, j in pairs]), "key") \
-        .select("new_name", "old_name").distinct()
-    near = candidates.withColumn("edits", F.levenshtein("new_name", "old_name", MOST_EDITS)).where("edits >= 0")
+    # A name has up to hundreds of keys, which its table's size doesn't show: both sides are shuffled, never broadcast.
+    candidates = _keyed(unknown, "new_name", moves).join(_keyed(old, "old_name", [(0, i, j, 0, 0) for i, j in pairs]).hint("merge"), "key")
+    near = candidates.select("new_name", "old_name", F.levenshtein("new_name", "old_name", MOST_EDITS).alias("edits")).where("edits >= 0")
     return near.groupBy("new_name").agg(F.min(F.struct("edits", "old_name")).alias("best")).select("new_name", "best.old_name", "best.edits")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from richlens.plans import name_matching, quality, reports, search
 from tests.comparing import assert_same, duck
@@ -63,6 +64,14 @@ def test_names_equal_all_pairs(spark):
     assert got == {n: best for n, best in nearest.items() if best[0] <= 2}
 
 
+def test_name_keys_are_never_broadcast(spark, capsys):
+    """A small table of names has so many keys that they would not fit into one process."""
+    names = lambda column: spark.range(50).select(F.concat(F.lit("made up name "), "id").alias(column))
+    name_matching.match_names(names("new_name"), names("old_name")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_report_problems_by_hand(spark):
     lines = ["0\tTech   60.0%   2   600   300.0   Ana", "0\tFood   40.0%   2   400   200.0   Bo", "1\tFood   40.0%   2   400   201.0   Bo\r",
              "2\tOre   1.0%   1   0   0.0   ", "broken", " ", "3\tArt   0.0%   0   0   0.0   Cy"]
