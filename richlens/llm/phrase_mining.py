@@ -7,6 +7,10 @@ are both proposed.  If a phrase of the border proves frequent, the proposals gro
 by it and a further pass counts the border that this opens, until nothing is added
 (Toivonen's method).  The sample only decides how many passes it takes.
 
+Most phrases are rare, so first all of them are counted together in buckets by their
+hash: numpy arrays, a few bytes for each phrase.  Only phrases of buckets that reach the limit
+can be frequent, and only these are ever counted one by one.
+
 The proposals travel as a bitmap of fixed size in which each phrase turns on one
 bit.  A bit shared by chance makes a pass count more than it must, never less.
 Phrases are counted under 64-bit hashes, which combine in every task before the
@@ -21,6 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,14 +40,18 @@ FILTER_BITS = 1 << 26
 SLICE_BYTES = 1 << 22
 _BREAKS = byte_flags(b".,;:!?\n\v\f\r")
 _SPACES = _BREAKS | byte_flags(b" \t")
+# Buckets of rare phrases should stay well under the limit: so many per byte of text, times the limit.
+BUCKETS_PER_BYTE = 2
+MOST_BUCKETS = 1 << 27
+PART_BUCKETS = 1 << 16
 UNKNOWN = "und"
 
 
 class Proposals:
     """A set of phrase hashes as a bitmap; members are always in, others rarely."""
 
-    def __init__(self, keys: DataFrame | None = None):
-        self.bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    def __init__(self, keys: DataFrame | None = None, size: int = FILTER_BITS):
+        self.bits = np.zeros(size // 64, np.uint64)
         if keys is not None:
             bit = F.pmod("key", F.lit(FILTER_BITS))
             row = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int")))
@@ -58,7 +67,7 @@ class Proposals:
         return isinstance(other, Proposals) and bool((self.bits == other.bits).all())
 
     def hold(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys & np.uint64(FILTER_BITS - 1)
+        bit = keys & np.uint64(64 * len(self.bits) - 1)
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -117,29 +126,63 @@ def _added(texts: DataFrame, found: Callable[[Words], Iterator[np.ndarray]]) ->
     return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _sampled(texts: DataFrame) -> DataFrame:
-    """Counts of all phrases from a part of the places on, drawn in every text: a phrase may stand in few texts."""
+def _full_buckets(texts: DataFrame, least: int) -> Proposals:
+    """All phrases whose hashes share a bucket with ``least`` or more occurrences, so every frequent one."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(MOST_BUCKETS, max(PART_BUCKETS, 1 << (BUCKETS_PER_BYTE * size // max(1, least)).bit_length()))
+    kind = np.min_scalar_type(max(1, least))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, kind)
+        for batch in batches:
+            for _, words in _slices(batch.column(0), batch.column(1)):
+                for length in range(1, MOST_WORDS + 1):
+                    keys = words.keys(length, words.whole(length, np.arange(len(words.starts))))
+                    held, n = np.unique((keys & np.uint64(buckets - 1)).astype(np.uint32), return_counts=True)
+                    counts[held] = np.minimum(counts[held] + n, max(1, least))
+        for part, own in enumerate(counts.reshape(-1, PART_BUCKETS)):
+            if own.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
+
+    def full(parts: pa.Table) -> pa.Table:
+        total = np.zeros(PART_BUCKETS, np.int64)
+        for own in parts["counts"]:
+            total += np.frombuffer(own.as_buffer(), kind)
+        bits = np.packbits(total >= least, bitorder="little").tobytes()
+        return pa.table({"part": parts["part"][:1], "bits": pa.array([bits], pa.binary())})
+
+    out = Proposals(size=buckets)
+    found = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(full, "part int, bits binary").toArrow()
+    for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist()):
+        out.bits[part * PART_BUCKETS // 64 : (part + 1) * PART_BUCKETS // 64] = np.frombuffer(bits, "<u8")
+    return out
+
+
+def _sampled(texts: DataFrame, likely: Broadcast) -> DataFrame:
+    """Counts of the ``likely`` phrases from a part of the places on, drawn in every text: a phrase may stand in few texts."""
 
     def found(words: Words) -> Iterator[np.ndarray]:
         drawn = np.flatnonzero(mixed(np.arange(1, len(words.starts) + 1, dtype=np.uint64)) % np.uint64(SAMPLE_PARTS) == 0)
         for size in range(1, MOST_WORDS + 1):
-            yield words.keys(size, words.whole(size, drawn))
+            keys = words.keys(size, words.whole(size, drawn))
+            yield keys[likely.value.hold(keys)]
 
     return _added(texts, found)
 
 
-def _counted(texts: DataFrame, proposed: Proposals, before: Proposals | None = None) -> DataFrame:
-    """Counts of what is ``proposed`` and its border, without what ``before`` had counted
-    already.  The phrase of no words counts a language's words."""
+def _counted(texts: DataFrame, likely: Broadcast, proposed: Proposals, before: Proposals | None = None) -> DataFrame:
+    """Counts of the ``likely`` phrases among what is ``proposed`` and its border, without what
+    ``before`` had counted already.  The phrase of no words counts a language's words."""
     now, past = texts.sparkSession.sparkContext.broadcast(proposed), texts.sparkSession.sparkContext.broadcast(before)
 
     def found(words: Words) -> Iterator[np.ndarray]:
         if past.value is None:
             yield words.keys(0, np.arange(len(words.starts)))
-            yield from (keys for _, _, keys, _ in words.with_border(now.value))
+            yield from (keys[likely.value.hold(keys)] for _, _, keys, _ in words.with_border(now.value))
         else:
             for (_, at, keys, _), (_, known, _, _) in zip(words.with_border(now.value), words.with_border(past.value)):
-                yield keys[~np.isin(at, known, assume_unique=True)]
+                new = keys[~np.isin(at, known, assume_unique=True)]
+                yield new[likely.value.hold(new)]
 
     return _added(texts, found)
 
@@ -173,14 +216,15 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
     its language, if at least ``least`` times.  The row of size 0 counts the language's words."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).cast("string").alias("text"))
     frequent = lambda counts: stored(counts.where(F.col("n") >= least), "frequent_hashes")
-    known = Proposals(_sampled(texts).where(F.col("n") >= max(1, int(LOWERED * least / SAMPLE_PARTS))))
-    passes = [frequent(_counted(texts, known))]
+    likely = texts.sparkSession.sparkContext.broadcast(_full_buckets(texts, least))
+    known = Proposals(_sampled(texts, likely).where(F.col("n") >= max(1, int(LOWERED * least / SAMPLE_PARTS))))
+    passes = [frequent(_counted(texts, likely, known))]
     while (grown := known | Proposals(passes[-1])) != known:
-        passes.append(frequent(_counted(texts, grown, known)))
+        passes.append(frequent(_counted(texts, likely, grown, known)))
         known = grown
     hashes = reduce(DataFrame.unionByName, passes)
-    named = _texts_of(texts, Proposals(hashes)).groupBy("key").agg(F.min(F.struct("lang", "size", "phrase")).alias("p"))
-    return stored(hashes.join(named, "key").select("p.*", F.col("n").alias("f")), "frequent_phrases")
+    named = _texts_of(texts, Proposals(hashes)).distinct()
+    return stored(hashes.join(named, "key").select("lang", "size", "phrase", F.col("n").alias("f")), "frequent_phrases")
 
 
 def _part(words: Column, first: Column | int, size: Column) -> Column:

@@ -108,6 +108,15 @@ def test_phrases_equal_brute_force(spark, monkeypatch, parts):
     assert sorted(map(tuple, got)) == expected_phrases(rows, 8, 25)
 
 
+def test_rare_phrases_are_not_counted_one_by_one(spark, table, prose):
+    """Made-up texts of 100 frequent words whose pairs are nearly all rare."""
+    draw, words = random.Random(3), prose(1, 100)
+    texts = table([" ".join(draw.choices(words, k=200)) for _ in range(100)]).select("lang", "text")
+    likely = phrase_mining._full_buckets(texts, 60)
+    counts = phrase_mining._counted(texts, spark.sparkContext.broadcast(likely), likely)
+    assert 80 < counts.where("n >= 60").count() <= counts.count() < 200
+
+
 def test_phrases_of_no_documents(table):
     assert phrase_mining.collocations(table(["a"]).limit(0)).count() == 0
 
