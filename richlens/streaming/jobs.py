@@ -43,6 +43,8 @@ FEED_COLUMNS = ["update_id", "person_id", "observed_at", "final_worth", "feed",
 # Batches between two snapshots of a running result, and the mark of a result without one.
 FOLD_EVERY = 20
 NO_SNAPSHOT = -1
+# The persons of one hour are dealt out over so many state rows.
+PERSON_SHARES = 8
 LATE_COLUMNS = ["update_id", "person_id", "feed", "observed_at", "ingested_at", "lag_seconds"]
 
 
@@ -229,22 +231,27 @@ def stream_late_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _run(spark, "stream_late_alerts", out_dir, body)
 
 
+def _distinct(column: str) -> Column:
+    """Number of distinct values, null being one; unlike ``count_distinct`` it works on streams."""
+    return F.size(F.collect_set(column)) + F.max(F.col(column).isNull().cast("int"))
+
+
 def stream_hourly_update_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None, delay: str = "1 day") -> DataFrame:
     """Messages and distinct persons per UTC hour of the valued instant,
     finalised once the watermark (greatest observed_at seen minus ``delay``)
     passes the hour; messages arriving after that are dropped.
 
-    Redeliveries within the watermark count once.  Distinct persons are counted
-    as a second stateful aggregate over (hour, person) counts, so the state is
-    one row per hour and person, released when the hour is final.
+    Redeliveries count once: they repeat the instant and the person, so they meet
+    in the same set of ids.  The state has one row per hour and share of the
+    persons, with the ids seen, and is released when the hour is final.
     """
     def body(out: str) -> DataFrame:
-        feed = table_stream(spark, tables_dir, WORTH_UPDATES, max_files_per_trigger)
-        once = feed.withWatermark("observed_at", delay).dropDuplicatesWithinWatermark(["update_id"])
-        per_person = once.groupBy(F.window("observed_at", "1 hour").alias("w"), "person_id") \
-            .agg(F.count(F.lit(1)).alias("c"))
-        hourly = per_person.groupBy("w").agg(F.sum("c").alias("n_updates"), F.count(F.lit(1)).alias("n_persons"))
+        feed = table_stream(spark, tables_dir, WORTH_UPDATES, max_files_per_trigger).withWatermark("observed_at", delay)
+        share = F.pmod(F.xxhash64("person_id"), F.lit(PERSON_SHARES)).alias("share")
+        seen = feed.groupBy(F.window("observed_at", "1 hour").alias("w"), share) \
+            .agg(_distinct("update_id").alias("updates"), _distinct("person_id").alias("persons"))
+        hourly = seen.groupBy("w").agg(F.sum("updates").alias("n_updates"), F.sum("persons").alias("n_persons"))
         run_append(hourly.select(F.col("w.start").alias("hour"), "n_updates", "n_persons"), out)
         return spark.read.parquet(f"{out}/table")
     return _run(spark, "stream_hourly_update_counts", out_dir, body)

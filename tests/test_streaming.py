@@ -107,6 +107,19 @@ def test_hourly_counts_are_final_hours(spark, odd):
     assert all(r["hour"] in batch for r in rows)
 
 
+def test_hourly_state_grows_with_hours_not_messages(spark, tmp_path):
+    """600 messages of 200 persons in two hours, each delivered twice, and one a month later that makes the hours final."""
+    rows = [(k, k % 200, k % 2 * 3600 + k) for k in range(600)] * 2 + [(600, 1, 2_592_000)]
+    spark.createDataFrame(rows, "update_id bigint, person_id bigint, s int") \
+        .selectExpr("update_id", "person_id", "timestamp_seconds(1767225600 + s) AS observed_at").write.parquet(f"{tmp_path}/worth_updates.parquet")
+    got = jobs.stream_hourly_update_counts(spark, str(tmp_path), out_dir=f"{tmp_path}/out").orderBy("hour").collect()
+    assert [(r["n_updates"], r["n_persons"]) for r in got] == [(300, 100), (300, 100)]
+    checkpoint = f"{tmp_path}/out/checkpoint"
+    operators = [r["operatorId"] for r in spark.read.format("state-metadata").load(checkpoint).collect()]
+    held = [spark.read.format("statestore").option("batchId", 0).option("operatorId", k).load(checkpoint).count() for k in operators]
+    assert 0 < sum(held) <= 3 * jobs.PERSON_SHARES
+
+
 def test_bounded_dedupe_state_keeps_each_message_once(spark, odd):
     got = jobs.stream_dedupe_updates(spark, odd, within="1 day")
     ids = [r["update_id"] for r in got.select("update_id").collect()]
