@@ -26,6 +26,8 @@ from richlens.sources.tables import RICH_LIST, WORTH_UPDATES, read_table
 
 # Sketches keep up to 2^14 hashed ids: a standard error of 0.8 percent, and exact counts below that.
 SKETCH_SIZE = 14
+# Readings that one task groups and sorts, which takes less than 300 MB.
+READINGS_PER_TASK = 250_000
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,12 +68,16 @@ def revaluation_bursts_of(feed: DataFrame) -> DataFrame:
     """Runs of at least two readings of a person, each less than an hour after the one before.
 
     Readings of one clock hour always belong together, so each hour is summed up
-    first and only hours are chained per person.
+    first and only hours are chained per person.  Redeliveries share their hour.
+    The number of tasks follows the number of readings: compressed they are so
+    small that Spark would give one task too many to hold.
     """
-    once = distinct_by_key(_valued(feed).select("update_id", "person_id", "observed_at", "final_worth"), ["update_id"])
-    hours = once.groupBy("person_id", utc_hour("observed_at").alias("hour")).agg(
+    tasks = feed.count() // READINGS_PER_TASK + 1
+    readings = _valued(feed).select("update_id", "person_id", "observed_at", "final_worth", utc_hour("observed_at").alias("hour"))
+    once = distinct_by_key(readings.repartition(tasks, "person_id", "hour"), ["person_id", "hour", "update_id"])
+    hours = once.groupBy("person_id", "hour").agg(
         F.min("observed_at").alias("first"), F.max("observed_at").alias("last"), F.count(F.lit(1)).alias("n"),
-        F.min("final_worth").alias("low"), F.max("final_worth").alias("high"))
+        F.min("final_worth").alias("low"), F.max("final_worth").alias("high")).repartition(tasks, "person_id")
     by_hour = Window.partitionBy("person_id").orderBy("hour")
     apart = F.coalesce(lag_micros(F.col("first"), F.lag("last").over(by_hour)) >= MICROS_PER_HOUR, F.lit(True))
     chained = hours.withColumn("apart", apart.cast("int")).withColumn("burst", F.sum("apart").over(by_hour))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from richlens.operators.asof import as_of_join
 from richlens.plans import timelines
@@ -107,3 +108,13 @@ def test_each_close_lies_in_one_level(spark, odd):
     for r in rows:
         own = [worth for day, worth in closes[r["person_id"]] if r["from_day"] <= day <= r["to_day"]]
         assert len(own) == r["n_days"] and math.isclose(sum(own) / len(own), r["mean_worth"], abs_tol=1e-9)
+
+
+def test_bursts_take_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "READINGS_PER_TASK", 50)
+    # made up: 500 persons with two readings a minute apart, each delivered twice
+    feed = spark.range(2000).selectExpr("id % 1000 AS update_id", "id % 500 AS person_id", "id % 1000 AS final_worth",
+                                        "timestamp_seconds(1767225600 + id % 1000 div 500 * 60) AS observed_at")
+    rows = timelines.revaluation_bursts_of(feed).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["person_id"], r["n_updates"], r["low_worth"], r["high_worth"]) for r in rows) == [(k, 2, k, k + 500) for k in range(500)]
+    assert max(Counter(r["task"] for r in rows).values()) <= 50
