@@ -2,8 +2,7 @@
 corrections set beside the readings around them.
 
 Both deal a person's rows out by week, so that one busy person is spread over
-several tasks and state entries, and both write through the file sink, which
-takes every row once whatever is replayed after a stop.
+several tasks, and in both every row counts once whatever is replayed after a stop.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from richlens.functions.time import MICROS_PER_DAY
+from richlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from richlens.session import new_output_dir
 from richlens.sources.tables import LIST_CORRECTIONS, WORTH_UPDATES
 from richlens.streaming.jobs import run_append, table_stream
@@ -109,31 +108,80 @@ WHERE EXISTS (SELECT 1 FROM r b WHERE b.person_id = a.person_id AND b.update_id
 # ---------------------------------------------------------------- corrections beside the readings around them
 
 
+def _weeks_around(changes: DataFrame) -> DataFrame:
+    """The corrections once for each week that readings beside them may lie in.
+
+    They are few, so joins hold them in memory and let the many readings pass by.
+    """
+    week = F.floor(F.col("at") / MICROS_PER_WEEK)
+    return changes.select(F.col("id").alias("change_id"), "person_id", (F.col("at") - MICROS_PER_WEEK).alias("since"), (F.col("at") + MICROS_PER_WEEK).alias("until"),
+                          F.explode(F.sequence(week - 1, week + 1)).alias("week")).hint("shuffle_hash")
+
+
+def _in_reach(readings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The readings, with their week and hour, from a week before the first correction to a week after the last."""
+    first, last = changes.agg(F.min("at"), F.max("at")).first()
+    reach = F.lit(False) if first is None else F.col("at").between(first - MICROS_PER_WEEK, last + MICROS_PER_WEEK)
+    return readings.where(reach).withColumns({"week": F.floor(F.col("at") / MICROS_PER_WEEK), "hour": F.floor(F.col("at") / MICROS_PER_HOUR)})
+
+
+def _readings_beside(changes: DataFrame, readings: DataFrame) -> DataFrame:
+    """(change_id, n_readings, low_worth, high_worth) of corrections with readings at most 7 days away.
+
+    A busy person has many corrections with many readings beside each, so readings are
+    summed up by the hour; only in the first and last hour are they looked at singly.
+    """
+    near, sought = _in_reach(readings, changes), _weeks_around(changes)
+    first_hour, last_hour = (F.floor(F.col(c) / MICROS_PER_HOUR) for c in ("since", "until"))
+    hours = near.join(sought.select("person_id", "week").hint("shuffle_hash"), ["person_id", "week"], "left_semi") \
+        .dropDuplicates(["person_id", "week", "hour", "id"]).groupBy("person_id", "week", "hour") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("worth").alias("low"), F.max("worth").alias("high"))
+    whole = hours.join(sought, ["person_id", "week"]).where((F.col("hour") > first_hour) & (F.col("hour") < last_hour)).select("change_id", "n", "low", "high")
+    ends = sought.drop("week").distinct().withColumn("hour", F.explode(F.array(first_hour, last_hour))).hint("shuffle_hash")
+    single = near.join(ends, ["person_id", "hour"]).where(F.col("at").between(F.col("since"), F.col("until"))) \
+        .dropDuplicates(["change_id", "id"]).select("change_id", F.lit(1).cast("bigint").alias("n"), F.col("worth").alias("low"), F.col("worth").alias("high"))
+    return whole.unionByName(single).groupBy("change_id").agg(F.sum("n").alias("n_readings"), F.min("low").alias("low_worth"), F.max("high").alias("high_worth"))
+
+
 def stream_check_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None, within: str | None = None) -> DataFrame:
     """Each correction that changes a person, with number, least and greatest worth of the
     person's readings at most 7 days before or after it.
 
-    Corrections and readings are joined as streams, so it doesn't matter which is
-    ahead.  By default both are kept as long as the job exists, and nothing is ever
-    too late; ``within`` (for example ``"60 days"``) drops rows that can only meet
-    others arriving later than that.
+    Each batch is stored, and the corrections in it or near its readings are checked
+    against all readings so far, so it doesn't matter which is ahead.  What came before
+    is kept in files, not in memory, and by default nothing is ever too late; ``within``
+    (for example ``"60 days"``) leaves corrections as they are once they lie that far
+    behind the newest rows.  A replayed batch adds the same rows again, which count once.
     """
     out = out_dir or new_output_dir(spark, "stream_check_corrections")
-    upserts = lambda: table_stream(spark, tables_dir, LIST_CORRECTIONS, max_files_per_trigger).where(F.lower(F.trim("op")) == "upsert") \
-        .select("change_id", "person_id", "changed_at", F.col("final_worth").alias("corrected_worth"))
-    readings = table_stream(spark, tables_dir, WORTH_UPDATES, max_files_per_trigger).where(F.col("final_worth").isNotNull()) \
-        .select("update_id", F.col("person_id").alias("valued"), "observed_at", "final_worth", _week("observed_at").alias("week"))
-    changes = upserts()
-    if within:
-        changes, readings = changes.withWatermark("changed_at", within), readings.withWatermark("observed_at", within)
-    around = F.explode(F.sequence(_week("changed_at") - 1, _week("changed_at") + 1)).alias("near_week")
-    near = F.expr("person_id = valued AND near_week = week AND observed_at >= changed_at - INTERVAL 7 DAYS AND observed_at <= changed_at + INTERVAL 7 DAYS")
-    run_append(changes.select("*", around).join(readings, near).select("change_id", "update_id", "final_worth"), f"{out}/readings")
-    run_append(upserts(), f"{out}/corrections")
-    matched = spark.read.parquet(f"{out}/readings/table").distinct().groupBy("change_id").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.min("final_worth").alias("low_worth"), F.max("final_worth").alias("high_worth"))
-    return spark.read.parquet(f"{out}/corrections/table").distinct().join(matched, "change_id", "left") \
+    upserts = table_stream(spark, tables_dir, LIST_CORRECTIONS, max_files_per_trigger).where(F.lower(F.trim("op")) == "upsert") \
+        .select(F.lit(True).alias("correction"), F.col("change_id").alias("id"), "person_id", F.unix_micros("changed_at").alias("at"), F.col("final_worth").alias("worth"))
+    valued = table_stream(spark, tables_dir, WORTH_UPDATES, max_files_per_trigger).where(F.col("final_worth").isNotNull()) \
+        .select(F.lit(False).alias("correction"), F.col("update_id").alias("id"), "person_id", F.unix_micros("observed_at").alias("at"), F.col("final_worth").alias("worth"))
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{out}/rows/batch_id={batch_id}")
+        rows, new = spark.read.parquet(f"{out}/rows"), F.col("batch_id") == batch_id
+        changes, readings = rows.where("correction"), rows.where("NOT correction")
+        if within:
+            newest = rows.where(~new).groupBy("correction").agg(F.max("at").alias("at"))
+            limit = F.unix_micros(F.timestamp_micros(F.min("at")) - F.expr(f"INTERVAL '{within}'"))
+            since = newest.agg(F.when(F.count("at") == 2, limit)).first()[0]
+            changes = changes if since is None else changes.where(F.col("at") >= since)
+        earlier = changes.where(~new)
+        arrived = _in_reach(readings.where(new), earlier).select("person_id", "week").distinct()
+        touched = arrived.join(_weeks_around(earlier), ["person_id", "week"]).select(F.col("change_id").alias("id")).distinct()
+        checked = _readings_beside(changes.where(new).unionByName(earlier.join(touched, "id", "left_semi")).dropDuplicates(["id"]), readings)
+        checked.write.mode("append").parquet(f"{out}/checked/batch_id={batch_id}")
+
+    upserts.unionByName(valued).writeStream.foreachBatch(check).option("checkpointLocation", f"{out}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    newest = F.max(F.struct("batch_id", "n_readings", "low_worth", "high_worth")).alias("r")
+    matched = spark.read.parquet(f"{out}/checked").groupBy("change_id").agg(newest).select("change_id", "r.*")
+    changes = spark.read.parquet(f"{out}/rows").where("correction") \
+        .select(F.col("id").alias("change_id"), "person_id", F.timestamp_micros("at").alias("changed_at"), F.col("worth").alias("corrected_worth")).distinct()
+    return changes.join(matched, "change_id", "left") \
         .select("change_id", "person_id", "changed_at", "corrected_worth", F.coalesce("n_readings", F.lit(0)).cast("bigint").alias("n_readings"), "low_worth", "high_worth")
 
 

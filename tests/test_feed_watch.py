@@ -45,6 +45,26 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, job, sql):
         assert_same(got, con, sql)
 
 
+def test_corrections_are_checked_without_state_in_memory(spark, tmp_path):
+    """Made-up readings of one person on days 0 and 100, then on days 1 and 99; corrections on days 0 and 100."""
+    def land(name, rows, columns):
+        spark.createDataFrame(rows, "id bigint, day int").selectExpr(*columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    def check(folder, **options):
+        rows = feed_watch.stream_check_corrections(spark, str(tmp_path), str(tmp_path / folder), **options).collect()
+        return {r["change_id"]: (r["n_readings"], r["low_worth"], r["high_worth"]) for r in rows}
+
+    reading = ["id AS update_id", "7L AS person_id", "timestamp_seconds(1767225600 + day * 86400) AS observed_at", "id AS final_worth"]
+    change = ["id AS change_id", "7L AS person_id", "'upsert' AS op", "timestamp_seconds(1767225600 + day * 86400) AS changed_at", "id AS final_worth"]
+    land("worth_updates", [(1, 0), (2, 100)], reading)
+    land("list_corrections", [(1, 0), (2, 100)], change)
+    assert check("all") == check("recent", within="60 days") == {1: (1, 1, 1), 2: (1, 2, 2)}
+    land("worth_updates", [(3, 1), (4, 99)], reading)
+    assert check("all") == {1: (2, 1, 3), 2: (2, 2, 4)}
+    assert check("recent", within="60 days") == {1: (1, 1, 1), 2: (2, 2, 4)}
+    assert (tmp_path / "all/checkpoint").exists() and not (tmp_path / "all/checkpoint/state").exists()
+
+
 def test_moves_equal_all_pairs():
     draw = random.Random(1)
     for _ in range(60):
