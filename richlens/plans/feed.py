@@ -156,34 +156,35 @@ def merge_list_corrections(stored: DataFrame, corrections: DataFrame) -> DataFra
     Per person the latest correction (changed_at, then change_id) decides: a
     delete removes all the person's rows, an upsert leaves exactly one row with
     the corrected values, recorded and valued at changed_at; columns that
-    corrections do not carry are null.  ``corrected`` keeps the time and id of the
-    correction that a row stems from, and a deleted person stays as a mark of
-    origin ``deleted`` (see :func:`listed`).  Only later corrections apply, so
+    corrections do not carry are null.  The origin of a corrected row also names the
+    change_id (``correction 17``), and a deleted person stays as a mark (``deleted
+    18``); :func:`listed` takes both away.  Only later corrections apply, so
     older batches change nothing and later readings of a corrected worth stay.
     """
     payload = ["changed_at", *[c for c in CORRECTED_COLUMNS if c != "person_id"]]
     by = F.struct("changed_at", "change_id")
     rows = stored.withColumns({
         "origin": F.col("origin") if "origin" in stored.columns else F.lit("list"),
-        "corrected": F.col("corrected") if "corrected" in stored.columns else F.lit(None).cast("struct<changed_at:timestamp,change_id:bigint>"),
         "recorded_at": F.col("recorded_at") if "recorded_at" in stored.columns else F.lit(None).cast("timestamp")})
     rows = rows if "worth_as_of" in rows.columns else rows.withColumn("worth_as_of", F.col("recorded_at"))
     decided = corrections.withColumn("op", F.lower(F.trim("op"))).where(F.col("op").isin("upsert", "delete")).groupBy("person_id") \
         .agg(F.max(F.struct(by.alias("by"), "op", F.struct(*payload).alias("c"))).alias("r")).select("person_id", "r.by", "r.op", "r.c.*")
-    applied = rows.where(F.col("corrected").isNotNull()).groupBy("person_id").agg(F.max("corrected").alias("applied"))
+    merged = F.struct(F.col("recorded_at").alias("changed_at"), F.substring_index("origin", " ", -1).try_cast("bigint").alias("change_id"))
+    applied = rows.where(F.col("origin") != "list").groupBy("person_id").agg(F.max(merged).alias("applied"))
     open_changes = decided.join(applied, "person_id", "left").where("applied IS NULL OR by > applied")
     kept = rows.join(open_changes.select("person_id"), "person_id", "left_anti")
-    upsert = F.col("op") == "upsert"
-    given = {"recorded_at": F.col("changed_at"), "worth_as_of": F.col("changed_at"), "corrected": F.col("by"),
-             "origin": F.when(upsert, "correction").otherwise(DELETED)}
+    kind = F.when(F.col("op") == "upsert", "correction").otherwise(DELETED)
+    given = {"recorded_at": F.col("changed_at"), "worth_as_of": F.col("changed_at"), "origin": F.concat_ws(" ", kind, F.col("by.change_id"))}
     changed = open_changes.select(*[
         (F.col(c) if c in CORRECTED_COLUMNS else given.get(c, F.lit(None))).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
     return kept.select(*rows.columns).unionByName(changed)
 
 
 def listed(rows: DataFrame) -> DataFrame:
-    """A stored list without the marks of deleted persons."""
-    return rows.where(F.col("origin") != DELETED) if "origin" in rows.columns else rows
+    """A stored list without the marks of deleted persons and the ids of corrections."""
+    if "origin" not in rows.columns:
+        return rows
+    return rows.withColumn("origin", F.substring_index("origin", " ", 1)).where(F.col("origin") != DELETED)
 
 
 def apply_list_corrections_of(people: DataFrame, corrections: DataFrame) -> DataFrame:
