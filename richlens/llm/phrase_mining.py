@@ -8,13 +8,16 @@ by it and a further pass counts the border that this opens, until nothing is add
 (Toivonen's method).  The sample only decides how many passes it takes.
 
 Most phrases are rare, so first all of them are counted together in buckets by their
-hash: numpy arrays, a few bytes for each phrase.  Only phrases of buckets that reach the limit
-can be frequent, and only these are ever counted one by one.
+hash.  Tasks send the buckets they met as sorted lists of gaps, about a byte for each phrase,
+so what moves follows the texts and not the number of tasks.  Only phrases of buckets that
+reach the limit can be frequent, and only these are ever counted one by one.
 
 The proposals travel as a bitmap of fixed size in which each phrase turns on one
 bit.  A bit shared by chance makes a pass count more than it must, never less.
 Phrases are counted under 64-bit hashes, which combine in every task before the
-shuffle; texts are read once more for the words of the frequent ones.
+shuffle; texts are read once more for the words of the frequent ones.  Every phrase
+has a ticket for each text that holds it, and only the text with its smallest ticket gives
+its words, so a phrase is not written out by every task that meets it.
 """
 
 from __future__ import annotations
@@ -42,8 +45,13 @@ _BREAKS = byte_flags(b".,;:!?\n\v\f\r")
 _SPACES = _BREAKS | byte_flags(b" \t")
 # Buckets of rare phrases should stay well under the limit: so many per byte of text, times the limit.
 BUCKETS_PER_BYTE = 2
-MOST_BUCKETS = 1 << 27
-PART_BUCKETS = 1 << 16
+# Buckets are numbered by so many leading bits of the hash; the driver gets at most 2^28 bits about them.
+LEAST_BUCKET_BITS, MOST_BUCKET_BITS, MOST_FULL_BITS = 16, 32, 28
+PART_BITS = 8
+SORTED_AT_ONCE = 1 << 23
+# Leading bits of smallest tickets are alike, so a ticket is looked up twice by bits further down.
+TICKET_SHIFTS = (20, 36)
+BITS_PER_TICKET = 32
 UNKNOWN = "und"
 
 
@@ -53,7 +61,7 @@ class Proposals:
     def __init__(self, keys: DataFrame | None = None, size: int = FILTER_BITS):
         self.bits = np.zeros(size // 64, np.uint64)
         if keys is not None:
-            bit = F.pmod("key", F.lit(FILTER_BITS))
+            bit = F.shiftrightunsigned("key", 65 - size.bit_length())
             row = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int")))
             found = keys.groupBy(F.floor(bit / 64).alias("place")).agg(row.alias("bits")).toArrow()
             self.bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
@@ -67,7 +75,7 @@ class Proposals:
         return isinstance(other, Proposals) and bool((self.bits == other.bits).all())
 
     def hold(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys & np.uint64(64 * len(self.bits) - 1)
+        bit = keys >> np.uint64(65 - (64 * len(self.bits)).bit_length())
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -88,6 +96,12 @@ class Words:
             total += self.hashes[at + k] * np.uint64(pow(BASE, k, 1 << 64))
         return mixed(total ^ mixed(self.langs[at] + np.uint64(size)))
 
+    def tickets(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """A hash of each phrase together with all words of the text in which it stands."""
+        total = np.append(np.uint64(0), np.cumsum(self.hashes))
+        bounds = np.searchsorted(self.rows, np.arange(self.rows[-1] + 2 if len(self.rows) else 1))
+        return mixed(keys ^ mixed(np.diff(total[bounds]))[self.rows[at]])
+
     def whole(self, size: int, at: np.ndarray) -> np.ndarray:
         """Those of the places from which ``size`` words stand in one piece."""
         at = at[at + size <= len(self.starts)]
@@ -114,58 +128,92 @@ def _slices(langs: pa.Array, texts: pa.Array) -> Iterator[tuple[int, Words]]:
         yield first, Words(data, offsets, own[first:stop])
 
 
-def _added(texts: DataFrame, found: Callable[[Words], Iterator[np.ndarray]]) -> DataFrame:
-    """(key, n): how often ``found`` gives each phrase hash over all texts."""
+def _added(texts: DataFrame, found: Callable[[Words], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """(key, n, ticket): how often ``found`` gives each phrase hash, with its place, over all texts, and a smallest ticket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in _slices(batch.column(0), batch.column(1)):
-                names, n = np.unique(np.concatenate(list(found(words))), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+                keys, at = (np.concatenate(x) for x in zip(*found(words)))
+                order = np.argsort(keys)
+                keys = keys[order]
+                firsts = np.flatnonzero(np.append(np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))
+                n, names = np.diff(np.append(firsts, len(keys))), keys[firsts]
+                tickets = words.tickets(names, at[order[firsts]])
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (names, n, tickets)], ["key", "n", "ticket"])
 
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "key bigint, n bigint, ticket bigint").groupBy("key").agg(F.sum("n").alias("n"), F.min("ticket").alias("ticket"))
 
 
-def _full_buckets(texts: DataFrame, least: int) -> Proposals:
-    """All phrases whose hashes share a bucket with ``least`` or more occurrences, so every frequent one."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = min(MOST_BUCKETS, max(PART_BUCKETS, 1 << (BUCKETS_PER_BYTE * size // max(1, least)).bit_length()))
-    kind = np.min_scalar_type(max(1, least))
+def _packed(places: np.ndarray) -> bytes:
+    """Ascending numbers as compressed gaps, with the lowest bytes of all gaps first."""
+    gaps = np.diff(places, prepend=places.dtype.type(0)).astype("<u4")
+    return pa.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, kind)
+
+def _unpacked(content: pa.Buffer, n: int) -> np.ndarray:
+    gaps = np.frombuffer(pa.decompress(content, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.cumsum(np.ascontiguousarray(gaps.T).view("<u4").ravel(), dtype=np.int64)
+
+
+def _bucket_lists(texts: DataFrame, least: int, bits: int) -> DataFrame:
+    """(part, n, places): the buckets of all phrases, by their leading bits; a list repeats a bucket ``least`` times at most."""
+    inner = bits - PART_BITS
+
+    def lists(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        all_found = np.sort(np.concatenate(found))
+        kept = all_found[np.append(np.ones(min(least, len(all_found)), bool), all_found[least:] != all_found[:-least])]
+        bounds = np.append(np.searchsorted(kept, np.arange(1 << PART_BITS, dtype=np.uint32) << np.uint32(inner)), len(kept))
+        rows = [(part, b - a, _packed(kept[a:b] & np.uint32((1 << inner) - 1))) for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["part", "n", "places"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = [np.zeros(0, np.uint32)]
         for batch in batches:
             for _, words in _slices(batch.column(0), batch.column(1)):
-                for length in range(1, MOST_WORDS + 1):
-                    keys = words.keys(length, words.whole(length, np.arange(len(words.starts))))
-                    held, n = np.unique((keys & np.uint64(buckets - 1)).astype(np.uint32), return_counts=True)
-                    counts[held] = np.minimum(counts[held] + n, max(1, least))
-        for part, own in enumerate(counts.reshape(-1, PART_BUCKETS)):
-            if own.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
-
-    def full(parts: pa.Table) -> pa.Table:
-        total = np.zeros(PART_BUCKETS, np.int64)
-        for own in parts["counts"]:
-            total += np.frombuffer(own.as_buffer(), kind)
-        bits = np.packbits(total >= least, bitorder="little").tobytes()
-        return pa.table({"part": parts["part"][:1], "bits": pa.array([bits], pa.binary())})
-
-    out = Proposals(size=buckets)
-    found = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(full, "part int, bits binary").toArrow()
-    for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist()):
-        out.bits[part * PART_BUCKETS // 64 : (part + 1) * PART_BUCKETS // 64] = np.frombuffer(bits, "<u8")
+                for size in range(1, MOST_WORDS + 1):
+                    keys = words.keys(size, words.whole(size, np.arange(len(words.starts))))
+                    found.append((keys >> np.uint64(64 - bits)).astype(np.uint32))
+                if sum(map(len, found)) >= SORTED_AT_ONCE:
+                    yield from lists(found)
+                    found = [np.zeros(0, np.uint32)]
+        yield from lists(found)
+
+    return texts.mapInArrow(read, "part int, n int, places binary")
+
+
+def _full_buckets(texts: DataFrame, least: int) -> Proposals:
+    """All phrases whose hashes share a bucket with ``least`` or more occurrences, so every frequent one."""
+    least, size = max(1, least), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_BUCKET_BITS, max(LEAST_BUCKET_BITS, (BUCKETS_PER_BYTE * size // least).bit_length()))
+    shown = min(bits, MOST_FULL_BITS)
+
+    def full(lists: pa.Table) -> pa.Table:
+        total = np.zeros(1 << (bits - PART_BITS), np.int64)
+        for places, n in zip(lists["places"], lists["n"].to_pylist()):
+            np.add.at(total, _unpacked(places.as_buffer(), n), 1)
+        flags = (total >= least).reshape(-1, 1 << (bits - shown)).any(axis=1)
+        return pa.table({"part": lists["part"][:1], "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
+
+    out = Proposals(size=1 << shown)
+    found = _bucket_lists(texts, least, bits).groupBy("part").applyInArrow(full, "part int, bits binary").toArrow()
+    rows = out.bits.reshape(1 << PART_BITS, -1)
+    for part, own in zip(found["part"].to_pylist(), found["bits"]):
+        rows[part] = np.frombuffer(own.as_buffer(), "<u8")
     return out
 
 
 def _sampled(texts: DataFrame, likely: Broadcast) -> DataFrame:
     """Counts of the ``likely`` phrases from a part of the places on, drawn in every text: a phrase may stand in few texts."""
 
-    def found(words: Words) -> Iterator[np.ndarray]:
+    def found(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         drawn = np.flatnonzero(mixed(np.arange(1, len(words.starts) + 1, dtype=np.uint64)) % np.uint64(SAMPLE_PARTS) == 0)
         for size in range(1, MOST_WORDS + 1):
-            keys = words.keys(size, words.whole(size, drawn))
-            yield keys[likely.value.hold(keys)]
+            at = words.whole(size, drawn)
+            keys = words.keys(size, at)
+            held = likely.value.hold(keys)
+            yield keys[held], at[held]
 
     return _added(texts, found)
 
@@ -175,33 +223,46 @@ def _counted(texts: DataFrame, likely: Broadcast, proposed: Proposals, before: P
     ``before`` had counted already.  The phrase of no words counts a language's words."""
     now, past = texts.sparkSession.sparkContext.broadcast(proposed), texts.sparkSession.sparkContext.broadcast(before)
 
-    def found(words: Words) -> Iterator[np.ndarray]:
+    def found(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if past.value is None:
-            yield words.keys(0, np.arange(len(words.starts)))
-            yield from (keys[likely.value.hold(keys)] for _, _, keys, _ in words.with_border(now.value))
+            every = np.arange(len(words.starts))
+            yield words.keys(0, every), every
+            counted = ((at, keys) for _, at, keys, _ in words.with_border(now.value))
         else:
-            for (_, at, keys, _), (_, known, _, _) in zip(words.with_border(now.value), words.with_border(past.value)):
-                new = keys[~np.isin(at, known, assume_unique=True)]
-                yield new[likely.value.hold(new)]
+            both = zip(words.with_border(now.value), words.with_border(past.value))
+            new = ((at, keys, ~np.isin(at, known, assume_unique=True)) for (_, at, keys, _), (_, known, _, _) in both)
+            counted = ((at[own], keys[own]) for at, keys, own in new)
+        for at, keys in counted:
+            held = likely.value.hold(keys)
+            yield keys[held], at[held]
 
     return _added(texts, found)
 
 
-def _texts_of(texts: DataFrame, wanted: Proposals) -> DataFrame:
-    """(key, lang, size, phrase) of the phrases whose bits are on, once per task."""
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+def _texts_of(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """(key, lang, size, phrase) of all phrases in ``hashes``, read where their smallest tickets are.
+
+    Few phrases come more than once: from copies of a text, or by bits shared by chance.
+    """
+    tickets = hashes.select(F.explode(F.array(*(F.shiftleft("ticket", k) for k in TICKET_SHIFTS))).alias("key"))
+    size = 1 << min(MOST_FULL_BITS, max(LEAST_BUCKET_BITS, (BITS_PER_TICKET * hashes.count()).bit_length()))
+    shared = texts.sparkSession.sparkContext.broadcast((Proposals(hashes), Proposals(tickets, size)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, drawn = shared.value
         seen = np.zeros(0, np.uint64)
         for batch in batches:
             for first, words in _slices(batch.column(0), batch.column(1)):
                 out: list[tuple] = []
-                empty = np.arange(len(words.starts))
-                for size, at, keys, inside in [(0, empty, words.keys(0, empty), slice(None)), *words.with_border(shared.value)]:
-                    names, firsts = np.unique(keys[inside], return_index=True)
+                every = np.arange(len(words.starts))
+                for size, at, keys, inside in [(0, every, words.keys(0, every), slice(None)), *words.with_border(wanted)]:
+                    at, keys = at[inside], keys[inside]
+                    tickets = words.tickets(keys, at)
+                    here = np.logical_and.reduce([drawn.hold(tickets << np.uint64(k)) for k in TICKET_SHIFTS])
+                    names, firsts = np.unique(keys[here], return_index=True)
                     new = ~np.isin(names, seen)
                     seen = np.union1d(seen, names[new])
-                    for name, i in zip(names[new].view(np.int64).tolist(), at[inside][firsts[new]].tolist()):
+                    for name, i in zip(names[new].view(np.int64).tolist(), at[here][firsts[new]].tolist()):
                         phrase = b" ".join(words.data[words.starts[j] : words.ends[j]].tobytes() for j in range(i, i + size))
                         out.append((name, batch.column(0)[first + int(words.rows[i])].as_py(), size, phrase.lower().decode()))
                 columns = zip(*out) if out else ([],) * 4
@@ -223,7 +284,7 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
         passes.append(frequent(_counted(texts, likely, grown, known)))
         known = grown
     hashes = reduce(DataFrame.unionByName, passes)
-    named = _texts_of(texts, Proposals(hashes)).distinct()
+    named = _texts_of(texts, hashes).distinct()
     return stored(hashes.join(named, "key").select("lang", "size", "phrase", F.col("n").alias("f")), "frequent_phrases")
 
 

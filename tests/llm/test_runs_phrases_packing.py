@@ -117,6 +117,24 @@ def test_rare_phrases_are_not_counted_one_by_one(spark, table, prose):
     assert 80 < counts.where("n >= 60").count() <= counts.count() < 200
 
 
+def test_each_phrase_is_written_out_about_once(spark, table, prose):
+    """Made-up texts of the same few words in eight partitions: every task meets every phrase."""
+    draw, words = random.Random(5), prose(1, 30)
+    texts = table([" ".join(draw.choices(words, k=300)) for _ in range(160)]).select("lang", "text").repartition(8).localCheckpoint()
+    likely = phrase_mining._full_buckets(texts, 20)
+    hashes = phrase_mining._counted(texts, spark.sparkContext.broadcast(likely), likely).where("n >= 20").localCheckpoint()
+    written = phrase_mining._texts_of(texts, hashes)
+    assert hashes.count() > 800 and written.join(hashes, "key").select("key").distinct().count() == hashes.count()
+    assert written.count() < 1.1 * hashes.count()
+
+
+def test_bucket_lists_follow_the_texts_not_the_tasks(table, prose):
+    """Made-up texts in few and in many partitions: the lists hold the same phrases and take about the same room."""
+    texts = table([" ".join(prose(k, 400)) for k in range(64)]).select("lang", "text")
+    sizes = [phrase_mining._bucket_lists(texts.repartition(n), 10_000, 24).selectExpr("sum(n)", "sum(octet_length(places))").first() for n in (1, 16)]
+    assert sizes[0][0] == sizes[1][0] and sizes[1][1] < 4 * sizes[1][0]
+
+
 def test_phrases_of_no_documents(table):
     assert phrase_mining.collocations(table(["a"]).limit(0)).count() == 0
 
