@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,14 @@ ENCODED_AT_ONCE = 5_000
 
 
 class PieceCodes:
-    """``encode`` turns a list of strings into a list of id lists.
+    """``encode`` turns a list of strings into a list of their ids.
 
     A new piece starts at one of the bytes ``borders`` whose neighbouring bytes are
     not in ``glued_before`` or ``glued_after``; ``drop_space`` leaves that byte out
     for tokenizers that put a word mark in front of every string themselves.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], glued_before: bytes, glued_after: bytes, drop_space: bool, borders: bytes = b" "):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], glued_before: bytes, glued_after: bytes, drop_space: bool, borders: bytes = b" "):
         self.encode_strings, self.drop_space, self.borders = encode, drop_space, byte_flags(borders)
         self.before, self.after = ~byte_flags(glued_before), ~byte_flags(glued_after)
         self._forget()
@@ -60,8 +61,8 @@ class PieceCodes:
         sizes, parts = np.zeros(len(strings), np.int32), [np.zeros(0, np.int32)]
         for at in range(0, len(strings), ENCODED_AT_ONCE):
             found = self.encode_strings(strings[at : at + ENCODED_AT_ONCE])
-            sizes[at : at + len(found)] = [len(x) for x in found]
-            parts.append(np.fromiter((i for x in found for i in x), np.int32))
+            sizes[at : at + len(found)] = list(map(len, found))
+            parts.append(np.fromiter(chain.from_iterable(found), np.int32))
         flat = np.concatenate(parts)
         if self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(flat), np.int32)])
@@ -83,7 +84,7 @@ class PieceCodes:
         new[inside] = self.keys[where[inside]] != keys[inside]
         if new.any():
             content = data.tobytes()
-            self._learn(keys[new], [content[a:b].decode() for a, b in zip(starts[firsts[new]], ends[firsts[new]])])
+            self._learn(keys[new], [content[a:b].decode() for a, b in zip(starts[firsts[new]].tolist(), ends[firsts[new]].tolist())])
             where = np.searchsorted(self.keys, keys)
         entries = where[places]
         sizes = self.sizes[entries]
@@ -102,12 +103,20 @@ class PieceCodes:
                 yield from (np.zeros(0, np.int32) for _ in offsets[1:])
 
 
-def _shown_bytes() -> dict[int, int]:
+def _shown_bytes() -> np.ndarray:
     """The character that stands for each byte in byte-level vocabularies: visible Latin-1
     characters for themselves, all others in order from U+0100 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + k for k, b in enumerate(hidden)}
+    out = np.arange(256, dtype="<u2")
+    out[hidden] = 256 + np.arange(len(hidden))
+    return out
+
+
+def _shown(strings: list[str], characters: np.ndarray) -> list[str]:
+    """Strings without NUL as byte-level vocabularies spell them, all translated at once."""
+    content = np.frombuffer("\0".join(strings).encode(), np.uint8)
+    return characters[content].tobytes().decode("utf-16-le").split(chr(characters[0]))
 
 
 @lru_cache(maxsize=2)
@@ -123,14 +132,17 @@ def byte_level_codes(tokenizer_file: str) -> PieceCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    merges, shown = tokenizer.model, _shown_bytes()
-    merged = lambda text: [t.id for t in merges.tokenize(text.encode().decode("latin-1").translate(shown))] if text else []
+    merges, characters = tokenizer.model, _shown_bytes()
+    # Tuples of numbers, unlike lists, cost the garbage collector nothing while they are kept.
+    merged = lambda text: tuple([t.id for t in merges.tokenize(text)]) if text else ()
     word, signs = lru_cache(maxsize=1 << 17)(merged), lru_cache(maxsize=1 << 13)(merged)
+    line_feed = merged(chr(characters[ord("\n")]))
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        plain = [_PLAIN.fullmatch(s) for s in strings]
+    def encode(strings: list[str]) -> list[Sequence[int]]:
+        plain = [m and m.groups() for m in map(_PLAIN.fullmatch, strings)]
+        words = iter(_shown([m[1] for m in plain if m], characters))
         others = iter(tokenizer.encode_batch_fast([s for s, m in zip(strings, plain) if not m], add_special_tokens=False))
-        return [signs(m[1]) + word(m[2]) + signs(m[3]) if m else next(others).ids for m in plain]
+        return [(line_feed if m[0] else ()) + word(next(words)) + signs(m[2]) if m else next(others).ids for m in plain]
 
     return PieceCodes(encode, b"", bytes(range(33)) + b"<\x7f\xc2\xe1\xe2\xe3", False, b" \n")
 

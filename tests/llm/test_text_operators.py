@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
+import random
 import re
 import zlib
 from itertools import combinations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from richlens.llm import (chat_format, containment, grammar_files, jaccard_join, language_id, quality, secret_scan, sentence_pieces, separator_scan,
                           words)
+from richlens.llm.piece_codes import byte_level_codes
+from richlens.llm.queries import tokenizer_path
 from richlens.session import new_output_dir
 
 
@@ -272,3 +276,15 @@ def test_regular_long_words_have_hashes_of_their_own():
     pair = ["".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)]
     first, second = words.text_shingles(pa.array(pair), 4)
     assert len(first) == len(second) == 1 and first[0] != second[0]
+
+
+def test_new_words_take_few_steps_to_encode():
+    """Made-up words, all different: apart from the tokenizer's merges, Python does only a few steps for each."""
+    from tokenizers import Tokenizer
+
+    draw = random.Random(8)
+    text = " ".join("".join(draw.choices("abcdefghijÉßőÀɏ", k=9)) + draw.choice(["", ",", "."]) for _ in range(4000))
+    texts, codes, steps = pa.array([text]), byte_level_codes(tokenizer_path("byte_bpe_50k.json")), cProfile.Profile()
+    ids = steps.runcall(lambda: np.concatenate(list(codes.encode(texts))))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert sum(entry.callcount for entry in steps.getstats()) < 8 * 4000
