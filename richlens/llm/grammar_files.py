@@ -78,12 +78,28 @@ def compress(ids: np.ndarray, first_free: int) -> tuple[np.ndarray, np.ndarray,
 def expand(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, first_free: int, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from ``start`` to ``stop`` (exclusive), expanding only the symbols that cover them."""
     sizes = np.ones(len(symbols), np.int64)
-    made = symbols >= first_free
-    sizes[made] = lengths[symbols[made] - first_free]
+    composed = symbols >= first_free
+    sizes[composed] = lengths[symbols[composed] - first_free]
     ends = np.cumsum(sizes)
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    skipped, ids = int(ends[a - 1]) if a else 0, symbols[a:b]
+    skipped, own, sizes = int(ends[a - 1]) if a else 0, symbols[a:b], sizes[a:b]
+    made = np.flatnonzero(own >= first_free)
+    # Each symbol in use is expanded once, behind the plain ids; all places then copy from there.
+    used = np.zeros(len(lengths), bool)
+    used[own[made] - first_free] = True
+    names = np.flatnonzero(used)
+    content = np.concatenate([own, _expanded(rules, names + first_free, first_free)])
+    places = np.zeros(len(lengths), np.int64)
+    places[names] = len(own) + np.cumsum(lengths[names]) - lengths[names]
+    source = np.arange(len(own))
+    source[made] = places[own[made] - first_free]
+    ids = content[np.repeat(source - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    return ids[start - skipped : stop - skipped]
+
+
+def _expanded(rules: np.ndarray, ids: np.ndarray, first_free: int) -> np.ndarray:
+    """Symbols replaced by their pairs until only ids are left."""
     while (made := ids >= first_free).any():
         places = np.cumsum(1 + made) - 1 - made
         out = np.empty(len(ids) + int(made.sum()), np.int64)
@@ -91,7 +107,7 @@ def expand(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, first_fr
         pairs = rules[ids[made] - first_free]
         out[places[made]], out[places[made] + 1] = pairs[:, 0], pairs[:, 1]
         ids = out
-    return ids[start - skipped : stop - skipped]
+    return ids
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
