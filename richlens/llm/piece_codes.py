@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ import pyarrow as pa
 from richlens.llm.words import byte_flags, slices, span_hashes
 
 KEPT_PIECES = 1_500_000
-# A line feed, a Latin word and signs behind it are units of their own for a byte-level tokenizer, which can skip its own splitting.
-_PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# A Latin word is one unit for a byte-level tokenizer, which can skip its own splitting.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # The tokenizer libraries return large objects per string, so few are held at a time.
 ENCODED_AT_ONCE = 5_000
 
@@ -32,11 +33,14 @@ class PieceCodes:
     A new piece starts at one of the bytes ``borders`` whose neighbouring bytes are
     not in ``glued_before`` or ``glued_after``; ``drop_space`` leaves that byte out
     for tokenizers that put a word mark in front of every string themselves.
+    ``more_starts`` may flag further bytes at which a new piece starts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], glued_before: bytes, glued_after: bytes, drop_space: bool, borders: bytes = b" "):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], glued_before: bytes, glued_after: bytes, drop_space: bool, borders: bytes = b" ",
+                 more_starts: Callable[[np.ndarray], np.ndarray] | None = None):
         self.encode_strings, self.drop_space, self.borders = encode, drop_space, byte_flags(borders)
         self.before, self.after = ~byte_flags(glued_before), ~byte_flags(glued_after)
+        self.more_starts = more_starts
         self._forget()
 
     def _forget(self) -> None:
@@ -54,6 +58,8 @@ class PieceCodes:
         cut[first] = False
         begin = cut.copy()
         begin[first] = True
+        if self.more_starts:
+            begin |= self.more_starts(data)
         borders = np.flatnonzero(begin)
         return borders, borders + (cut[borders] if self.drop_space else 0), np.append(borders[1:], len(data))
 
@@ -119,32 +125,48 @@ def _shown(strings: list[str], characters: np.ndarray) -> list[str]:
     return characters[content].tobytes().decode("utf-16-le").split(chr(characters[0]))
 
 
+def _beside_words(signs: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """Flags ``signs`` right behind a Latin letter, and Latin letters right behind a line feed."""
+    plain, leads = byte_flags(string.ascii_letters.encode()), byte_flags(bytes(range(0xC3, 0xCA)))
+    # The letters from U+00C0 to U+024F have two bytes; the signs among them, × and ÷, end in 0x97 and 0xB7.
+    firsts, tails, after = plain | leads, byte_flags(bytes({*range(0x80, 0xC0)} - {0x97, 0xB7})), byte_flags(signs)
+
+    def starts(data: np.ndarray) -> np.ndarray:
+        letter_ends, out = plain[data], np.zeros(len(data), bool)
+        letter_ends[1:] |= leads[data[:-1]] & tails[data[1:]]
+        out[1:] = letter_ends[:-1] & after[data[1:]] | (data[:-1] == ord("\n")) & firsts[data[1:]]
+        return out
+
+    return starts
+
+
 @lru_cache(maxsize=2)
 def byte_level_codes(tokenizer_file: str) -> PieceCodes:
     """Codes of a byte-level BPE file of the tokenizers library, without special
     tokens.  Its split pattern joins one space to the word behind it and keeps the
     last of several spaces apart, so a piece starts at each space or line feed with
     a visible character behind it.  Bytes that may begin a Unicode space or one of
-    the vocabulary's special strings stay glued to the space before them.  Plain
-    words go straight to the library's merges.  The library runs on one thread,
-    because Spark already runs one task on each core."""
+    the vocabulary's special strings stay glued to the space before them.  Signs
+    behind a word and the line feed before one are pieces of their own, so a word
+    is merged once whatever stands beside it.  Plain words go straight to the
+    library's merges.  The library runs on one thread, because Spark already runs
+    one task on each core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     merges, characters = tokenizer.model, _shown_bytes()
-    # Tuples of numbers, unlike lists, cost the garbage collector nothing while they are kept.
-    merged = lambda text: tuple([t.id for t in merges.tokenize(text)]) if text else ()
-    word, signs = lru_cache(maxsize=1 << 17)(merged), lru_cache(maxsize=1 << 13)(merged)
-    line_feed = merged(chr(characters[ord("\n")]))
+    # An apostrophe may belong to the letters behind it, and special strings must stay whole.
+    kept = {"'", *"".join(t.content for t in tokenizer.get_added_tokens_decoder().values())}
+    signs = "".join(c for c in string.punctuation if c not in kept).encode()
 
     def encode(strings: list[str]) -> list[Sequence[int]]:
-        plain = [m and m.groups() for m in map(_PLAIN.fullmatch, strings)]
-        words = iter(_shown([m[1] for m in plain if m], characters))
+        plain = [m is not None for m in map(_WORD.fullmatch, strings)]
+        words = iter(_shown(list(compress(strings, plain)), characters))
         others = iter(tokenizer.encode_batch_fast([s for s, m in zip(strings, plain) if not m], add_special_tokens=False))
-        return [(line_feed if m[0] else ()) + word(next(words)) + signs(m[2]) if m else next(others).ids for m in plain]
+        return [[t.id for t in merges.tokenize(next(words))] if m else next(others).ids for m in plain]
 
-    return PieceCodes(encode, b"", bytes(range(33)) + b"<\x7f\xc2\xe1\xe2\xe3", False, b" \n")
+    return PieceCodes(encode, b"", bytes(range(33)) + b"<\x7f\xc2\xe1\xe2\xe3", False, b" \n", _beside_words(signs))
 
 
 @lru_cache(maxsize=2)

@@ -288,3 +288,28 @@ def test_new_words_take_few_steps_to_encode():
     ids = steps.runcall(lambda: np.concatenate(list(codes.encode(texts))))
     assert ids.tolist() == Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
     assert sum(entry.callcount for entry in steps.getstats()) < 8 * 4000
+
+
+def test_a_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
+    """Made-up words, each behind a line feed or a space and before different signs."""
+    from tokenizers import Tokenizer
+
+    words_used, signs, passed = ["plain", "Éçé", "oőö", "naïvely"], ["", ",", ".", "!!", "$$$", ");", "'s", "×,", "<|endoftext|>", "|"], []
+    text = "".join(border + word + sign for sign in signs for word in words_used for border in " \n")
+    codes = byte_level_codes(tokenizer_path("byte_bpe_50k.json"))
+    codes._forget()
+    encode = codes.encode_strings
+    monkeypatch.setattr(codes, "encode_strings", lambda strings: passed.extend(strings) or encode(strings))
+    ids = np.concatenate(list(codes.encode(pa.array([text]))))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    for word in words_used:
+        assert not {border + word + sign for sign in signs[1:6] for border in " \n"} & {*passed}
+        assert passed.count(word) == passed.count(" " + word) == 1
+
+
+def test_a_repeated_symbol_is_expanded_once(monkeypatch):
+    ids, expanded, inner = np.tile(np.arange(64), 500), [], grammar_files._expanded
+    rules, lengths, symbols = grammar_files.compress(ids, 1 << 17)
+    monkeypatch.setattr(grammar_files, "_expanded", lambda rules, made, first_free: expanded.extend(made) or inner(rules, made, first_free))
+    assert (grammar_files.expand(rules, lengths, symbols, 1 << 17) == ids).all()
+    assert len(expanded) == len({*expanded}) <= len(rules)
