worth_level_shifts: search the levels of many persons together

Symptom: cutting closes into lasting levels took 1442 CPU seconds a GB (0.07 GB of readings), nearly all of it in Python.
Evidence: Python used 1214 seconds a GB and the JVM 223; each single close went through some fifteen numpy calls on a handful of numbers.
Fix: the search now steps back through up to 65,536 closes of many persons at once, so each numpy call serves them all. The rule and its results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 381 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 95 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6915 -> 1293 s, shuffle 7.61 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 142 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1046 -> 342 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 67 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -28,6 +28,8 @@ from richlens.sources.tables import RICH_LIST, WORTH_UPDATES, read_table
 SKETCH_SIZE = 14
 # Readings that one task groups and sorts, which takes less than 300 MB.
 READINGS_PER_TASK = 250_000
+# Closes, of whole series, that are cut into levels together: a few MB of numbers.
+CLOSES_AT_ONCE = 1 << 16
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,33 +181,58 @@ def monthly_valued_persons(spark: SparkSession, tables_dir: str, out_dir: str |
 # ---------------------------------------------------------------- lasting levels
 
 
-def level_starts(closes: np.ndarray) -> list[int]:
-    """Where the levels of a series begin.
+def level_starts(closes: np.ndarray, bounds: np.ndarray | None = None) -> list[int]:
+    """Where the levels begin of one series, or of many that lie between ``bounds`` one after the other.
 
-    The levels minimise their squared deviations plus, for each, three times the
+    The levels of a series minimise their squared deviations plus, for each, three times the
     variance of single steps times the logarithm of the length.  Equal sums go to
     fewer levels, then to the earliest shifts.  Working from the end, a later cut
     is dropped once it costs more than the best without a further level: it can
-    never win for a longer series.
+    never win for a longer series.  All series take each step back from their ends together.
     """
-    n = len(closes)
-    values = closes - np.float64(np.median(closes))
-    penalty = 3 * np.square(np.diff(values)).sum() / (2 * max(n - 1, 1)) * np.log(n)
-    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (values, values**2))
-    near = 1e-12 * squares[-1] + 1e-9
-    best, levels, following = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.full(n + 1, n)
-    ends = np.array([n])
-    for start in range(n - 1, -1, -1):
-        cost = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start) + best[ends]
-        least = cost.min()
-        equal = ends[cost <= least + near]
-        following[start] = min(equal, key=lambda end: (levels[end], end))
-        best[start], levels[start] = least + penalty, levels[following[start]] + 1
-        ends = np.append(ends[cost <= best[start] + near], start)
-    starts = [0]
-    while (after := int(following[starts[-1]])) < n:
-        starts.append(after)
-    return starts
+    bounds = np.array([0, len(closes)]) if bounds is None else bounds
+    firsts, lengths, every = bounds[:-1], np.diff(bounds), np.arange(len(bounds) - 1)
+    owner = np.repeat(every, lengths)
+    ranked = closes[np.lexsort((closes, owner))].astype(np.float64)
+    values = closes - ((ranked[firsts + (lengths - 1) // 2] + ranked[firsts + lengths // 2]) / 2)[owner]
+    steps = np.square(np.diff(values, prepend=0.0))
+    steps[firsts] = 0
+    penalty = 3 * np.add.reduceat(steps, firsts) / (2 * np.maximum(lengths - 1, 1)) * np.log(lengths)
+    near = 1e-12 * np.add.reduceat(values**2, firsts) + 1e-9
+
+    # Each series has one place more than closes: the end, from which sums and costs grow.
+    places, last = np.arange(len(closes)) + owner, bounds[1:] + every
+    size = len(closes) + len(every)
+    sums, squares, best = np.zeros(size), np.zeros(size), np.zeros(size)
+    sums[places], squares[places] = values, values**2
+    levels, following = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    series, ends, of = every, last, every
+    for back in range(1, lengths.max() + 1):
+        series = series[lengths[series] >= back]
+        start = last - back
+        at = start[series]
+        sums[at] += sums[at + 1]
+        squares[at] += squares[at + 1]
+        open_cuts = lengths[of] >= back
+        ends, of = ends[open_cuts], of[open_cuts]
+        begin = start[of]
+        cost = squares[begin] - squares[ends] - (sums[begin] - sums[ends]) ** 2 / (ends - begin) + best[ends]
+        least = np.full(len(last), np.inf)
+        np.minimum.at(least, of, cost)
+        equal = cost <= (least + near)[of]
+        fewest = np.full(len(last), np.iinfo(np.int64).max)
+        np.minimum.at(fewest, of[equal], levels[ends[equal]] * size + ends[equal])
+        following[at] = fewest[series] % size
+        levels[at], best[at] = fewest[series] // size + 1, (least + penalty)[series]
+        useful = cost <= (least + penalty + near)[of]
+        ends, of = np.append(ends[useful], at), np.append(of[useful], series)
+
+    begins, at, of = np.zeros(size, bool), firsts + every, every
+    while len(at):
+        begins[at] = True
+        inside = following[at] < last[of]
+        at, of = following[at[inside]], of[inside]
+    return np.flatnonzero(begins[places]).tolist()
 
 
 def worth_level_shifts_of(feed: DataFrame) -> DataFrame:
@@ -214,20 +241,21 @@ def worth_level_shifts_of(feed: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            persons, firsts, lasts, means = [], [], [], []
-            series, offsets = batch.column(1).flatten(), batch.column(1).offsets.to_numpy() - batch.column(1).offsets[0].as_py()
+            series, bounds = batch.column(1).flatten(), batch.column(1).offsets.to_numpy().astype(np.int64)
+            bounds = bounds - bounds[0]
             days, worths = series.field(0), series.field(1).to_numpy()
-            for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                starts = [a + s for s in level_starts(worths[a:b])]
-                for first, after in zip(starts, [*starts[1:], b]):
-                    persons.append(row)
-                    firsts.append(first)
-                    lasts.append(after - 1)
-                    means.append(worths[first:after].mean())
-            counts = np.array(lasts, np.int64) - np.array(firsts, np.int64) + 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(persons, pa.int64())), days.take(pa.array(firsts, pa.int64())), days.take(pa.array(lasts, pa.int64())),
-                 pa.array(counts), pa.array(means, pa.float64())], ["person_id", "from_day", "to_day", "n_days", "mean_worth"])
+            row = 0
+            while row < len(batch):
+                stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CLOSES_AT_ONCE, "right")) - 1)
+                first, after = bounds[row], bounds[stop]
+                starts = first + np.array(level_starts(worths[first:after], bounds[row : stop + 1] - first))
+                counts = np.diff(starts, append=after)
+                persons = np.searchsorted(bounds, starts, "right") - 1
+                means = np.add.reduceat(worths[first:after].astype(np.float64), starts - first) / counts
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(persons)), days.take(pa.array(starts)), days.take(pa.array(starts + counts - 1)),
+                     pa.array(counts), pa.array(means)], ["person_id", "from_day", "to_day", "n_days", "mean_worth"])
+                row = stop
 
     return closes.mapInArrow(cut, "person_id bigint, from_day date, to_day date, n_days bigint, mean_worth double")
 

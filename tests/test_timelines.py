@@ -99,6 +99,22 @@ def test_levels_equal_all_cuts():
         assert timelines.level_starts(np.array(closes)) == all_cuts(closes), closes
 
 
+def test_levels_of_many_series_at_once():
+    draw = random.Random(4)
+    # made up: lengths from one close on, equal closes, and worths of very different size side by side
+    many = [[draw.choice([1, 10**9]) * draw.choice([7, 7, 8, 3000]) for _ in range(draw.randint(1, 9))] for _ in range(200)]
+    bounds = np.cumsum([0, *map(len, many)])
+    expected = [int(first) + start for first, closes in zip(bounds, many) for start in timelines.level_starts(np.array(closes))]
+    assert timelines.level_starts(np.concatenate(many), bounds) == expected
+
+
+def test_levels_do_not_depend_on_how_many_series_are_cut_at_once(spark, odd, monkeypatch):
+    rows = lambda: sorted(map(tuple, timelines.worth_level_shifts(spark, odd).collect()))
+    together = rows()
+    monkeypatch.setattr(timelines, "CLOSES_AT_ONCE", 5)
+    assert rows() == together
+
+
 def test_each_close_lies_in_one_level(spark, odd):
     closes = defaultdict(list)
     for r in timelines.daily_close_worth_of(spark.read.parquet(f"{odd}/worth_updates.parquet")).collect():
