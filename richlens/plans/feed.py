worth_history_intervals: order most persons' histories in one move

Symptom: 464 MB were written to shuffles and 577 MB read for 0.07 GB of readings.
Evidence: the plan had 14 exchanges, 21 sorts and 3 joins; every reading was grouped by person and hour and joined twice to a table of hours, which is nearly as long as the readings because most persons have few.
Fix: a person's history now moves to one task once and is ordered there. Only the histories of the 1000 busiest persons, found by a sketch of fixed size, are spread by hours, and only the first and last change of an hour move again. Nothing is broadcast.
Effect: at 1 GB of input CPU 797 -> 409 s, shuffle 4.78 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.49 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 3345 -> 1266 s, shuffle 28.94 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 8.93 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 779 -> 368 s, shuffle 4.19 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.44 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -5,8 +5,8 @@ and the list corrections to the stored list.
 The feed is skewed: one person can hold a tenth of all messages.  Per-person
 results are therefore aggregates (the greatest struct of observed_at,
 update_id and worth) that combine in every task before the shuffle, and the
-one job that needs each reading's predecessor splits a person's readings into
-hour buckets first (see :func:`worth_history_intervals_of`).
+one job that needs each reading's predecessor splits the busiest persons' readings
+into hour buckets first (see :func:`worth_history_intervals_of`).
 
 Redelivered messages are identical rows with the same update_id.  Taking the
 greatest reading is unaffected by copies, so those jobs skip a separate
@@ -30,6 +30,8 @@ LATE_COLUMNS = ["update_id", "person_id", "feed", "observed_at", "ingested_at",
 CORRECTED_COLUMNS = ["person_id", "final_worth", "category", "person_name", "age", "country", "cpi_country"]
 # The origin of a row that only marks a person as deleted by a correction.
 DELETED = "deleted"
+# Persons whose histories are spread over tasks: at any size of the feed the others are small beside it.
+BUSY_PERSONS = 1000
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,34 +229,55 @@ def readings_of(feed: DataFrame) -> DataFrame:
     return agg.select("person_id", "observed_at", "r.update_id", "r.final_worth")
 
 
+def busiest_persons(feed: DataFrame) -> list[int]:
+    """The persons with the most readings: any other holds about a thousandth of all or less.
+
+    They come from a sketch of fixed size, so only a choice of how to work may rest on them.
+    """
+    top = feed.where(F.col("person_id").isNotNull()).agg(F.call_function("approx_top_k", F.col("person_id"), F.lit(BUSY_PERSONS)).alias("top"))
+    return [row["item"] for row in top.first()["top"] or []]
+
+
+def _changes(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """Readings whose worth differs from the one before (``before``) among those with equal
+    ``keys``, and the time of the next such reading (``until``)."""
+    by_time = Window.partitionBy(*keys).orderBy("observed_at")
+    changed = readings.withColumn("before", F.lag("final_worth").over(by_time)).where("before IS NULL OR before <> final_worth")
+    return changed.withColumn("until", F.lead("observed_at").over(by_time))
+
+
+def _changes_by_hour(readings: DataFrame) -> DataFrame:
+    """The same per person, without ever having all of a person's readings in one task.
+
+    Changes are first found within each UTC hour.  Only the first and the last one of an hour
+    depend on other hours, so these alone meet in a task per person.
+    """
+    changes = _changes(readings.withColumn("hour", utc_hour("observed_at")), ["person_id", "hour"])
+    by_time = Window.partitionBy("person_id").orderBy("observed_at")
+    later = Window.partitionBy("person_id").orderBy(F.desc("observed_at")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = changes.where("before IS NULL OR until IS NULL") \
+        .withColumn("before", F.coalesce("before", F.lag("final_worth").over(by_time))) \
+        .withColumn("real", F.expr("before IS NULL OR before <> final_worth")) \
+        .withColumn("first_real", F.when(F.col("real"), F.col("observed_at")).otherwise(F.col("until"))) \
+        .withColumn("until", F.coalesce("until", F.min("first_real").over(later)))
+    inner = changes.where("before IS NOT NULL AND until IS NOT NULL")
+    return inner.unionByName(edges.where("real").select(*inner.columns))
+
+
 def worth_history_intervals_of(feed: DataFrame) -> DataFrame:
     """Periods of unchanged worth per person, in observed_at order.
 
     A reading starts an interval when its worth differs from the previous
-    reading's.  Finding the previous reading would need all of a person's
-    readings in one task, so readings are first grouped by (person, UTC hour):
-    the window inside a bucket sees only that hour, and the bucket's first
-    reading takes the previous bucket's last worth from a small per-bucket
-    table.  The same two levels give each interval's end: the next start in
-    the bucket, else the first start of the next bucket with one.
+    reading's.  Most persons have few readings: each one's whole history moves
+    to one task once and is ordered there.  Only the histories of the busiest
+    persons, of which one can hold a tenth of the feed, are spread by hours.
     """
-    readings = readings_of(feed).withColumn("b", utc_hour("observed_at"))
-    in_bucket = Window.partitionBy("person_id", "b").orderBy("observed_at")
-    per_bucket = Window.partitionBy("person_id").orderBy("b")
-    lasts = readings.groupBy("person_id", "b").agg(F.max(F.struct("observed_at", "final_worth")).alias("l")) \
-        .select("person_id", "b", F.lag(F.col("l.final_worth")).over(per_bucket).alias("prev_bucket_worth"))
-    placed = readings.withColumn("prev", F.lag("final_worth").over(in_bucket)) \
-        .withColumn("first_in_bucket", F.row_number().over(in_bucket) == 1) \
-        .join(lasts, on=["person_id", "b"])
-    prev = F.when(F.col("first_in_bucket"), F.col("prev_bucket_worth")).otherwise(F.col("prev"))
-    starts = placed.where(prev.isNull() | (prev != F.col("final_worth"))) \
-        .select("person_id", "b", "final_worth", F.col("observed_at").alias("valid_from"))
-    firsts = starts.groupBy("person_id", "b").agg(F.min("valid_from").alias("first_start")) \
-        .select("person_id", "b", F.lead("first_start").over(per_bucket).alias("next_bucket_start"))
-    ends = starts.withColumn("next_in", F.lead("valid_from").over(Window.partitionBy("person_id", "b").orderBy("valid_from"))) \
-        .join(firsts, on=["person_id", "b"])
-    return ends.select("person_id", "final_worth", "valid_from",
-                       F.coalesce("next_in", "next_bucket_start").alias("valid_to"))
+    known = feed.where(F.col("person_id").isNotNull())
+    busy = F.col("person_id").isin(busiest_persons(feed))
+    changes = _changes(readings_of(known.where(~busy).repartition("person_id")), ["person_id"])
+    spread = _changes_by_hour(readings_of(known.where(busy)))
+    columns = ["person_id", "final_worth", F.col("observed_at").alias("valid_from"), F.col("until").alias("valid_to")]
+    return changes.select(*columns).unionByName(spread.select(*columns)).where(F.col("valid_from").isNotNull())
 
 
 def worth_history_intervals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from richlens.plans import feed
 from tests.comparing import assert_same, duck, normalise
@@ -62,6 +64,39 @@ def test_intervals_across_hour_buckets(spark):
     assert got == sorted([(7, 5, t(0, 10), t(3, 0)), (7, 8, t(3, 0), t(7, 0)), (7, 5, t(7, 0), None)])
 
 
+def intervals_one_by_one(rows):
+    """Intervals from made-up (update_id, person_id, second, worth) by going through each person's readings in order."""
+    latest = {}
+    for _, person, at, worth in sorted((r for r in rows if None not in r), key=lambda r: r[0]):
+        latest[person, at] = worth
+    out = []
+    for (person, at), worth in sorted(latest.items()):
+        if out and out[-1][0] == person:
+            if out[-1][1] == worth:
+                continue
+            out[-1][3] = at
+        out.append([person, worth, at, None])
+    return sorted(map(str, out))
+
+
+@pytest.mark.parametrize("busy", [1, 2, 1000])
+def test_intervals_of_busy_and_other_persons(spark, monkeypatch, busy):
+    monkeypatch.setattr(feed, "BUSY_PERSONS", busy)
+    draw = random.Random(busy)
+    # made-up readings: person 1 has most of them, several an hour; some are of one instant, repeated, or lack a worth or person
+    rows = [(k, draw.choice([1, 1, 1, 1, 1, 1, 2, 2, 3, 4, None]), draw.randrange(0, 90_000, 500), draw.choice([5, 5, 6, 7, None])) for k in range(400)]
+    df = spark.createDataFrame(rows + rows[::7], "update_id bigint, person_id bigint, at bigint, final_worth bigint") \
+        .withColumn("observed_at", F.timestamp_seconds("at"))
+    got = feed.worth_history_intervals_of(df).select("person_id", "final_worth", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"))
+    assert sorted(str(list(r)) for r in got.collect()) == intervals_one_by_one(rows)
+
+
+def test_intervals_move_most_histories_once(spark, odd):
+    plan = feed.worth_history_intervals_of(spark.read.parquet(f"{odd}/worth_updates.parquet"))._jdf.queryExecution().executedPlan().toString()
+    whole_histories = plan.split(":- ")[1]
+    assert whole_histories.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_merging_into_a_stored_version_is_stable(spark, odd):
     import os
     import tempfile
