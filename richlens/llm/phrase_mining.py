op12_collocations: count phrases in one pass instead of two

Symptom: CPU seconds grew with the power 1.11 of the input, from 63 on 0.10 GB to 380 on 0.51 GB.
Evidence: a further pass over all texts took a fifth of the task time and returned 8 rows. The total of each language's words always counted as a newly found phrase, so this pass never stayed out; the sample had also missed 4 of 196,000 frequent phrases.
Fix: the sample now proposes the totals as well and draws a fifth of the places instead of a tenth, so that it hardly ever misses a frequent phrase. Further passes still run if it does.
Effect: at 0.6 GB of input CPU 1102 -> 686 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.04 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 190 -> 190 MB; at 6 GB of input CPU 8669 -> 6842 s, shuffle 7.33 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 48.36 -> 30.29 GB, longest task 59 -> 64 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 345 -> 346 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.89 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -36,9 +36,11 @@ from richlens.llm.words import BASE, byte_flags, mixed, slices, span_hashes, wor
 from richlens.sources.sinks import stored
 
 MOST_WORDS = 5
-SAMPLE_PARTS = 10
+# A larger sample costs less than a further pass over all texts, which a single missed phrase takes:
+# one that occurs 100 times is missed with a chance of 5 in a billion, so one pass does for large texts too.
+SAMPLE_PARTS = 5
 # A phrase is proposed from this part of the occurrences that the sample should hold.
-LOWERED = 0.2
+LOWERED = 0.1
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 1 << 22
 _BREAKS = byte_flags(b".,;:!?\n\v\f\r")
@@ -205,10 +207,14 @@ def _full_buckets(texts: DataFrame, least: int) -> Proposals:
 
 
 def _sampled(texts: DataFrame, likely: Broadcast) -> DataFrame:
-    """Counts of the ``likely`` phrases from a part of the places on, drawn in every text: a phrase may stand in few texts."""
+    """Counts of the ``likely`` phrases from a part of the places on, drawn in every text: a phrase may stand in few texts.
+
+    The phrase of no words is among them, or else it would count as newly found and take a further pass.
+    """
 
     def found(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         drawn = np.flatnonzero(mixed(np.arange(1, len(words.starts) + 1, dtype=np.uint64)) % np.uint64(SAMPLE_PARTS) == 0)
+        yield words.keys(0, drawn), drawn
         for size in range(1, MOST_WORDS + 1):
             at = words.whole(size, drawn)
             keys = words.keys(size, at)

@@ -135,6 +135,16 @@ def test_bucket_lists_follow_the_texts_not_the_tasks(table, prose):
     assert sizes[0][0] == sizes[1][0] and sizes[1][1] < 4 * sizes[1][0]
 
 
+def test_one_pass_counts_all_phrases_near_the_limit(table, monkeypatch):
+    """Made-up texts of 8000 words that occur 100 times each: the sample misses none of them."""
+    passes, counted = [], phrase_mining._counted
+    monkeypatch.setattr(phrase_mining, "_counted", lambda *given: passes.append(1) or counted(*given))
+    words = [f"w{k}" for k in range(8000)] * 100
+    random.Random(6).shuffle(words)
+    found = phrase_mining.frequent_phrases(table([" ".join(words[k : k + 1000]) for k in range(0, len(words), 1000)]), 100)
+    assert found.where("size = 1").count() == 8000 and len(passes) == 1
+
+
 def test_phrases_of_no_documents(table):
     assert phrase_mining.collocations(table(["a"]).limit(0)).count() == 0
 
